@@ -8,6 +8,8 @@ pushes filters into the scans.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,7 +21,9 @@ from ftegrid.operators.extract import SLOT_COLUMNS
 from ftegrid.operators.extract import schedule_extract as _schedule_extract
 from ftegrid.operators.sizing import expand_copies
 from ftegrid.plans import daily_fte as plan
-from ftegrid.plans import reports
+from ftegrid.plans import nightly, reports
+from ftegrid.session import run_dir
+from ftegrid.sinks import snapshot
 from ftegrid.sources.tables import STAGING, read_table, read_tables
 
 RUN_TS = plan.DEFAULT_RUN_TS
@@ -282,3 +286,64 @@ def value_at(spark: SparkSession, folder: str) -> DataFrame:
 
 def limit_preview(spark: SparkSession, folder: str) -> DataFrame:
     return rows.limit_preview(daily_fte(spark, folder), 20)
+
+
+# --- the stored target ------------------------------------------------------------
+
+
+def _target_date(run_ts: str = RUN_TS) -> str:
+    return str(run_ts)[:10]
+
+
+def verify_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Differences between the rows computed for the run date and those stored for it."""
+    t = _t(spark, folder)
+    stored = t.fte_snapshots.where(F.col("extract_date") == F.lit(_target_date()).cast("date"))
+    return snapshot.verify_load(plan.daily_fte(t, RUN_TS), stored)
+
+
+def snapshot_diff(spark: SparkSession, folder: str) -> DataFrame:
+    return snapshot.snapshot_diff(read_table(spark, folder, "fte_snapshots"), "2027-01-03", "2027-01-04")
+
+
+def snapshot_trend(spark: SparkSession, folder: str) -> DataFrame:
+    return snapshot.snapshot_trend(read_table(spark, folder, "fte_snapshots"))
+
+
+def daily_fte_as_of(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily rows from the staging data as it stood at 2026-06-30 23:59:59 (stamped then)."""
+    as_of = "2026-06-30 23:59:59"
+    return nightly.daily_fte_as_of(_t(spark, folder), as_of, as_of)
+
+
+def fte_late_arrivals(spark: SparkSession, folder: str) -> DataFrame:
+    return nightly.fte_late_arrivals(_t(spark, folder), RUN_TS)
+
+
+def stage_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Audit one run of the job into a new audit table and return what was appended."""
+    run = run_dir(spark, "audit")
+    audit = nightly.stage_audit(spark, _t(spark, folder), RUN_TS, sink=f"{run}/daily_fte")
+    nightly.append_audit(audit, f"{run}/audit")
+    return spark.read.parquet(f"{run}/audit")
+
+
+def _new_table(prefix: str) -> str:
+    return f"{prefix}_{uuid.uuid4().hex[:12]}"
+
+
+def create_typed_table(spark: SparkSession, folder: str) -> DataFrame:
+    """Declare a new typed target, load the run's rows into it by column name, read it back."""
+    run = run_dir(spark, "typed")
+    table = _new_table("daily_fte_target")
+    snapshot.create_target(spark, table, f"{run}/table")
+    snapshot.append_rows(plan.daily_fte(_t(spark, folder), RUN_TS), table)
+    return snapshot.read_target(spark, table)
+
+
+def create_from_frame(spark: SparkSession, folder: str) -> DataFrame:
+    """Create a new table from the run's rows (fails if the name exists) and read it back."""
+    run = run_dir(spark, "frame")
+    table = _new_table("daily_fte_copy")
+    snapshot.create_from_frame(plan.daily_fte(_t(spark, folder), RUN_TS), table, f"{run}/table")
+    return spark.table(table)

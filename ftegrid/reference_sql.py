@@ -17,26 +17,50 @@ LABEL_MATCH = """(
     OR (x.day_number = 6 AND k.day_name = 'SAMEDI')
     OR (x.day_number = 7 AND k.day_name = 'DIMANCHE'))"""
 
-SCHEDULE_EXTRACT = f"""
+def _extract_sql(run_ts: str = "2027-01-04 06:00:00", as_of: str | None = None, loads: bool = False) -> str:
+    """The slots; with ``as_of`` only schedule and slot rows loaded by then; ``loads`` adds load times."""
+    s_from = "schedule" if as_of is None else f"(SELECT * FROM schedule WHERE loaded_at <= TIMESTAMP '{as_of}')"
+    d_from = (
+        "schedule_detail" if as_of is None
+        else f"(SELECT * FROM schedule_detail WHERE loaded_at <= TIMESTAMP '{as_of}')"
+    )
+    extra = ", s.loaded_at AS s_loaded_at, d.loaded_at AS d_loaded_at" if loads else ""
+    return f"""
 SELECT s.schedule_key_id, c.person_id, c.school_id, s.source_db,
        (CAST(d.out_minute AS DOUBLE) - CAST(d.in_minute AS DOUBLE)) / 60.0 AS "hours",
        s.start_applies_to, s.end_applies_to, d.day_number, e.start_date, e.end_date, s.schedule_id,
-       {RUN_TS_SQL} AS extract_ts
-FROM schedule s
-JOIN schedule_detail d ON s.schedule_key_id = d.schedule_key_id AND s.source_db = d.source_db
+       TIMESTAMP '{run_ts}' AS extract_ts{extra}
+FROM {s_from} s
+JOIN {d_from} d ON s.schedule_key_id = d.schedule_key_id AND s.source_db = d.source_db
 JOIN type_codes t ON t.type_id = s.child_school_id AND t.source_db = s.source_db
 JOIN enrollment e ON e.child_school_id = s.child_school_id AND e.source_db = s.source_db
 JOIN child_school c ON c.child_school_id = s.child_school_id
 JOIN schools sc ON sc.school_id = c.school_id
 """
 
-WEEKLY_EXPAND = f"""
+
+def _expand_sql(slots: str) -> str:
+    return f"""
 SELECT x.*, k.cal_date, k.day_of_week, k.day_name
-FROM ({SCHEDULE_EXTRACT}) x
+FROM ({slots}) x
 JOIN day_calendar k ON k.cal_date BETWEEN x.start_applies_to AND x.end_applies_to
 WHERE {LABEL_MATCH}
 """
 
+
+def _daily_sql(run_ts: str = "2027-01-04 06:00:00", as_of: str | None = None) -> str:
+    return f"""
+SELECT x.cal_date, x.day_number, x.source_db, x.person_id, x.school_id,
+       CAST(b.fte AS DECIMAL(3,2)) AS fte, CAST(TIMESTAMP '{run_ts}' AS DATE) AS extract_date
+FROM ({_expand_sql(_extract_sql(run_ts, as_of))}) x
+JOIN fte_bands b ON x."hours" BETWEEN b.min_hours AND b.max_hours
+"""
+
+
+SCHEDULE_EXTRACT = _extract_sql()
+
+WEEKLY_EXPAND = _expand_sql(SCHEDULE_EXTRACT)
+
 BAND_JOIN = f"""
 SELECT x.*, b.fte AS fte
 FROM ({SCHEDULE_EXTRACT}) x
@@ -50,12 +74,7 @@ SELECT x.*, (SELECT b.fte FROM fte_bands b
 FROM ({SCHEDULE_EXTRACT}) x
 """
 
-DAILY_FTE = f"""
-SELECT x.cal_date, x.day_number, x.source_db, x.person_id, x.school_id,
-       CAST(b.fte AS DECIMAL(3,2)) AS fte, CAST({RUN_TS_SQL} AS DATE) AS extract_date
-FROM ({WEEKLY_EXPAND}) x
-JOIN fte_bands b ON x."hours" BETWEEN b.min_hours AND b.max_hours
-"""
+DAILY_FTE = _daily_sql()
 
 DATE_RANGE_JOIN = """
 SELECT s.schedule_key_id, s.source_db, s.start_applies_to, s.end_applies_to, k.cal_date
@@ -417,3 +436,84 @@ ORDER BY detail_id NULLS FIRST, schedule_key_id NULLS FIRST, source_db NULLS FIR
          in_minute NULLS FIRST, out_minute NULLS FIRST, loaded_at NULLS FIRST
 LIMIT 1 OFFSET 100
 """
+
+STORED_OTHER_DATES = "SELECT * FROM fte_snapshots WHERE extract_date <> DATE '2027-01-04'"
+
+DAILY_FTE_LOAD = f"{STORED_OTHER_DATES} UNION ALL {DAILY_FTE}"
+
+DAILY_FTE_RERUN = DAILY_FTE_LOAD
+
+DAILY_FTE_AS_OF = _daily_sql("2026-06-30 23:59:59", "2026-06-30 23:59:59")
+
+DAILY_FTE_BACKFILL = (
+    "SELECT * FROM fte_snapshots WHERE extract_date NOT IN "
+    "(DATE '2026-12-28', DATE '2027-01-01', DATE '2027-01-02', DATE '2027-01-03')"
+    + "".join(
+        f" UNION ALL {_daily_sql(f'{d} 06:00:00', f'{d} 06:00:00')}"
+        for d in ("2026-12-28", "2027-01-01", "2027-01-02", "2027-01-03")
+    )
+)
+
+BATCH_APPEND = f"SELECT * FROM fte_snapshots UNION ALL {DAILY_FTE}"
+
+INSERT_SELECT = BATCH_APPEND
+
+CREATE_TYPED_TABLE = DAILY_FTE
+
+CREATE_FROM_FRAME = DAILY_FTE
+
+FTE_INCREMENTAL_REFRESH = DAILY_FTE
+
+DELETE_WHERE = "SELECT * FROM fte_snapshots WHERE NOT coalesce(extract_date = DATE '2027-01-04', false)"
+
+REPLACE_SNAPSHOT = f"""
+{STORED_OTHER_DATES}
+UNION ALL
+SELECT cal_date, day_number, source_db, person_id, school_id, fte, DATE '2027-01-04'
+FROM fte_snapshots WHERE extract_date = DATE '2027-01-03'
+"""
+
+SNAPSHOT_RETENTION = """
+SELECT * FROM fte_snapshots WHERE extract_date IN
+  (SELECT DISTINCT extract_date FROM fte_snapshots ORDER BY extract_date DESC LIMIT 3)
+"""
+
+SNAPSHOT_TREND = """
+SELECT extract_date, COUNT(*) AS "rows", CAST(SUM(fte) AS DECIMAL(18,2)) AS total_fte,
+       COUNT(DISTINCT person_id) AS persons, COUNT(DISTINCT cal_date) AS "days",
+       MIN(cal_date) AS first_day, MAX(cal_date) AS last_day
+FROM fte_snapshots GROUP BY extract_date
+"""
+
+SNAPSHOT_DIFF = """
+SELECT CASE WHEN SUM(d) > 0 THEN 'added' ELSE 'removed' END AS change,
+       cal_date, day_number, source_db, person_id, school_id, fte, CAST(abs(SUM(d)) AS BIGINT) AS n
+FROM (SELECT *, CASE WHEN extract_date = DATE '2027-01-04' THEN 1 ELSE -1 END AS d FROM fte_snapshots
+      WHERE extract_date IN (DATE '2027-01-03', DATE '2027-01-04')) t
+GROUP BY cal_date, day_number, source_db, person_id, school_id, fte
+HAVING SUM(d) <> 0
+"""
+
+VERIFY_LOAD = f"""
+SELECT CASE WHEN SUM(d) > 0 THEN 'missing' ELSE 'extra' END AS side,
+       cal_date, day_number, source_db, person_id, school_id, fte, extract_date, CAST(abs(SUM(d)) AS BIGINT) AS n
+FROM (SELECT *, 1 AS d FROM ({DAILY_FTE}) e
+      UNION ALL
+      SELECT *, -1 AS d FROM fte_snapshots WHERE extract_date = DATE '2027-01-04') t
+GROUP BY cal_date, day_number, source_db, person_id, school_id, fte, extract_date
+HAVING SUM(d) <> 0
+"""
+
+FTE_LATE_ARRIVALS = f"""
+WITH r AS (
+  SELECT x.cal_date, x.source_db, CAST(b.fte AS DECIMAL(3,2)) AS fte,
+         NOT (x.s_loaded_at < CAST(x.cal_date + 8 AS TIMESTAMP)
+              AND x.d_loaded_at < CAST(x.cal_date + 8 AS TIMESTAMP)) AS late
+  FROM ({_expand_sql(_extract_sql(loads=True))}) x
+  JOIN fte_bands b ON x."hours" BETWEEN b.min_hours AND b.max_hours)
+SELECT cal_date, source_db,
+       CAST(coalesce(SUM(fte) FILTER (WHERE NOT late), 0) AS DECIMAL(18,2)) AS fte_on_time,
+       CAST(coalesce(SUM(fte) FILTER (WHERE late), 0) AS DECIMAL(18,2)) AS fte_late,
+       COUNT(*) FILTER (WHERE late) AS late_rows
+FROM r GROUP BY cal_date, source_db
+"""

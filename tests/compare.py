@@ -1,43 +1,42 @@
-"""Multiset comparison of a Spark result with rows from another engine."""
+"""Multiset comparison of a Spark result with reference SQL, done inside DuckDB.
+
+The Spark result is written as Parquet into a fresh folder and both sides are
+compared with EXCEPT ALL in both directions, after rounding floating and
+decimal columns to ``digits`` places.  Columns are matched by position.
+"""
 
 from __future__ import annotations
 
-import datetime as dt
-import decimal
-import math
-
-
-def _norm(v, digits: int):
-    if v is None:
-        return (0, "")
-    if isinstance(v, float):
-        if math.isnan(v):
-            return (1, "nan")
-        return (1, round(v, digits) + 0.0)
-    if isinstance(v, decimal.Decimal):
-        return (1, round(float(v), digits) + 0.0)
-    if isinstance(v, (list, tuple)):
-        return (1, tuple(_norm(x, digits) for x in v))
-    if hasattr(v, "tolist"):
-        return _norm(v.tolist(), digits)
-    if isinstance(v, dt.datetime):
-        return (1, v.replace(tzinfo=None).isoformat())
-    if isinstance(v, dt.date):
-        return (1, v.isoformat())
-    if isinstance(v, bool):
-        return (1, int(v))
-    if isinstance(v, int):
-        return (1, float(v))
-    return (1, str(v))
-
-
-def normalise(rows, digits: int = 6):
-    return sorted(tuple(_norm(v, digits) for v in row) for row in rows)
-
-
-def assert_same_rows(spark_df, other_rows, digits: int = 6):
-    got = normalise([tuple(r) for r in spark_df.collect()], digits)
-    want = normalise(other_rows, digits)
-    assert len(got) == len(want), f"row count {len(got)} != {len(want)}"
-    for i, (a, b) in enumerate(zip(got, want)):
-        assert a == b, f"first difference at sorted row {i}: {a} != {b}"
+import tempfile
+
+import duckdb
+
+_NUMERIC = ("DOUBLE", "FLOAT", "REAL", "DECIMAL")
+
+
+def _normalised(con: duckdb.DuckDBPyConnection, relation: str, digits: int) -> str:
+    cols = con.execute(f"DESCRIBE SELECT * FROM {relation}").fetchall()
+    parts = []
+    for name, kind, *_ in cols:
+        quoted = '"' + name.replace('"', '""') + '"'
+        if any(kind.upper().startswith(k) for k in _NUMERIC):
+            parts.append(f"round(CAST({quoted} AS DOUBLE), {digits}) AS {quoted}")
+        else:
+            parts.append(quoted)
+    return f"SELECT {', '.join(parts)} FROM {relation}"
+
+
+def assert_same_as_sql(spark_df, con: duckdb.DuckDBPyConnection, sql: str, digits: int = 6) -> None:
+    folder = tempfile.mkdtemp(prefix="ftegrid-cmp-")
+    spark_df.write.mode("overwrite").parquet(folder)
+    con.execute(f"CREATE OR REPLACE TEMP VIEW got AS SELECT * FROM read_parquet('{folder}/*.parquet')")
+    con.execute(f"CREATE OR REPLACE TEMP VIEW want AS {sql}")
+    g = _normalised(con, "got", digits)
+    w = _normalised(con, "want", digits)
+    n_got = con.execute("SELECT COUNT(*) FROM got").fetchone()[0]
+    n_want = con.execute("SELECT COUNT(*) FROM want").fetchone()[0]
+    extra = con.execute(f"SELECT * FROM ({g} EXCEPT ALL {w}) LIMIT 5").fetchall()
+    missing = con.execute(f"SELECT * FROM ({w} EXCEPT ALL {g}) LIMIT 5").fetchall()
+    assert n_got == n_want and not extra and not missing, (
+        f"rows {n_got} vs {n_want}; unexpected {extra}; missing {missing}"
+    )

@@ -9,7 +9,7 @@ from __future__ import annotations
 import pytest
 
 from ftegrid import jobs, reference_sql
-from tests.compare import assert_same_rows
+from tests.compare import assert_same_as_sql
 from tests.conftest import duck_for
 
 CHECKED = [
@@ -56,6 +56,13 @@ CHECKED = [
     "person_school_moves",
     "cast_all_columns",
     "value_at",
+    "verify_load",
+    "snapshot_diff",
+    "snapshot_trend",
+    "daily_fte_as_of",
+    "fte_late_arrivals",
+    "create_typed_table",
+    "create_from_frame",
 ]
 
 
@@ -65,5 +72,4 @@ def test_matches_reference_sql(spark, small_dir, request, name, which):
     folder = small_dir if which == "small" else request.getfixturevalue("odd_dir")
     result = getattr(jobs, name)(spark, folder)
     sql = getattr(reference_sql, name.upper())
-    want = duck_for(folder).execute(sql).fetchall()
-    assert_same_rows(result, want)
+    assert_same_as_sql(result, duck_for(folder), sql)
