@@ -21,9 +21,10 @@ from ftegrid.operators.extract import SLOT_COLUMNS
 from ftegrid.operators.extract import schedule_extract as _schedule_extract
 from ftegrid.operators.sizing import expand_copies
 from ftegrid.plans import daily_fte as plan
-from ftegrid.plans import nightly, reports
+from ftegrid.plans import nightly, reports, sql_chain
 from ftegrid.session import run_dir
 from ftegrid.sinks import snapshot
+from ftegrid.sources import delimited
 from ftegrid.sources.tables import STAGING, read_table, read_tables
 
 RUN_TS = plan.DEFAULT_RUN_TS
@@ -347,3 +348,19 @@ def create_from_frame(spark: SparkSession, folder: str) -> DataFrame:
     table = _new_table("daily_fte_copy")
     snapshot.create_from_frame(plan.daily_fte(_t(spark, folder), RUN_TS), table, f"{run}/table")
     return spark.table(table)
+
+
+# --- SQL and delimited text -------------------------------------------------------
+
+
+def sql_over_frames(spark: SparkSession, folder: str) -> DataFrame:
+    """The daily FTE rows produced by a chain of SQL statements over named results."""
+    return sql_chain.daily_fte_sql(spark, _t(spark, folder), RUN_TS)
+
+
+def slot_csv_export(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the weekly slots as ';'-separated files with headers and read them back typed."""
+    run = run_dir(spark, "slots-csv")
+    slots = schedule_extract(spark, folder)
+    delimited.write_delimited(slots, f"{run}/slots")
+    return delimited.read_delimited(spark, f"{run}/slots", schema=slots.schema)

@@ -517,3 +517,7 @@ SELECT cal_date, source_db,
        COUNT(*) FILTER (WHERE late) AS late_rows
 FROM r GROUP BY cal_date, source_db
 """
+
+SQL_OVER_FRAMES = DAILY_FTE
+
+SLOT_CSV_EXPORT = SCHEDULE_EXTRACT

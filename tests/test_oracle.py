@@ -63,6 +63,8 @@ CHECKED = [
     "fte_late_arrivals",
     "create_typed_table",
     "create_from_frame",
+    "sql_over_frames",
+    "slot_csv_export",
 ]
 
 
