@@ -21,9 +21,9 @@ from ftegrid.operators.extract import SLOT_COLUMNS
 from ftegrid.operators.extract import schedule_extract as _schedule_extract
 from ftegrid.operators.sizing import expand_copies
 from ftegrid.plans import daily_fte as plan
-from ftegrid.plans import nightly, reports, sql_chain
+from ftegrid.plans import forecast, nightly, reports, sql_chain
 from ftegrid.session import run_dir
-from ftegrid.sinks import snapshot
+from ftegrid.sinks import current, snapshot
 from ftegrid.sources import delimited
 from ftegrid.sources.tables import STAGING, read_table, read_tables
 
@@ -364,3 +364,26 @@ def slot_csv_export(spark: SparkSession, folder: str) -> DataFrame:
     slots = schedule_extract(spark, folder)
     delimited.write_delimited(slots, f"{run}/slots")
     return delimited.read_delimited(spark, f"{run}/slots", schema=slots.schema)
+
+
+# --- current table and forecast -----------------------------------------------------
+
+
+def staging_upsert(spark: SparkSession, folder: str) -> DataFrame:
+    """Replay the staged schedule history into a new current table, batch by batch, and read it.
+
+    The nightly job applies one load day per run; replaying years of history
+    applies one load month per batch, which gives the same table because the
+    merge is a per-key maximum.
+    """
+    run = run_dir(spark, "current")
+    table = _new_table("schedule_current")
+    current.create_current(spark, table, f"{run}/versions")
+    current.catch_up(spark, table, f"{run}/versions", read_table(spark, folder, "schedule"), unit="month")
+    spark.catalog.refreshTable(table)
+    return spark.table(table)
+
+
+def fte_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Four weeks of FTE forecast per school from the eight weeks before the run date."""
+    return forecast.fte_forecast(_t(spark, folder), _target_date(), RUN_TS)

@@ -521,3 +521,5 @@ FROM r GROUP BY cal_date, source_db
 SQL_OVER_FRAMES = DAILY_FTE
 
 SLOT_CSV_EXPORT = SCHEDULE_EXTRACT
+
+STAGING_UPSERT = SCHEDULE_CURRENT

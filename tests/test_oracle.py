@@ -65,6 +65,7 @@ CHECKED = [
     "create_from_frame",
     "sql_over_frames",
     "slot_csv_export",
+    "staging_upsert",
 ]
 
 
