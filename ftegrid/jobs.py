@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from ftegrid.operators import intervals, joins, quality, rows, versions
 from ftegrid.operators.bands import band_lookup as _band_lookup
 from ftegrid.operators.expand import date_range_join as _date_range_join
+from ftegrid.operators.expand import parallelism
 from ftegrid.operators.expand import weekly_expand as _weekly_expand
 from ftegrid.operators.extract import SLOT_COLUMNS
 from ftegrid.operators.extract import schedule_extract as _schedule_extract
@@ -66,7 +67,7 @@ def band_lookup(spark: SparkSession, folder: str) -> DataFrame:
 def date_range_join(spark: SparkSession, folder: str) -> DataFrame:
     t = _t(spark, folder)
     s = t.schedule.select("schedule_key_id", "source_db", "start_applies_to", "end_applies_to")
-    return _date_range_join(s, t.day_calendar)
+    return _date_range_join(s, t.day_calendar, spread=parallelism(s))
 
 
 def weekday_filter(spark: SparkSession, folder: str) -> DataFrame:

@@ -26,6 +26,11 @@ from ftegrid.functions.schedule import DAY_LABELS, day_number_of_label, week_ind
 from ftegrid.operators.sizing import broadcast_if_small
 
 
+def parallelism(df: DataFrame) -> int:
+    """The session's shuffle partition count: a partition count for spreading work."""
+    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def _clipped_bounds(df: DataFrame, calendar: DataFrame, start: str, end: str) -> tuple:
     """Interval bounds cut to the calendar's first and last date (scalar subqueries)."""
     cal_lo = calendar.select(F.min("cal_date")).scalar()
@@ -41,9 +46,18 @@ def date_range_join(
     start: str = "start_applies_to",
     end: str = "end_applies_to",
     calendar_cols: tuple[str, ...] = ("cal_date",),
+    spread: int | None = None,
 ) -> DataFrame:
-    """One row per interval row and calendar date inside it (both ends inclusive)."""
+    """One row per interval row and calendar date inside it (both ends inclusive).
+
+    ``spread``: deal the intervals round-robin into that many partitions
+    before generating dates.  Use it when the intervals come from few
+    partitions (a small aggregate or file): each interval becomes hundreds of
+    rows, which should not all be made by one or two tasks.
+    """
     lo, hi = _clipped_bounds(intervals, calendar, start, end)
+    if spread:
+        intervals = intervals.repartition(spread)
     valid = intervals.where(
         F.col(start).isNotNull() & F.col(end).isNotNull() & (F.col(start) <= F.col(end)) & (lo <= hi)
     )
@@ -60,14 +74,17 @@ def weekly_expand(
     day_col: str = "day_number",
     labels: tuple[str, ...] = DAY_LABELS,
     calendar_cols: tuple[str, ...] = ("cal_date", "day_of_week", "day_name"),
+    spread: int | None = None,
 ) -> DataFrame:
     """One row per slot and calendar date in its interval whose label is the slot's weekday.
 
     ``day_col`` 1..7 names the labels in ``labels`` (1 = Monday); other day
     numbers match nothing.  The slot's columns are kept and ``calendar_cols``
-    are added.
+    are added.  ``spread`` as in ``date_range_join``.
     """
     lo, hi = _clipped_bounds(slots, calendar, start, end)
+    if spread:
+        slots = slots.repartition(spread)
     valid = slots.where(
         F.col(start).isNotNull()
         & F.col(end).isNotNull()

@@ -13,26 +13,129 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ftegrid.plans.daily_fte import DEFAULT_RUN_TS, daily_fte_weighted, slots_of
+from ftegrid.functions.schedule import as_target_fte
+from ftegrid.operators.bands import band_join
 from ftegrid.operators.expand import weekly_expand
+from ftegrid.plans.daily_fte import DEFAULT_RUN_TS, daily_fte_weighted, slots_of
 from ftegrid.operators.sizing import COPIES
 from ftegrid.sources.tables import Tables
 
 TOTAL = "decimal(18,2)"
 
 
+def weighted_fte_sum(fte: str = "fte", copies: str = COPIES) -> F.Column:
+    """Exact sum of ``fte`` (a ``decimal(3,2)``) weighted by ``copies``, as ``decimal(18,2)``.
+
+    Summed as whole hundredths in a 64-bit integer: exact, and it keeps the
+    aggregation buffer a primitive instead of a wide decimal.
+    """
+    cents = F.sum((F.col(fte) * 100).cast("bigint") * F.col(copies))
+    return (cents.cast("decimal(20,0)") / F.lit(100)).cast(TOTAL)
+
+
 def _weighted_fte() -> F.Column:
-    return F.sum(F.col("fte") * F.col(COPIES)).cast(TOTAL)
+    return weighted_fte_sum()
+
+
+def _clipped_valid(slots: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Slots that can match a calendar date, with their interval cut to the calendar's span."""
+    lo = F.greatest("start_applies_to", calendar.select(F.min("cal_date")).scalar())
+    hi = F.least("end_applies_to", calendar.select(F.max("cal_date")).scalar())
+    return (
+        slots.where(
+            F.col("start_applies_to").isNotNull()
+            & F.col("end_applies_to").isNotNull()
+            & F.col("day_number").between(1, 7)
+        )
+        .withColumn("_lo", lo)
+        .withColumn("_hi", hi)
+        .where(F.col("_lo") <= F.col("_hi"))
+    )
+
+
+def school_day_totals(t: Tables, run_ts: str | dt.datetime = DEFAULT_RUN_TS) -> DataFrame:
+    """Total FTE, rows and distinct persons per (tenant, school, day), without expanding slots.
+
+    Equal to grouping the daily rows, but the work follows the number of
+    slots and of output rows rather than the number of daily rows:
+
+    1. every banded slot adds +(fte x copies, copies) on its first day and
+       takes it back the day after its last, per (tenant, school, weekday);
+    2. for the distinct persons, a person's slots on one weekday are taken
+       in start order and each adds only the days it covers beyond those
+       already covered (+1 person at the first new day, -1 after its end);
+       these pieces are disjoint and together cover the union of the slots;
+    3. a running sum over the event days gives levels that hold between
+       consecutive events; each segment with rows is expanded onto the
+       calendar dates of its weekday label (the weekly expansion, applied to
+       segments instead of slots).
+
+    The slots are hash-partitioned once by (tenant, school, weekday); the
+    per-person window, the event sums and the running sums all reuse that
+    partitioning, so there is a single shuffle, of slots.  Each calendar date
+    has one label, so a (school, date) comes from one weekday's segments.
+    Sums are exact (whole hundredths in integers).
+    """
+    banded = band_join(slots_of(t, run_ts), t.fte_bands)
+    key = ["source_db", "school_id", "day_number"]
+    # An explicit partition count: adaptive execution would otherwise merge this
+    # (small) slot shuffle into a few partitions, not knowing that the calendar
+    # expansion downstream multiplies the rows.
+    parts = int(banded.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    valid = _clipped_valid(banded, t.day_calendar).repartition(parts, *key)
+    cents = (as_target_fte("fte") * 100).cast("bigint") * F.col(COPIES)
+    per_person = Window.partitionBy(*key, "person_id").orderBy("_lo", "_hi")
+    reach = F.max("_hi").over(per_person.rowsBetween(Window.unboundedPreceding, -1))
+    fresh_from = F.when(reach.isNull(), F.col("_lo")).otherwise(F.greatest("_lo", F.date_add(reach, 1)))
+    adds_days = F.col("person_id").isNotNull() & (reach.isNull() | (F.col("_hi") > reach))
+
+    def event(at, d_cents, d_rows, d_persons):
+        return F.struct(
+            at.alias("at"),
+            d_cents.cast("bigint").alias("d_cents"),
+            d_rows.cast("bigint").alias("d_rows"),
+            d_persons.cast("bigint").alias("d_persons"),
+        )
+
+    after_end = F.date_add("_hi", 1)
+    with_reach = valid.select(*key, "_lo", "_hi", F.col(COPIES), cents.alias("_cents"),
+                              fresh_from.alias("_from"), adds_days.alias("_adds"))
+    all_events = F.array(
+        event(F.col("_lo"), F.col("_cents"), F.col(COPIES), F.lit(0)),
+        event(after_end, -F.col("_cents"), -F.col(COPIES), F.lit(0)),
+        F.when(F.col("_adds"), event(F.col("_from"), F.lit(0), F.lit(0), F.lit(1))),
+        F.when(F.col("_adds"), event(after_end, F.lit(0), F.lit(0), F.lit(-1))),
+    )
+    events = (
+        with_reach.select(*key, F.explode(F.filter(all_events, lambda e: e.isNotNull())).alias("e"))
+        .select(*key, "e.*")
+        .groupBy(*key, "at")
+        .agg(F.sum("d_cents").alias("d_cents"), F.sum("d_rows").alias("d_rows"), F.sum("d_persons").alias("d_persons"))
+    )
+    w = Window.partitionBy(*key).orderBy("at")
+    running = w.rowsBetween(Window.unboundedPreceding, 0)
+    segments = events.select(
+        *key,
+        F.col("at").alias("seg_start"),
+        F.date_sub(F.lead("at").over(w), 1).alias("seg_end"),
+        F.sum("d_cents").over(running).alias("cents"),
+        F.sum("d_rows").over(running).alias("rows"),
+        F.sum("d_persons").over(running).alias("persons"),
+    ).where(F.col("rows") > 0)
+    days = weekly_expand(segments, t.day_calendar, start="seg_start", end="seg_end", calendar_cols=("cal_date",))
+    return days.select(
+        "source_db",
+        "school_id",
+        "cal_date",
+        (F.col("cents").cast("decimal(20,0)") / F.lit(100)).cast(TOTAL).alias("total_fte"),
+        F.col("rows").cast("bigint").alias("rows"),
+        F.col("persons").cast("bigint").alias("persons"),
+    )
 
 
 def fte_by_school_day(t: Tables, run_ts: str | dt.datetime = DEFAULT_RUN_TS) -> DataFrame:
     """Total FTE, row count and distinct persons per (tenant, school, day)."""
-    rows = daily_fte_weighted(t, run_ts)
-    return rows.groupBy("source_db", "school_id", "cal_date").agg(
-        _weighted_fte().alias("total_fte"),
-        F.sum(COPIES).cast("bigint").alias("rows"),
-        F.count_distinct("person_id").alias("persons"),
-    )
+    return school_day_totals(t, run_ts)
 
 
 def _month(c: str) -> F.Column:

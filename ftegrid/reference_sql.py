@@ -523,3 +523,36 @@ SQL_OVER_FRAMES = DAILY_FTE
 SLOT_CSV_EXPORT = SCHEDULE_EXTRACT
 
 STAGING_UPSERT = SCHEDULE_CURRENT
+
+# Columns of every checked table, in table order.
+TABLE_COLUMNS = {
+    "schools": ["school_id", "code", "school_name", "source_db"],
+    "child_school": ["child_school_id", "person_id", "school_id", "created_at"],
+    "schedule": ["schedule_key_id", "schedule_id", "child_school_id", "source_db", "start_applies_to",
+                 "end_applies_to", "loaded_at"],
+    "schedule_detail": ["detail_id", "schedule_key_id", "source_db", "day_number", "in_minute", "out_minute",
+                        "loaded_at"],
+    "type_codes": ["type_id", "source_db", "type_name"],
+    "enrollment": ["child_school_id", "source_db", "start_date", "end_date"],
+    "day_calendar": ["cal_date", "day_of_week", "day_name"],
+    "fte_bands": ["min_hours", "max_hours", "fte"],
+    "fte_snapshots": ["cal_date", "day_number", "source_db", "person_id", "school_id", "fte", "extract_date"],
+}
+
+COLUMN_PROFILE = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, '{c}' AS column_name, COUNT(*) AS \"rows\", "
+    f"COUNT(*) - COUNT({c}) AS nulls, COUNT(DISTINCT {c}) AS distinct_values FROM {t}"
+    for t, cs in TABLE_COLUMNS.items()
+    for c in cs
+)
+
+STAGING_DUPLICATES = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, CAST(coalesce(SUM(n), 0) AS BIGINT) AS \"rows\", COUNT(*) AS distinct_rows, "
+    f"CAST(coalesce(SUM(n), 0) - COUNT(*) AS BIGINT) AS repeated_rows, CAST(coalesce(MAX(n), 0) AS BIGINT) AS max_copies "
+    f"FROM (SELECT {', '.join(cs)}, COUNT(*) AS n FROM {t} GROUP BY {', '.join(cs)}) g"
+    for t, cs in TABLE_COLUMNS.items()
+)
+
+IS_EMPTY = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, NOT EXISTS (SELECT 1 FROM {t}) AS is_empty" for t in TABLE_COLUMNS
+)

@@ -66,6 +66,9 @@ CHECKED = [
     "sql_over_frames",
     "slot_csv_export",
     "staging_upsert",
+    "column_profile",
+    "staging_duplicates",
+    "is_empty",
 ]
 
 
