@@ -115,10 +115,11 @@ def extract_slots(
         *[F.col(c).alias(f"detail_{c}") for c in extra_detail_cols],
     )
     extras = [f"schedule_{c}" for c in extra_schedule_cols] + [f"detail_{c}" for c in extra_detail_cols]
-    # The slot table is the fact table: it is shuffled, never broadcast, so the
-    # join's output -- and the calendar expansion that follows it -- is spread
-    # over all shuffle partitions however the input files happen to be split.
-    return version_facts.join(slots.hint("shuffle_hash"), ["schedule_key_id", "source_db"]).select(
+    # The slot table is the fact table: it is shuffled and merge-joined, never
+    # broadcast or hashed in memory, so the join's output -- and the calendar
+    # expansion that follows it -- is spread over all shuffle partitions however
+    # the input files are split, and adaptive execution can split a hot key.
+    return version_facts.join(slots.hint("merge"), ["schedule_key_id", "source_db"]).select(
         *SLOT_COLUMNS[:-1], run_timestamp(run_ts).alias("extract_ts"), *extras, COPIES
     )
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from ftegrid.functions.schedule import as_target_fte
 from ftegrid.operators.bands import band_join
-from ftegrid.operators.expand import weekly_expand
+from ftegrid.operators.expand import parallelism, weekly_expand
 from ftegrid.plans.daily_fte import DEFAULT_RUN_TS, daily_fte_weighted, slots_of
 from ftegrid.operators.sizing import COPIES
 from ftegrid.sources.tables import Tables
@@ -70,19 +70,17 @@ def school_day_totals(t: Tables, run_ts: str | dt.datetime = DEFAULT_RUN_TS) ->
        calendar dates of its weekday label (the weekly expansion, applied to
        segments instead of slots).
 
-    The slots are hash-partitioned once by (tenant, school, weekday); the
-    per-person window, the event sums and the running sums all reuse that
-    partitioning, so there is a single shuffle, of slots.  Each calendar date
-    has one label, so a (school, date) comes from one weekday's segments.
-    Sums are exact (whole hundredths in integers).
+    Skew: the per-person window is partitioned by person, events are summed
+    per (tenant, school, weekday, day) map-side before their shuffle, so the
+    running-sum window sees at most two rows per calendar day and key however
+    many slots a school has, and the segments are dealt round-robin before
+    the expansion.  Each calendar date has one label, so a (school, date)
+    comes from one weekday's segments.  Sums are exact (whole hundredths in
+    integers).
     """
     banded = band_join(slots_of(t, run_ts), t.fte_bands)
     key = ["source_db", "school_id", "day_number"]
-    # An explicit partition count: adaptive execution would otherwise merge this
-    # (small) slot shuffle into a few partitions, not knowing that the calendar
-    # expansion downstream multiplies the rows.
-    parts = int(banded.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    valid = _clipped_valid(banded, t.day_calendar).repartition(parts, *key)
+    valid = _clipped_valid(banded, t.day_calendar)
     cents = (as_target_fte("fte") * 100).cast("bigint") * F.col(COPIES)
     per_person = Window.partitionBy(*key, "person_id").orderBy("_lo", "_hi")
     reach = F.max("_hi").over(per_person.rowsBetween(Window.unboundedPreceding, -1))
@@ -122,7 +120,12 @@ def school_day_totals(t: Tables, run_ts: str | dt.datetime = DEFAULT_RUN_TS) ->
         F.sum("d_rows").over(running).alias("rows"),
         F.sum("d_persons").over(running).alias("persons"),
     ).where(F.col("rows") > 0)
-    days = weekly_expand(segments, t.day_calendar, start="seg_start", end="seg_end", calendar_cols=("cal_date",))
+    # Segments are few; dealt round-robin into an explicit number of partitions
+    # (which adaptive execution keeps), so the expansion runs on every core.
+    days = weekly_expand(
+        segments, t.day_calendar, start="seg_start", end="seg_end", calendar_cols=("cal_date",),
+        spread=parallelism(segments),
+    )
     return days.select(
         "source_db",
         "school_id",

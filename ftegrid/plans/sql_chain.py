@@ -21,7 +21,7 @@ from ftegrid.sources.tables import Tables
 _LABELS = ", ".join(f"'{x}'" for x in DAY_LABELS)
 
 EXTRACT = """
-SELECT /*+ SHUFFLE_HASH(d) */
+SELECT /*+ MERGE(d) */
        s.schedule_key_id, c.person_id, c.school_id, s.source_db,
        (CAST(d.out_minute AS DOUBLE) - CAST(d.in_minute AS DOUBLE)) / 60.0 AS `hours`,
        s.start_applies_to, s.end_applies_to, d.day_number, e.start_date, e.end_date, s.schedule_id,
