@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from ftegrid.functions.schedule import as_target_fte
 from ftegrid.operators.bands import band_join
+from ftegrid.operators.coverage import label_day_counts, matched_days, split_by_month
 from ftegrid.operators.expand import parallelism, weekly_expand
 from ftegrid.plans.daily_fte import DEFAULT_RUN_TS, daily_fte_weighted, slots_of
 from ftegrid.operators.sizing import COPIES
@@ -145,6 +146,29 @@ def _month(c: str) -> F.Column:
     return F.trunc(F.col(c), "month")
 
 
+def _covered(t: Tables, run_ts: str | dt.datetime, banded: bool = True) -> DataFrame:
+    """Slots (banded or not) that can land on the calendar, with clipped bounds ``_lo``/``_hi``."""
+    slots = slots_of(t, run_ts)
+    if banded:
+        slots = band_join(slots, t.fte_bands)
+    return _clipped_valid(slots, t.day_calendar)
+
+
+def _slot_months(valid: DataFrame, counts: DataFrame) -> DataFrame:
+    """Slot pieces per month with ``_n`` covered calendar days (pieces covering none are dropped)."""
+    return matched_days(split_by_month(valid, "_lo", "_hi"), counts, "day_number", "_a", "_b", "_n").where(
+        F.col("_n") > 0
+    )
+
+
+def _cents(fte: str = "fte") -> F.Column:
+    return (as_target_fte(fte) * 100).cast("bigint") * F.col(COPIES)
+
+
+def _from_cents(c: str) -> F.Column:
+    return (F.col(c).cast("decimal(20,0)") / F.lit(100)).cast(TOTAL)
+
+
 def fte_by_tenant_month(t: Tables, run_ts: str | dt.datetime = DEFAULT_RUN_TS) -> DataFrame:
     """Monthly FTE per tenant with distinct days, persons and the average per day."""
     rows = daily_fte_weighted(t, run_ts).withColumn("month", _month("cal_date"))
@@ -178,12 +202,16 @@ def weekly_hours_per_child(t: Tables, run_ts: str | dt.datetime = DEFAULT_RUN_TS
 
 
 def top_schools_by_fte(t: Tables, k: int = 5, run_ts: str | dt.datetime = DEFAULT_RUN_TS) -> DataFrame:
-    """The k schools with the largest total FTE in each tenant, ranked 1..k."""
-    totals = (
-        daily_fte_weighted(t, run_ts)
-        .where(F.col("school_id").isNotNull())
-        .groupBy("source_db", "school_id")
-        .agg(_weighted_fte().alias("total_fte"))
+    """The k schools with the largest total FTE in each tenant, ranked 1..k.
+
+    A school's total is the sum over its slots of FTE x copies x the number
+    of calendar days the slot covers, so no per-day rows are made.
+    """
+    valid = _covered(t, run_ts).where(F.col("school_id").isNotNull()).withColumn("_c", _cents())
+    counts = label_day_counts(t.day_calendar)
+    covered = matched_days(valid, counts, "day_number", "_lo", "_hi", "_n").where(F.col("_n") > 0)
+    totals = covered.groupBy("source_db", "school_id").agg(F.sum(F.col("_c") * F.col("_n")).alias("_cents")).select(
+        "source_db", "school_id", _from_cents("_cents").alias("total_fte")
     )
     w = Window.partitionBy("source_db").orderBy(F.col("total_fte").desc(), F.col("school_id").asc())
     ranked = totals.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= k)
@@ -220,11 +248,15 @@ def approx_children_per_school_month(
 ) -> DataFrame:
     """Estimated distinct children per (tenant, school, month) from mergeable HLL sketches.
 
-    With ``lg_config_k = 14`` the relative standard error is about 0.8%, so 5%
-    is more than six standard errors; small groups are held as exact coupon
-    lists inside the sketch, so counts under a few hundred come out exact.
+    A child counts in a month when one of its slot-month pieces covers at
+    least one calendar day, so the sketches read slot pieces, not days.
+    With ``lg_config_k = 14`` the relative standard error is about 0.8%, so
+    5% is more than six standard errors; small groups are held as exact
+    coupon lists inside the sketch, so counts under a few hundred come out
+    exact.
     """
-    rows = daily_fte_weighted(t, run_ts).withColumn("month", _month("cal_date"))
-    return rows.groupBy("source_db", "school_id", "month").agg(
+    valid = _covered(t, run_ts)
+    pieces = _slot_months(valid, label_day_counts(t.day_calendar))
+    return pieces.groupBy("source_db", "school_id", "month").agg(
         F.round(F.hll_sketch_estimate(F.hll_sketch_agg("person_id", lg_config_k))).cast("double").alias("persons_est")
     )

@@ -134,3 +134,27 @@ def test_weekly_expand_plan_has_no_nested_loop_or_python(spark):
     assert "BroadcastHashJoin" in plan
     for bad in ("NestedLoop", "Cartesian", "BatchEvalPython", "ArrowEvalPython"):
         assert bad not in plan
+
+
+def test_matched_days_equal_brute_force(spark):
+    from ftegrid.operators.coverage import label_day_counts, matched_days, split_by_month
+
+    rng = random.Random(5)
+    cal = random_calendar(rng)
+    cal_df = spark.createDataFrame(cal, CAL_SCHEMA)
+    first, last = min(c for c, _, _ in cal), max(c for c, _, _ in cal)
+    rows = []
+    for i in range(80):
+        a = first + dt.timedelta(days=rng.randint(0, (last - first).days))
+        b = min(last, a + dt.timedelta(days=rng.randint(0, 90)))
+        rows.append((i, rng.randint(1, 7), a, b))
+    df = spark.createDataFrame(rows, "id int, day_number int, lo date, hi date")
+    counts = label_day_counts(cal_df)
+    got = {r.id: r.n for r in matched_days(df, counts, "day_number", "lo", "hi", "n").collect()}
+    for i, day, a, b in rows:
+        assert got[i] == sum(1 for c, _, lab in cal if a <= c <= b and lab == DAY_LABELS[day - 1])
+    months = matched_days(split_by_month(df, "lo", "hi"), counts, "day_number", "_a", "_b", "n")
+    per_id = {}
+    for r in months.collect():
+        per_id[r.id] = per_id.get(r.id, 0) + r.n
+    assert per_id == got
