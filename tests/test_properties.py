@@ -158,3 +158,18 @@ def test_matched_days_equal_brute_force(spark):
     for r in months.collect():
         per_id[r.id] = per_id.get(r.id, 0) + r.n
     assert per_id == got
+
+
+def test_value_at_large_positions_take_the_distributed_path(spark, monkeypatch):
+    from ftegrid.operators import rows as rows_module
+
+    rng = random.Random(9)
+    data = [(rng.randint(0, 50), rng.choice([None, 1, 2]), i % 7) for i in range(500)]
+    df = spark.createDataFrame(data, "a int, b int, c int")
+    ordered = sorted(data, key=lambda r: tuple((x is not None, x if x is not None else 0) for x in r))
+    for limit in (1_000_000, 0):
+        monkeypatch.setattr(rows_module, "TOP_K_POSITION_LIMIT", limit)
+        for pos in (0, 17, 250, 499):
+            got = rows_module.value_at(df, pos, "c", ["a", "b", "c"], parts=4).collect()
+            assert [r.value for r in got] == [ordered[pos][2]]
+        assert rows_module.value_at(df, 500, "c", ["a", "b", "c"], parts=4).count() == 0
