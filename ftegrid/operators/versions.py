@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ftegrid.operators.ordered import PART, carry_over, range_ordered, with_carry
+
 SCHEDULE_COLUMNS = (
     "schedule_key_id",
     "source_db",
@@ -81,27 +83,29 @@ def schedule_change_feed(schedule: DataFrame) -> DataFrame:
 
     Arrivals of one key are ordered by ``schedule_order``; an arrival equal to
     the one before it in schedule_id, child_school_id and both dates (NULL
-    equal to NULL) gives nothing, so exact repeats vanish.
+    equal to NULL) gives nothing, so exact repeats vanish.  The previous
+    arrival is found with a range-partitioned ordered scan, so a key with a
+    very large number of arrivals is spread over several tasks.
     """
-    w = Window.partitionBy("schedule_key_id", "source_db").orderBy(*schedule_order())
+    keys = ["schedule_key_id", "source_db"]
     tracked = ("schedule_id", "child_school_id", "start_applies_to", "end_applies_to")
-    prev = {c: F.lag(c).over(w) for c in tracked}
-    first = F.row_number().over(w) == 1
+    order = schedule_order()
+    stamp = F.struct(*[o.alias(f"_o{i}") for i, o in enumerate(order)], *[F.col(c) for c in tracked])
+    ranged = range_ordered(schedule.select(*SCHEDULE_COLUMNS).withColumn("_ord", stamp), keys, order)
+    w = Window.partitionBy(*keys, PART).orderBy(*order)
+    local = ranged.withColumn("_prev", F.lag("_ord").over(w))
+    carry = carry_over(ranged, keys, {"_prev_c": (F.max("_ord"), "max")})
+    rows = with_carry(local, carry, keys)
+    prev = F.coalesce(F.col("_prev"), F.col("_prev_c"))
     changed = F.lit(False)
     for c in tracked:
         changed = changed | ~F.col(c).eqNullSafe(prev[c])
-    feed = schedule.select(
-        *SCHEDULE_COLUMNS,
-        first.alias("_first"),
-        changed.alias("_changed"),
-        prev["end_applies_to"].alias("prev_end_applies_to"),
-    )
+    feed = rows.select(*SCHEDULE_COLUMNS, prev.isNull().alias("_first"), changed.alias("_changed"),
+                       prev["end_applies_to"].alias("_prev_end"))
     return feed.where(F.col("_first") | F.col("_changed")).select(
         F.when(F.col("_first"), F.lit("insert")).otherwise(F.lit("update")).alias("op"),
         *SCHEDULE_COLUMNS,
-        F.when(F.col("_first"), F.lit(None).cast("date")).otherwise(F.col("prev_end_applies_to")).alias(
-            "prev_end_applies_to"
-        ),
+        F.col("_prev_end").alias("prev_end_applies_to"),
     )
 
 
@@ -109,18 +113,31 @@ def schedule_version_chain(schedule: DataFrame) -> DataFrame:
     """Number the current versions of each (schedule_id, tenant) by start and link each to the previous.
 
     gap_days = start - previous end - 1 (negative when they overlap, NULL if
-    either date is NULL).
+    either date is NULL).  Positions and previous versions come from a
+    range-partitioned ordered scan (see ``ftegrid.operators.ordered``).
     """
+    keys = ["schedule_id", "source_db"]
     current = schedule_current(schedule)
-    w = Window.partitionBy("schedule_id", "source_db").orderBy(
-        F.col("start_applies_to").asc_nulls_first(), F.col("schedule_key_id")
+    order = [F.col("start_applies_to").asc_nulls_first(), F.col("schedule_key_id").asc()]
+    stamp = F.struct(
+        F.col("start_applies_to").isNotNull().alias("_s0"),
+        F.col("start_applies_to").alias("_s1"),
+        F.col("schedule_key_id"),
+        F.col("end_applies_to"),
+    )
+    ranged = range_ordered(current.withColumn("_ord", stamp), keys, order)
+    w = Window.partitionBy(*keys, PART).orderBy(*order)
+    local = ranged.withColumn("_rn", F.row_number().over(w)).withColumn("_prev", F.lag("_ord").over(w))
+    carry = carry_over(
+        ranged, keys, {"_prev_c": (F.max("_ord"), "max"), "_count_c": (F.count(F.lit(1)), "sum")}
     )
-    prev_end = F.lag("end_applies_to").over(w)
-    return current.select(
+    rows = with_carry(local, carry, keys)
+    prev = F.coalesce(F.col("_prev"), F.col("_prev_c"))
+    return rows.select(
         "schedule_id",
         "source_db",
         "schedule_key_id",
-        F.row_number().over(w).cast("int").alias("version"),
-        F.lag("schedule_key_id").over(w).alias("prev_key"),
-        (F.datediff(F.col("start_applies_to"), prev_end) - 1).cast("int").alias("gap_days"),
+        (F.col("_rn") + F.coalesce(F.col("_count_c"), F.lit(0))).cast("int").alias("version"),
+        prev["schedule_key_id"].alias("prev_key"),
+        (F.datediff(F.col("start_applies_to"), prev["end_applies_to"]) - 1).cast("int").alias("gap_days"),
     )

@@ -213,9 +213,26 @@ def top_schools_by_fte(t: Tables, k: int = 5, run_ts: str | dt.datetime = DEFAUL
     totals = covered.groupBy("source_db", "school_id").agg(F.sum(F.col("_c") * F.col("_n")).alias("_cents")).select(
         "source_db", "school_id", _from_cents("_cents").alias("total_fte")
     )
-    w = Window.partitionBy("source_db").orderBy(F.col("total_fte").desc(), F.col("school_id").asc())
-    ranked = totals.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= k)
-    return ranked.select("source_db", "rank", "school_id", "total_fte")
+    return top_k_per_group(totals, "source_db", [F.col("total_fte").desc(), F.col("school_id").asc()], k)
+
+
+# Salt buckets of the first top-k pass: a tenant's schools are ranked in this many tasks.
+TOP_K_SALTS = 64
+
+
+def top_k_per_group(df: DataFrame, group: str, order: list[F.Column], k: int, salt_col: str = "school_id") -> DataFrame:
+    """The first k rows of each group by ``order``, with ``rank`` 1..k.
+
+    Two passes, so a group with very many rows is never ranked in one task:
+    first the top k within (group, salt bucket), then the top k of those at
+    most ``TOP_K_SALTS * k`` candidates per group.
+    """
+    salted = df.withColumn("_salt", F.pmod(F.hash(F.col(salt_col)), F.lit(TOP_K_SALTS)))
+    first = Window.partitionBy(group, "_salt").orderBy(*order)
+    candidates = salted.withColumn("_r", F.row_number().over(first)).where(F.col("_r") <= k).drop("_r", "_salt")
+    final = Window.partitionBy(group).orderBy(*order)
+    ranked = candidates.withColumn("rank", F.row_number().over(final).cast("int")).where(F.col("rank") <= k)
+    return ranked.select(group, "rank", *[c for c in df.columns if c != group])
 
 
 def fte_rolling_7d(t: Tables, run_ts: str | dt.datetime = DEFAULT_RUN_TS) -> DataFrame:
