@@ -17,6 +17,7 @@ from ftegrid.functions.schedule import as_target_fte
 from ftegrid.operators.bands import band_join
 from ftegrid.operators.coverage import label_day_counts, matched_days, split_by_month
 from ftegrid.operators.expand import parallelism, weekly_expand
+from ftegrid.operators.ordered import PART, carry_over, range_ordered, with_carry
 from ftegrid.plans.daily_fte import DEFAULT_RUN_TS, daily_fte_weighted, slots_of
 from ftegrid.operators.sizing import COPIES
 from ftegrid.sources.tables import Tables
@@ -63,15 +64,16 @@ def school_day_totals(t: Tables, run_ts: str | dt.datetime = DEFAULT_RUN_TS) ->
     1. every banded slot adds +(fte x copies, copies) on its first day and
        takes it back the day after its last, per (tenant, school, weekday);
     2. for the distinct persons, a person's slots on one weekday are taken
-       in start order and each adds only the days it covers beyond those
-       already covered (+1 person at the first new day, -1 after its end);
-       these pieces are disjoint and together cover the union of the slots;
+       in start order (a range-partitioned ordered scan) and each adds only
+       the days it covers beyond those already covered (+1 person at the
+       first new day, -1 after its end); these pieces are disjoint and
+       together cover the union of the slots;
     3. a running sum over the event days gives levels that hold between
        consecutive events; each segment with rows is expanded onto the
        calendar dates of its weekday label (the weekly expansion, applied to
        segments instead of slots).
 
-    Skew: the per-person window is partitioned by person, events are summed
+    Skew: the per-person scan is range-partitioned, events are summed
     per (tenant, school, weekday, day) map-side before their shuffle, so the
     running-sum window sees at most two rows per calendar day and key however
     many slots a school has, and the segments are dealt round-robin before
@@ -81,10 +83,16 @@ def school_day_totals(t: Tables, run_ts: str | dt.datetime = DEFAULT_RUN_TS) ->
     """
     banded = band_join(slots_of(t, run_ts), t.fte_bands)
     key = ["source_db", "school_id", "day_number"]
-    valid = _clipped_valid(banded, t.day_calendar)
+    person = [*key, "person_id"]
     cents = (as_target_fte("fte") * 100).cast("bigint") * F.col(COPIES)
-    per_person = Window.partitionBy(*key, "person_id").orderBy("_lo", "_hi")
-    reach = F.max("_hi").over(per_person.rowsBetween(Window.unboundedPreceding, -1))
+    valid = _clipped_valid(banded, t.day_calendar).select(*person, "_lo", "_hi", COPIES, cents.alias("_cents"))
+    # Each person's slots in start order; the latest end so far comes from a
+    # range-partitioned ordered scan, so a person with very many slots is spread out.
+    ranged = range_ordered(valid, person, [F.col("_lo").asc(), F.col("_hi").asc()])
+    per_person = Window.partitionBy(*person, PART).orderBy("_lo", "_hi")
+    local = ranged.withColumn("_reach_l", F.max("_hi").over(per_person.rowsBetween(Window.unboundedPreceding, -1)))
+    valid = with_carry(local, carry_over(ranged, person, {"_reach_c": (F.max("_hi"), "max")}), person)
+    reach = F.greatest(F.col("_reach_l"), F.col("_reach_c"))
     fresh_from = F.when(reach.isNull(), F.col("_lo")).otherwise(F.greatest("_lo", F.date_add(reach, 1)))
     adds_days = F.col("person_id").isNotNull() & (reach.isNull() | (F.col("_hi") > reach))
 
@@ -97,7 +105,7 @@ def school_day_totals(t: Tables, run_ts: str | dt.datetime = DEFAULT_RUN_TS) ->
         )
 
     after_end = F.date_add("_hi", 1)
-    with_reach = valid.select(*key, "_lo", "_hi", F.col(COPIES), cents.alias("_cents"),
+    with_reach = valid.select(*key, "_lo", "_hi", F.col(COPIES), "_cents",
                               fresh_from.alias("_from"), adds_days.alias("_adds"))
     all_events = F.array(
         event(F.col("_lo"), F.col("_cents"), F.col(COPIES), F.lit(0)),
