@@ -388,3 +388,8 @@ def staging_upsert(spark: SparkSession, folder: str) -> DataFrame:
 def fte_forecast(spark: SparkSession, folder: str) -> DataFrame:
     """Four weeks of FTE forecast per school from the eight weeks before the run date."""
     return forecast.fte_forecast(_t(spark, folder), _target_date(), RUN_TS)
+
+
+def fte_by_type_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly FTE per tenant and type label, the split funding reports use."""
+    return reports.fte_by_type_month(_t(spark, folder), RUN_TS)

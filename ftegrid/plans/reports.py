@@ -285,3 +285,35 @@ def approx_children_per_school_month(
     return pieces.groupBy("source_db", "school_id", "month").agg(
         F.round(F.hll_sketch_estimate(F.hll_sketch_agg("person_id", lg_config_k))).cast("double").alias("persons_est")
     )
+
+
+def fte_by_type_month(t: Tables, run_ts: str | dt.datetime = DEFAULT_RUN_TS) -> DataFrame:
+    """Monthly FTE, rows and distinct persons per tenant and type label (regular, occasional, ...).
+
+    Every daily row comes from one type row of its child (type_id = child id
+    in the tenant), so splitting by that row's label partitions the rows:
+    the totals over all labels equal the tenant's monthly totals.
+    """
+    labels = t.type_codes.groupBy(F.col("type_id").alias("child_school_id"), "source_db", "type_name").agg(
+        F.count(F.lit(1)).alias("_n")
+    )
+    typed = slots_of(t, run_ts, extra_schedule_cols=("child_school_id",)).withColumnRenamed(
+        "schedule_child_school_id", "child_school_id"
+    )
+    # A child with k type rows contributes its slots once per row; ``copies``
+    # already holds the product over all rows, so each label takes its share.
+    from_types = typed.join(
+        t.type_codes.groupBy(F.col("type_id").alias("child_school_id"), "source_db").agg(F.count(F.lit(1)).alias("_all")),
+        ["child_school_id", "source_db"],
+    ).join(labels, ["child_school_id", "source_db"])
+    shared = from_types.withColumn(COPIES, F.expr(f"{COPIES} div _all * _n"))
+    dated = weekly_expand(band_join(shared, t.fte_bands), t.day_calendar, calendar_cols=("cal_date",))
+    rows = dated.select(
+        "source_db", "type_name", _month("cal_date").alias("month"), "person_id",
+        as_target_fte("fte").alias("fte"), COPIES,
+    )
+    return rows.groupBy("source_db", "type_name", "month").agg(
+        _weighted_fte().alias("total_fte"),
+        F.sum(COPIES).cast("bigint").alias("rows"),
+        F.count_distinct("person_id").alias("persons"),
+    )

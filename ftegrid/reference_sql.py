@@ -556,3 +556,28 @@ STAGING_DUPLICATES = "\nUNION ALL\n".join(
 IS_EMPTY = "\nUNION ALL\n".join(
     f"SELECT '{t}' AS table_name, NOT EXISTS (SELECT 1 FROM {t}) AS is_empty" for t in TABLE_COLUMNS
 )
+
+FTE_BY_TYPE_MONTH = """
+WITH slots AS (
+  SELECT s.source_db, t.type_name, c.person_id,
+         (CAST(d.out_minute AS DOUBLE) - CAST(d.in_minute AS DOUBLE)) / 60.0 AS h,
+         s.start_applies_to, s.end_applies_to, d.day_number
+  FROM schedule s
+  JOIN schedule_detail d ON s.schedule_key_id = d.schedule_key_id AND s.source_db = d.source_db
+  JOIN type_codes t ON t.type_id = s.child_school_id AND t.source_db = s.source_db
+  JOIN enrollment e ON e.child_school_id = s.child_school_id AND e.source_db = s.source_db
+  JOIN child_school c ON c.child_school_id = s.child_school_id
+  JOIN schools sc ON sc.school_id = c.school_id),
+x AS (
+  SELECT slots.*, k.cal_date FROM slots
+  JOIN day_calendar k ON k.cal_date BETWEEN slots.start_applies_to AND slots.end_applies_to
+  WHERE (slots.day_number = 1 AND k.day_name = 'LUNDI') OR (slots.day_number = 2 AND k.day_name = 'MARDI')
+     OR (slots.day_number = 3 AND k.day_name = 'MERCREDI') OR (slots.day_number = 4 AND k.day_name = 'JEUDI')
+     OR (slots.day_number = 5 AND k.day_name = 'VENDREDI') OR (slots.day_number = 6 AND k.day_name = 'SAMEDI')
+     OR (slots.day_number = 7 AND k.day_name = 'DIMANCHE'))
+SELECT x.source_db, x.type_name, CAST(date_trunc('month', x.cal_date) AS DATE) AS "month",
+       CAST(SUM(CAST(b.fte AS DECIMAL(3,2))) AS DECIMAL(18,2)) AS total_fte, COUNT(*) AS "rows",
+       COUNT(DISTINCT x.person_id) AS persons
+FROM x JOIN fte_bands b ON x.h BETWEEN b.min_hours AND b.max_hours
+GROUP BY 1, 2, 3
+"""

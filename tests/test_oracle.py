@@ -69,6 +69,7 @@ CHECKED = [
     "column_profile",
     "staging_duplicates",
     "is_empty",
+    "fte_by_type_month",
 ]
 
 
