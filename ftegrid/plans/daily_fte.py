@@ -68,14 +68,19 @@ def daily_fte_weighted(t: Tables, run_ts: str | dt.datetime = DEFAULT_RUN_TS) ->
 
 
 def daily_fte(t: Tables, run_ts: str | dt.datetime = DEFAULT_RUN_TS) -> DataFrame:
-    """Daily FTE rows per child slot and calendar date, stamped with the run date."""
-    return expand_copies(daily_fte_weighted(t, run_ts)).select(*TARGET_COLUMNS)
+    """Daily FTE rows per child slot and calendar date, stamped with the run date.
+
+    Repeats are expanded on the banded weekly slots, before the calendar
+    expansion, where there are about twenty times fewer rows to copy.
+    """
+    banded = expand_copies(band_join(slots_of(t, run_ts), t.fte_bands, "hours", "fte"))
+    return shape_target(weekly_expand(banded, t.day_calendar), run_ts).select(*TARGET_COLUMNS)
 
 
 def weekly_expand_slots(t: Tables, run_ts: str | dt.datetime = DEFAULT_RUN_TS) -> DataFrame:
     """The 12 slot columns plus cal_date, day_of_week and day_name, one row per match."""
-    dated = weekly_expand(slots_of(t, run_ts), t.day_calendar)
-    return expand_copies(dated).select(*SLOT_COLUMNS, "cal_date", "day_of_week", "day_name")
+    dated = weekly_expand(expand_copies(slots_of(t, run_ts)), t.day_calendar)
+    return dated.select(*SLOT_COLUMNS, "cal_date", "day_of_week", "day_name")
 
 
 def banded_slots(t: Tables, run_ts: str | dt.datetime = DEFAULT_RUN_TS) -> DataFrame:
