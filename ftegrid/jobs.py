@@ -25,6 +25,7 @@ from ftegrid.plans import daily_fte as plan
 from ftegrid.plans import forecast, nightly, reports, sql_chain
 from ftegrid.session import run_dir
 from ftegrid.sinks import current, snapshot
+from ftegrid.sinks.tables import read_quarantine, write_split
 from ftegrid.sources import delimited
 from ftegrid.sources.tables import STAGING, read_table, read_tables
 
@@ -207,12 +208,28 @@ def _checked(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     return {name: read_table(spark, folder, name) for name in CHECKED_TABLES}
 
 
+DETAIL_SCHEMA = (
+    "detail_id bigint, schedule_key_id bigint, source_db string, day_number int, in_minute int, "
+    "out_minute int, loaded_at timestamp_ntz"
+)
+SCHEDULE_SCHEMA = (
+    "schedule_key_id bigint, schedule_id bigint, child_school_id bigint, source_db string, "
+    "start_applies_to date, end_applies_to date, loaded_at timestamp_ntz"
+)
+
+
 def detail_quarantine(spark: SparkSession, folder: str) -> DataFrame:
-    return quality.validate_details(read_table(spark, folder, "schedule_detail")).where(F.col("reason").isNotNull())
+    """Validate the weekday slots into a clean and a quarantine table; return the quarantined rows."""
+    root = f"{run_dir(spark, 'detail-checks')}/checked"
+    write_split(quality.validate_details(read_table(spark, folder, "schedule_detail")), root)
+    return read_quarantine(spark, root, DETAIL_SCHEMA)
 
 
 def schedule_quarantine(spark: SparkSession, folder: str) -> DataFrame:
-    return quality.validate_schedules(read_table(spark, folder, "schedule")).where(F.col("reason").isNotNull())
+    """Validate the versions' intervals into a clean and a quarantine table; return the quarantined rows."""
+    root = f"{run_dir(spark, 'schedule-checks')}/checked"
+    write_split(quality.validate_schedules(read_table(spark, folder, "schedule")), root)
+    return read_quarantine(spark, root, SCHEDULE_SCHEMA)
 
 
 def orphan_details(spark: SparkSession, folder: str) -> DataFrame:

@@ -3,7 +3,7 @@
 Each check returns the offending rows or a per-key summary; an empty result
 means the check passed.  Validators return every row with a ``reason``
 column (NULL when the row passes), so one pass can feed both a clean table and
-a quarantine table (see ``ftegrid.sinks.tables.write_split``).
+a quarantine table (``ftegrid.sinks.tables.write_split``).
 """
 
 from __future__ import annotations

@@ -108,3 +108,29 @@ def test_retention_and_create_from_frame(target):
     with pytest.raises(Exception):
         snapshot.create_from_frame(snapshot.read_target(spark, table), name, os.path.join(where, "b"))
     assert spark.table(name).count() == 18
+
+
+def test_validation_split_keeps_every_row_once(spark):
+    from ftegrid.operators.quality import validate_details
+    from ftegrid.sinks.tables import read_clean, read_quarantine, write_split
+
+    schema = (
+        "detail_id bigint, schedule_key_id bigint, source_db string, day_number int, in_minute int, "
+        "out_minute int, loaded_at timestamp_ntz"
+    )
+    when = dt.datetime(2024, 1, 1)
+    rows = [
+        (1, 1, "A", 1, 480, 600, when),
+        (2, 1, "A", 9, 480, 600, when),
+        (3, 1, "A", 2, None, 600, when),
+        (4, 1, "A", 3, 480, 2000, when),
+        (5, 1, "A", 4, 1320, 360, when),
+        (5, 1, "A", 4, 1320, 360, when),
+    ]
+    root = os.path.join(tempfile.mkdtemp(prefix="ftegrid-split-"), "checked")
+    write_split(validate_details(spark.createDataFrame(rows, schema)), root)
+    clean = read_clean(spark, root, schema).collect()
+    bad = sorted((r.detail_id, r.reason) for r in read_quarantine(spark, root, schema).collect())
+    assert [r.detail_id for r in clean] == [1]
+    assert bad == [(2, "bad_day"), (3, "missing_time"), (4, "time_out_of_range"),
+                   (5, "not_after_arrival"), (5, "not_after_arrival")]
