@@ -45,6 +45,7 @@ def daily_fte(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def schedule_extract(spark: SparkSession, folder: str) -> DataFrame:
+    """Weekly slots: the six staging tables joined, one row per match, with hours per slot."""
     t = _t(spark, folder)
     return _schedule_extract(
         t.schedule, t.schedule_detail, t.type_codes, t.enrollment, t.child_school, t.schools, RUN_TS
@@ -52,26 +53,31 @@ def schedule_extract(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def weekly_expand(spark: SparkSession, folder: str) -> DataFrame:
+    """Weekly slots placed on every calendar date of their interval whose label is their weekday."""
     return plan.weekly_expand_slots(_t(spark, folder), RUN_TS)
 
 
 def band_join(spark: SparkSession, folder: str) -> DataFrame:
+    """Weekly slots with the FTE of every band holding their hours; slots in no band drop out."""
     return plan.banded_slots(_t(spark, folder), RUN_TS)
 
 
 def band_lookup(spark: SparkSession, folder: str) -> DataFrame:
+    """Weekly slots with the FTE of the first band holding their hours (NULL if none)."""
     t = _t(spark, folder)
     slots = plan.slots_of(t, RUN_TS)
     return expand_copies(_band_lookup(slots, t.fte_bands)).select(*SLOT_COLUMNS, "fte")
 
 
 def date_range_join(spark: SparkSession, folder: str) -> DataFrame:
+    """Every schedule version paired with every calendar date inside its interval."""
     t = _t(spark, folder)
     s = t.schedule.select("schedule_key_id", "source_db", "start_applies_to", "end_applies_to")
     return _date_range_join(s, t.day_calendar, spread=parallelism(s))
 
 
 def weekday_filter(spark: SparkSession, folder: str) -> DataFrame:
+    """Version-slot pairs on the calendar dates whose label matches the slot's weekday."""
     t = _t(spark, folder)
     pairs = joins.schedule_slot_join(t.schedule, t.schedule_detail)
     dated = _weekly_expand(pairs, t.day_calendar, calendar_cols=("cal_date", "day_name"))
@@ -79,18 +85,22 @@ def weekday_filter(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def minutes_to_hours(spark: SparkSession, folder: str) -> DataFrame:
+    """Hours of presence of every weekday slot, from arrival and departure minutes."""
     return rows.slot_hours(read_table(spark, folder, "schedule_detail"))
 
 
 def school_child_join(spark: SparkSession, folder: str) -> DataFrame:
+    """Children with their schools, joined on the school number alone."""
     return joins.school_child_join(read_table(spark, folder, "schools"), read_table(spark, folder, "child_school"))
 
 
 def schedule_slot_join(spark: SparkSession, folder: str) -> DataFrame:
+    """Schedule versions with their weekday slots, on version key and tenant."""
     return joins.schedule_slot_join(read_table(spark, folder, "schedule"), read_table(spark, folder, "schedule_detail"))
 
 
 def type_filter_join(spark: SparkSession, folder: str) -> DataFrame:
+    """Schedule rows kept once per type row carrying their child id in their tenant."""
     return joins.type_filter_join(read_table(spark, folder, "schedule"), read_table(spark, folder, "type_codes"))
 
 
@@ -98,38 +108,47 @@ def type_filter_join(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def fte_by_school_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Total FTE, rows and distinct persons per tenant, school and day."""
     return reports.fte_by_school_day(_t(spark, folder), RUN_TS)
 
 
 def fte_by_tenant_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly FTE per tenant, with distinct days, persons and the daily average."""
     return reports.fte_by_tenant_month(_t(spark, folder), RUN_TS)
 
 
 def monthly_fte_per_child(spark: SparkSession, folder: str) -> DataFrame:
+    """FTE, attended days and rows per child, school and month (billing)."""
     return reports.monthly_fte_per_child(_t(spark, folder), RUN_TS)
 
 
 def weekly_hours_per_child(spark: SparkSession, folder: str) -> DataFrame:
+    """Scheduled hours, slots and days per child and week, before banding."""
     return reports.weekly_hours_per_child(_t(spark, folder), RUN_TS)
 
 
 def top_schools_by_fte(spark: SparkSession, folder: str) -> DataFrame:
+    """The five schools with the most FTE in each tenant."""
     return reports.top_schools_by_fte(_t(spark, folder), 5, RUN_TS)
 
 
 def fte_rolling_7d(spark: SparkSession, folder: str) -> DataFrame:
+    """Seven-day rolling FTE per school (staffing plans)."""
     return reports.fte_rolling_7d(_t(spark, folder), RUN_TS)
 
 
 def school_peak_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Each school's busiest day by FTE and its mean daily FTE."""
     return reports.school_peak_day(_t(spark, folder), RUN_TS)
 
 
 def approx_children_per_school_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated distinct children per school and month (HLL sketches)."""
     return reports.approx_children_per_school_month(_t(spark, folder), RUN_TS)
 
 
 def approx_slot_hours_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated median and 90th percentile of slot hours per tenant."""
     detail = rows.slot_hours(read_table(spark, folder, "schedule_detail")).where(F.col("hours").isNotNull())
     q = F.percentile_approx("hours", [0.5, 0.9], 10_000)
     return detail.groupBy("source_db").agg(q.alias("_q"), F.count(F.lit(1)).alias("n")).select(
@@ -138,10 +157,12 @@ def approx_slot_hours_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def weekday_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of slots per weekday in each tenant."""
     return quality.weekday_mix(read_table(spark, folder, "schedule_detail"))
 
 
 def tenant_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Row counts per tenant spelling across the staging tables, and its share of slots."""
     names = {
         "schools": "schools",
         "schedules": "schedule",
@@ -156,18 +177,22 @@ def tenant_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def schedule_current(spark: SparkSession, folder: str) -> DataFrame:
+    """Latest staged version of each schedule key per tenant."""
     return versions.schedule_current(read_table(spark, folder, "schedule"))
 
 
 def detail_current(spark: SparkSession, folder: str) -> DataFrame:
+    """Latest staged version of each weekday slot."""
     return versions.detail_current(read_table(spark, folder, "schedule_detail"))
 
 
 def schedule_change_feed(spark: SparkSession, folder: str) -> DataFrame:
+    """Inserts and changing updates of schedule versions in arrival order."""
     return versions.schedule_change_feed(read_table(spark, folder, "schedule"))
 
 
 def schedule_version_chain(spark: SparkSession, folder: str) -> DataFrame:
+    """Current versions of each schedule numbered by start and linked to the previous one."""
     return versions.schedule_version_chain(read_table(spark, folder, "schedule"))
 
 
@@ -175,19 +200,23 @@ def schedule_version_chain(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def overlapping_versions(spark: SparkSession, folder: str) -> DataFrame:
+    """Pairs of current versions of one child that apply on a common day."""
     return intervals.overlapping_versions(read_table(spark, folder, "schedule"))
 
 
 def effective_schedule_day(spark: SparkSession, folder: str) -> DataFrame:
+    """The version in force for every child and covered calendar date."""
     return intervals.effective_schedule_day(read_table(spark, folder, "schedule"),
                                             read_table(spark, folder, "day_calendar"))
 
 
 def interval_coalesce(spark: SparkSession, folder: str) -> DataFrame:
+    """Each child's validity intervals merged into continuous periods."""
     return intervals.interval_coalesce(read_table(spark, folder, "schedule"))
 
 
 def enrollment_coverage_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Scheduled days of each child outside all of its contract periods."""
     return intervals.enrollment_coverage_gaps(
         read_table(spark, folder, "schedule"),
         read_table(spark, folder, "enrollment"),
@@ -196,6 +225,7 @@ def enrollment_coverage_gaps(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def slot_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Pairs of current slots of one version and weekday whose times overlap."""
     return intervals.slot_conflicts(versions.detail_current(read_table(spark, folder, "schedule_detail")))
 
 
@@ -233,60 +263,74 @@ def schedule_quarantine(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def orphan_details(spark: SparkSession, folder: str) -> DataFrame:
+    """Slots whose version is not staged in their tenant, and why."""
     return quality.orphan_details(read_table(spark, folder, "schedule"), read_table(spark, folder, "schedule_detail"))
 
 
 def children_without_type(spark: SparkSession, folder: str) -> DataFrame:
+    """Children whose schedules drop out of the extract for lack of a type row."""
     return quality.children_without_type(read_table(spark, folder, "schedule"), read_table(spark, folder, "type_codes"))
 
 
 def fan_out_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Children whose extract rows are multiplied by repeated side rows."""
     t = _t(spark, folder)
     return quality.fan_out_report(t.schedule, t.type_codes, t.enrollment, t.child_school, t.schools)
 
 
 def tenant_spelling_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """Tenant names written in more than one way across the staging tables."""
     names = ("schools", "schedule", "schedule_detail", "type_codes", "enrollment")
     return quality.tenant_spelling_variants({n: read_table(spark, folder, n) for n in names})
 
 
 def school_id_collisions(spark: SparkSession, folder: str) -> DataFrame:
+    """School numbers used by more than one tenant."""
     return quality.school_id_collisions(read_table(spark, folder, "schools"))
 
 
 def staging_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Exact repeated rows in every table."""
     return quality.staging_duplicates(_checked(spark, folder))
 
 
 def late_rows_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Versions staged after they started to apply, with days of delay."""
     return quality.late_rows_report(read_table(spark, folder, "schedule"))
 
 
 def unbanded_hours(spark: SparkSession, folder: str) -> DataFrame:
+    """Slot lengths held by no band or by several."""
     return quality.unbanded_hours(read_table(spark, folder, "schedule_detail"), read_table(spark, folder, "fte_bands"))
 
 
 def calendar_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Missing, repeated or mislabelled days of the day calendar."""
     return quality.calendar_check(spark, read_table(spark, folder, "day_calendar"))
 
 
 def band_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Gaps, shared bounds, overlaps and reversed bands in the band file."""
     return quality.band_coverage(read_table(spark, folder, "fte_bands"))
 
 
 def column_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows, NULLs and distinct values per column of every table."""
     return quality.column_profile(_checked(spark, folder))
 
 
 def approx_column_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows, NULLs and estimated distinct values per column of every table."""
     return quality.column_profile(_checked(spark, folder), approximate=True)
 
 
 def is_empty(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each table holds no rows."""
     return quality.is_empty(_checked(spark, folder))
 
 
 def person_school_moves(spark: SparkSession, folder: str) -> DataFrame:
+    """Persons known at more than one school."""
     return quality.person_school_moves(read_table(spark, folder, "child_school"))
 
 
@@ -294,16 +338,19 @@ def person_school_moves(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def cast_all_columns(spark: SparkSession, folder: str) -> DataFrame:
+    """The slot table's numeric columns as doubles; non-numeric text fails the job."""
     detail = read_table(spark, folder, "schedule_detail")
     return rows.cast_all_columns(detail, ["detail_id", "schedule_key_id", "day_number", "in_minute", "out_minute"])
 
 
 def value_at(spark: SparkSession, folder: str) -> DataFrame:
+    """The departure minute of the 101st slot row in a fixed total order."""
     detail = read_table(spark, folder, "schedule_detail")
     return rows.value_at(detail, 100, "out_minute", list(versions.DETAIL_COLUMNS))
 
 
 def limit_preview(spark: SparkSession, folder: str) -> DataFrame:
+    """Twenty rows of the daily FTE result, in no particular order."""
     return rows.limit_preview(daily_fte(spark, folder), 20)
 
 
@@ -322,10 +369,12 @@ def verify_load(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def snapshot_diff(spark: SparkSession, folder: str) -> DataFrame:
+    """Row-level changes of the stored target between two extract dates."""
     return snapshot.snapshot_diff(read_table(spark, folder, "fte_snapshots"), "2027-01-03", "2027-01-04")
 
 
 def snapshot_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Size and total FTE of every stored snapshot."""
     return snapshot.snapshot_trend(read_table(spark, folder, "fte_snapshots"))
 
 
@@ -336,6 +385,7 @@ def daily_fte_as_of(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def fte_late_arrivals(spark: SparkSession, folder: str) -> DataFrame:
+    """FTE per day and tenant split into rows known on time and rows that arrived late."""
     return nightly.fte_late_arrivals(_t(spark, folder), RUN_TS)
 
 
