@@ -134,3 +134,35 @@ def test_validation_split_keeps_every_row_once(spark):
     assert [r.detail_id for r in clean] == [1]
     assert bad == [(2, "bad_day"), (3, "missing_time"), (4, "time_out_of_range"),
                    (5, "not_after_arrival"), (5, "not_after_arrival")]
+
+
+def test_current_table_resumes_and_ignores_repeated_batches(spark):
+    from ftegrid.operators.versions import schedule_current
+    from ftegrid.sinks import current
+
+    schema = (
+        "schedule_key_id bigint, schedule_id bigint, child_school_id bigint, source_db string, "
+        "start_applies_to date, end_applies_to date, loaded_at timestamp_ntz"
+    )
+    def day(d: int) -> dt.datetime:
+        return dt.datetime(2024, 3, d, 5, 0)
+    rows = [
+        (1, 1, 10, "A", dt.date(2024, 1, 1), dt.date(2024, 1, 8), day(1)),
+        (2, 2, 11, "A", dt.date(2024, 1, 1), None, day(2)),
+        (2, 2, 11, "A", dt.date(2024, 1, 1), None, day(2)),
+        (1, 1, 10, "A", dt.date(2024, 1, 1), dt.date(2024, 2, 20), day(3)),
+        (1, 1, 10, "B", dt.date(2024, 1, 5), dt.date(2024, 1, 9), day(3)),
+    ]
+    staged = spark.createDataFrame(rows, schema)
+    root = tempfile.mkdtemp(prefix="ftegrid-current-")
+    table = f"current_{uuid.uuid4().hex[:8]}"
+    current.create_current(spark, table, root)
+    # A first run stops after the first load day.
+    assert current.catch_up(spark, table, root, staged.where(F.col("loaded_at") < day(2))) == 1
+    assert current.applied_through(spark, table) == "2024-03-01"
+    # The next run resumes with the days not yet applied.
+    assert current.catch_up(spark, table, root, staged) == 2
+    before = sorted(spark.table(table).collect())
+    assert not current.apply_batch(spark, table, root, staged.where(F.col("loaded_at") < day(2)), "2024-03-01")
+    assert sorted(spark.table(table).collect()) == before
+    assert before == sorted(schedule_current(staged).collect())
