@@ -173,3 +173,25 @@ def test_value_at_large_positions_take_the_distributed_path(spark, monkeypatch):
             got = rows_module.value_at(df, pos, "c", ["a", "b", "c"], parts=4).collect()
             assert [r.value for r in got] == [ordered[pos][2]]
         assert rows_module.value_at(df, 500, "c", ["a", "b", "c"], parts=4).count() == 0
+
+
+def test_salted_top_k_equals_brute_force(spark):
+    from decimal import Decimal
+
+    from pyspark.sql import functions as F
+
+    from ftegrid.plans.reports import top_k_per_group
+
+    rng = random.Random(21)
+    # Made-up totals: one tenant with many schools (a hot group), ties included.
+    rows = [("HOT", i, Decimal(rng.randint(0, 40)) / 4) for i in range(2000)]
+    rows += [("SMALL", i, Decimal(rng.randint(0, 40)) / 4) for i in range(3)]
+    df = spark.createDataFrame(rows, "source_db string, school_id int, total_fte decimal(18,2)")
+    got = sorted(
+        tuple(r) for r in top_k_per_group(df, "source_db", [F.col("total_fte").desc(), F.col("school_id").asc()], 5).collect()
+    )
+    want = []
+    for db in ("HOT", "SMALL"):
+        ranked = sorted((r for r in rows if r[0] == db), key=lambda r: (-r[2], r[1]))[:5]
+        want += [(db, i + 1, r[1], r[2]) for i, r in enumerate(ranked)]
+    assert got == sorted(want)
