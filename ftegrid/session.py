@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs are written for: adaptive execution re-plans joins and
 # splits skewed shuffle partitions at run time; timestamps are zone-less.
@@ -34,12 +33,14 @@ def build_session(master: str | None = None, app_name: str = "ftegrid", **conf:
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    On a cluster this setting names storage every executor can reach.  When
-    it is unset (a local session, tests) a fresh folder is created and set,
-    so that checkpoints and written tables always have a home.
+    On a cluster this setting must name storage that every executor can
+    reach; without it the call fails.  Only a local session, where driver
+    and executors are one process, gets a fresh temporary folder instead.
     """
     current = spark.conf.get("spark.checkpoint.dir", None)
     if not current:
+        if not spark.sparkContext.master.split("[")[0] == "local":
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         current = tempfile.mkdtemp(prefix="ftegrid-")
         spark.conf.set("spark.checkpoint.dir", current)
     spark.sparkContext.setCheckpointDir(current)
@@ -48,7 +49,18 @@ def shared_dir(spark: SparkSession) -> str:
 
 def run_dir(spark: SparkSession, label: str) -> str:
     """A new, unique folder under the shared folder for one run of a job."""
-    path = f"{shared_dir(spark)}/{label}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.removeprefix("file:"), exist_ok=True)
-    return path
+    path = spark._jvm.org.apache.hadoop.fs.Path(f"{shared_dir(spark)}/{label}-{uuid.uuid4().hex[:12]}")
+    path.getFileSystem(spark._jsc.hadoopConfiguration()).mkdirs(path)
+    return path.toString()
+
+
+def stored(df: DataFrame, label: str) -> DataFrame:
+    """``df`` written once as Parquet under the shared folder and read back.
+
+    Cuts the lineage: later steps read the files, also after an executor was
+    lost, and never compute ``df`` again.  The folder is left for the
+    housekeeping of the shared folder, since lazy plans may still read it.
+    """
+    path = f"{run_dir(df.sparkSession, label)}/rows"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
