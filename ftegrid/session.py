@@ -37,13 +37,13 @@ def shared_dir(spark: SparkSession) -> str:
     reach; without it the call fails.  Only a local session, where driver
     and executors are one process, gets a fresh temporary folder instead.
     """
-    current = spark.conf.get("spark.checkpoint.dir", None)
-    if not current:
-        if not spark.sparkContext.master.split("[")[0] == "local":
-            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
-        current = tempfile.mkdtemp(prefix="ftegrid-")
-        spark.conf.set("spark.checkpoint.dir", current)
-    spark.sparkContext.setCheckpointDir(current)
+    context = spark.sparkContext
+    named = spark.conf.get("spark.checkpoint.dir", None)
+    if named is None and context.master.split("[")[0] != "local":
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(named or tempfile.mkdtemp(prefix="ftegrid-"))
+    current = named or context.getCheckpointDir()
     return current.rstrip("/")
 
 
