@@ -9,8 +9,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ftegrid.llm.mixing import mix_sources, word_count
 from ftegrid.llm.near_duplicates import near_duplicates
+from ftegrid.llm.packing import pack_by_length
 from ftegrid.llm.quality import fit_quality
+from ftegrid.llm.sharding import interleaved_shards
 from ftegrid.llm.toxicity import fit_toxicity
 
 
@@ -44,3 +47,29 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Near-duplicate groups of all documents."""
     return near_duplicates(_table(spark, folder, "documents"))
+
+
+def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of every document the mixture of sources takes."""
+    mixture = mix_sources(_table(spark, folder, "documents"))
+    taken = mixture.spans.groupBy("doc_id", "start").agg(F.sum("words").alias("taken"))
+    docs = mixture.documents.join(mixture.sources.select(F.col("source").alias("of"), "source_size", "target"), F.col("source").eqNullSafe(F.col("of")))
+    return docs.join(taken, ["doc_id", "start"], "left").select(
+        "doc_id", "source", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken")
+    )
+
+
+def sharded_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's place in shards of equal row counts and equal mixture of sources."""
+    text = F.coalesce("text", F.lit("")).cast("binary")
+    docs = _table(spark, folder, "documents").select(
+        "doc_id", "source", (F.octet_length(text) + 16).cast("bigint").alias("size"), F.crc32(text).alias("text_crc32")
+    )
+    placed = interleaved_shards(docs, "doc_id", "source")
+    return placed.select("doc_id", "source", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's length bucket and batch, for training with little padding."""
+    docs = _table(spark, folder, "documents").select("doc_id", word_count(F.col("text")).alias("length"))
+    return pack_by_length(docs, "doc_id", "length")
