@@ -46,8 +46,10 @@ def word_count(text: Column) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("bigint")
 
 
-def mix_sources(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, seed: int = 0, block_words: int = BLOCK_WORDS) -> Mixture:
-    """Mix the documents so that every source comes near its target share of all words.
+def mix_sources(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS, seed: int = 0, block_words: int = BLOCK_WORDS) -> Mixture:
+    """Mix documents so that every source comes near its target share of all words.
+
+    ``sizes`` holds ``doc_id``, ``source`` and ``size``, the number of words.
 
     Sources in code point order, NULL last, take the ``weights`` in turn.  The
     targets add up to the size of the input, but no target exceeds
@@ -56,8 +58,7 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, seed: int =
     Texts without words are in no span.  Rows that repeat a key are separate
     texts with the same key.  An empty table gives an empty mixture.
     """
-    sized = docs.select("doc_id", "source", word_count(F.col("text")).alias("size"))
-    sized = stored(sized.withColumn("rank", F.xxhash64("doc_id", F.lit(seed))), "sizes")
+    sized = stored(sizes.select("doc_id", "source", "size", F.xxhash64("doc_id", F.lit(seed)).alias("rank")), "sizes")
     sources = stored(_blocks(_targets(sized, weights), block_words), "sources")
     order = [F.col("rank"), F.col("doc_id"), F.col("size")]
     placed = stored(running_total(sized, ["source"], leading_bits(F.col("rank")), order, F.col("size"), "start"), "placed")

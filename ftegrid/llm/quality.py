@@ -70,11 +70,11 @@ class QualityModel:
     weights: np.ndarray
     intercept: float
 
-    def score(self, docs: DataFrame, text: str = "text") -> DataFrame:
-        """``docs`` with a ``score`` column from 0 to 1; higher means that label 1 is likelier.
+    def score(self, docs: DataFrame, text: str = "text", into: str = "score") -> DataFrame:
+        """``docs`` with a score from 0 to 1 in column ``into``; higher means that label 1 is likelier.
 
         NULL and empty texts have no n-grams and get the score of the intercept.
-        An existing ``score`` column is replaced.
+        An existing column of that name is replaced.
         """
         weights = docs.sparkSession.sparkContext.broadcast(self.weights)
         intercept = self.intercept
@@ -86,7 +86,7 @@ class QualityModel:
                 margins = np.array([weights.value[grams.slots(t)].sum() + intercept for t in batch], dtype=float)
                 yield pd.Series(1 / (1 + np.exp(-2 * np.clip(margins, -300, 300))))
 
-        return docs.withColumn("score", scored(F.col(text).cast("binary")))
+        return docs.withColumn(into, scored(F.col(text).cast("binary")))
 
 
 def fit_quality(docs: DataFrame, labels: DataFrame, label: str = "quality", most: int = LABELLED_DOCUMENTS) -> QualityModel:

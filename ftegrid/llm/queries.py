@@ -9,12 +9,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ftegrid.llm.embedding_duplicates import near_duplicate_vectors
+from ftegrid.llm.licenses import scan_licenses
 from ftegrid.llm.mixing import mix_sources, word_count
 from ftegrid.llm.near_duplicates import near_duplicates
 from ftegrid.llm.packing import pack_by_length
 from ftegrid.llm.quality import fit_quality
 from ftegrid.llm.sharding import interleaved_shards
 from ftegrid.llm.toxicity import fit_toxicity
+from ftegrid.llm.url_rules import judge_urls
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -51,7 +54,8 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of every document the mixture of sources takes."""
-    mixture = mix_sources(_table(spark, folder, "documents"))
+    sizes = _table(spark, folder, "documents").select("doc_id", "source", word_count(F.col("text")).alias("size"))
+    mixture = mix_sources(sizes)
     taken = mixture.spans.groupBy("doc_id", "start").agg(F.sum("words").alias("taken"))
     docs = mixture.documents.join(mixture.sources.select(F.col("source").alias("of"), "source_size", "target"), F.col("source").eqNullSafe(F.col("of")))
     return docs.join(taken, ["doc_id", "start"], "left").select(
@@ -73,3 +77,24 @@ def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's length bucket and batch, for training with little padding."""
     docs = _table(spark, folder, "documents").select("doc_id", word_count(F.col("text")).alias("length"))
     return pack_by_length(docs, "doc_id", "length")
+
+
+def judged_urls(spark: SparkSession, folder: str) -> DataFrame:
+    """Allow or block verdict for the URL of every page."""
+    return judge_urls(_table(spark, folder, "pages").select("page_id", "url")).drop("url")
+
+
+def license_notices(spark: SparkSession, folder: str) -> DataFrame:
+    """License phrases and notices in every document."""
+    found = scan_licenses(_table(spark, folder, "documents").select("doc_id", "text")).select("doc_id", "found.*")
+    labels = F.array_sort(F.array_union("base_labels", F.col("blocks.label")))
+    likeness = F.coalesce(F.array_max(F.col("blocks.containment")), F.lit(0.0))
+    return found.select(
+        "doc_id", "n_words", "n_base", "first_word", "last_word", F.array_join("base_labels", ",").alias("base_labels"),
+        F.array_join(labels, ",").alias("labels"), F.when(F.col("n_base") > 0, 1.0).otherwise(likeness).alias("score"),
+    )
+
+
+def near_duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Near-duplicate groups of all embeddings."""
+    return near_duplicate_vectors(_table(spark, folder, "embeddings"))

@@ -91,18 +91,19 @@ class ToxicityModel:
     trees: GBTClassificationModel | None
     calibration: IsotonicRegressionModel | None
 
-    def score(self, docs: DataFrame, text: str = "text") -> DataFrame:
-        """``docs`` with a ``score`` column from 0 to 1; higher means that label 1 is likelier.
+    def score(self, docs: DataFrame, text: str = "text", into: str = "score") -> DataFrame:
+        """``docs`` with a score from 0 to 1 in column ``into``; higher means that label 1 is likelier.
 
         NULL and empty texts score as texts without any of the features.  An
-        existing ``score`` column is replaced.
+        existing column of that name is replaced.
         """
         if self.trees is None:
-            return docs.withColumn("score", F.lit(0.0))
+            return docs.withColumn(into, F.lit(0.0))
         rows = docs.select(F.struct(*docs.columns).alias("row"), F.col(text).alias("text"))
         margins = _margins(self.trees, rows.select("row", _features(rows, "text", self.lexicon)))
         score = F.greatest(F.lit(0.0), F.least(F.lit(1.0), F.col("calibrated")))
-        return self.calibration.transform(margins).select(*[F.col("row")[c].alias(c) for c in docs.columns if c != "score"], score.alias("score"))
+        columns = [F.col("row")[c].alias(c) for c in docs.columns if c != into]
+        return self.calibration.transform(margins).select(*columns, score.alias(into))
 
 
 def _features(docs: DataFrame, text: str, lexicon: frozenset[str]) -> Column:
