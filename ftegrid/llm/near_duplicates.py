@@ -35,12 +35,14 @@ LEAST_SHARED = 4
 SMALL_NODE = 128
 LEVELS = 8
 # Rounds that try the most promising partners of each document before all
-# others, so that a dense group is connected after few comparisons.
-WAVES = 2
-PARTNERS = 3
-# The share of equal minima has a standard deviation of 0.054 at similarity
-# 0.75; pairs this far below it are not worth a look at the full sets.
-SLACK = 0.2
+# others, in a quarter of the nodes each.  They connect a dense group after few
+# comparisons.  The documents still apart get more partners in the next round.
+PARTNERS = (2, 8)
+# Documents that may have a duplicate get a longer sketch.  Its share of equal
+# minima has a standard deviation of 0.027 at similarity 0.75; pairs this far
+# below it are not worth a look at the full sets.
+SKETCH = 256
+SLACK = 0.1
 
 
 def near_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id", percent: int = SIMILARITY_PERCENT) -> DataFrame:
@@ -64,21 +66,21 @@ def near_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id", pe
     nodes = _shared_nodes(unique.select("id", F.explode(_roots()).alias("node")))
     near = nodes.groupBy("id").count().where(F.col("count") >= LEAST_SHARED).select("id")
     nodes = stored(nodes.join(near, "id"), "nodes")
-    hashed = source.join(near, "id").mapInPandas(_full_sets, "id bigint, hashes binary")
+    hashed = source.join(near, "id").mapInPandas(_full_sets, "id bigint, hashes binary, sketch binary")
     full = stored(hashed.join(unique.select("id", "minima"), "id"), "full-sets")
 
     pivots = nodes.where("id <> pivot").select(F.col("id").alias("a"), F.col("pivot").alias("b")).distinct()
     links = stored(_confirmed(pivots, full, percent), "links")
     found = connected_components(links)
-    for wave in range(WAVES):
-        members = _open_members(nodes.select("id", "node"), full, found)
+    for wave, most in enumerate(PARTNERS):
+        members = _open_members(nodes.where(F.pmod("node", F.lit(4)) == wave).select("id", "node"), full, found)
         block = F.pmod(F.xxhash64("id", F.lit(wave)), F.ceil(F.col("size") / SMALL_NODE))
-        more = stored(_confirmed(_compared(members.withColumn("block", block), percent, PARTNERS), full, percent), "links")
+        more = stored(_confirmed(_compared(members.withColumn("block", block), percent, most), full, percent), "links")
         if more.isEmpty():
             break
         links = links.union(more)
         found = connected_components(links)
-    rest = stored(_confirmed(_all_open_pairs(nodes, full, found, percent), full, percent), "links")
+    rest = stored(_remaining_links(nodes, full, found, percent), "links")
     if not rest.isEmpty():
         found = connected_components(links.union(rest))
     owner = (
@@ -142,8 +144,11 @@ def _shared_nodes(members: DataFrame) -> DataFrame:
 
 
 def _full_sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    functions = hash_functions(SKETCH, seed=13)
     for batch in batches:
-        yield pd.DataFrame({"id": batch["id"], "hashes": [shingle_hashes(t).tobytes() for t in batch["text"]]})
+        sets = [shingle_hashes(t) for t in batch["text"]]
+        sketches = [minhash(s, functions).astype(np.uint16).tobytes() for s in sets]
+        yield pd.DataFrame({"id": batch["id"], "hashes": [s.tobytes() for s in sets], "sketch": sketches})
 
 
 def _confirmed(pairs: DataFrame, full: DataFrame, percent: int) -> DataFrame:
@@ -161,72 +166,105 @@ def _confirmed(pairs: DataFrame, full: DataFrame, percent: int) -> DataFrame:
 
 
 def _open_members(members: DataFrame, full: DataFrame, found: DataFrame) -> DataFrame:
-    """The members of nodes whose documents are not all connected yet, with node size, component and minima."""
-    known = full.join(found, "id", "left").select("id", "minima", F.coalesce("component", "id").alias("component"))
-    placed = members.join(known.select("id", "component"), "id")
-    nodes = placed.groupBy("node").agg(
-        F.count(F.lit(1)).alias("size"), F.min("component").alias("low"), F.max("component").alias("high")
+    """The members of nodes whose documents are not all connected yet.
+
+    Adds the document's component, minima and sketch, the node's size, its largest
+    component ``main`` and the number of ``strays`` outside that.
+    """
+    known = full.join(found, "id", "left").select("id", "minima", "sketch", F.coalesce("component", "id").alias("component"))
+    parts = members.join(known.select("id", "component"), "id").groupBy("node", "component").count()
+    nodes = parts.groupBy("node").agg(
+        F.sum("count").alias("size"), F.max(F.struct("count", "component")).alias("largest"), F.count(F.lit(1)).alias("parts")
     )
-    return members.join(nodes.where("low < high").select("node", "size"), "node").join(known, "id")
+    nodes = nodes.where("parts > 1").select(
+        "node", "size", F.col("largest.component").alias("main"), (F.col("size") - F.col("largest.count")).alias("strays")
+    )
+    return members.join(nodes, "node").join(known, "id")
 
 
 def _compared(members: DataFrame, percent: int, most: int | None = None) -> DataFrame:
-    """Pairs of unconnected documents within a node's block whose minima are alike.
+    """Pairs of unconnected documents within a node's block whose sketches are alike.
 
-    With ``most`` a document is paired with its most similar documents only.
+    With ``most``, each document outside the node's main component is paired
+    with that many of its most similar documents only.
     """
     least = percent / 100 - SLACK
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             out = [np.empty((0, 2), np.int64)]
-            for docs in batch["docs"]:
+            for main, docs in zip(batch["main"], batch["docs"], strict=True):
                 ids = np.array([d["id"] for d in docs], np.int64)
                 parts = np.array([d["component"] for d in docs], np.int64)
-                minima = np.frombuffer(b"".join(d["minima"] for d in docs), np.uint32).reshape(len(ids), -1)
-                shared = (minima[:, None] == minima).mean(axis=2)
+                sketches = np.frombuffer(b"".join(d["sketch"] for d in docs), np.uint16).reshape(len(ids), -1)
+                shared = (sketches[:, None] == sketches).mean(axis=2)
                 shared[parts[:, None] == parts] = 0
+                if most:
+                    shared[parts == main] = 0
                 if most and len(ids) > most:
                     shared[shared < np.partition(shared, -most, axis=1)[:, -most, None]] = 0
                 a, b = np.nonzero(shared >= least)
                 out.append(np.stack([np.maximum(ids[a], ids[b]), np.minimum(ids[a], ids[b])], axis=1))
             yield pd.DataFrame(np.unique(np.concatenate(out), axis=0), columns=["a", "b"])
 
-    grouped = members.groupBy("node", "block").agg(F.collect_list(F.struct("id", "component", "minima")).alias("docs"))
-    return grouped.select("docs").mapInPandas(compare, "a bigint, b bigint").distinct()
+    grouped = members.groupBy("node", "block", "main").agg(F.collect_list(F.struct("id", "component", "sketch")).alias("docs"))
+    return grouped.select("main", "docs").mapInPandas(compare, "a bigint, b bigint").distinct()
 
 
-def _all_open_pairs(nodes: DataFrame, full: DataFrame, found: DataFrame, percent: int) -> DataFrame:
-    """Every pair of alike documents that share a node and are not connected.
+def _remaining_links(nodes: DataFrame, full: DataFrame, found: DataFrame, percent: int) -> DataFrame:
+    """Links between documents that share a node and are not connected: every alike pair is examined.
 
-    Large nodes branch until they are small.  What does not part within
-    ``LEVELS`` steps is a large group of similar documents with a few strays.
+    Small nodes are compared exhaustively, and large nodes branch until they
+    are small.  A large node with few strays is one group of similar documents
+    that branching would not part; there each stray is compared with all.
     """
-    pairs = None
+    pairs, links = None, None
     members = nodes.select("id", "node")
     for level in range(LEVELS + 1):
         members = stored(_open_members(members, full, found), "open-nodes")
         small = _compared(members.where(F.col("size") <= SMALL_NODE).withColumn("block", F.lit(0)), percent)
         pairs = small if pairs is None else pairs.union(small)
         large = members.where(F.col("size") > SMALL_NODE)
-        if large.isEmpty():
-            return pairs.distinct()
-        if level < LEVELS:
-            members = large.select("id", F.explode(_children(percent)).alias("node"))
-    return pairs.union(_strays(large, percent)).distinct()
+        grouped = large if level == LEVELS else large.where(F.col("strays") <= SMALL_NODE)
+        if not grouped.isEmpty():
+            near = _stray_links(grouped, full, percent)
+            links = near if links is None else links.union(near)
+        branching = large.where(F.col("strays") > SMALL_NODE)
+        if level == LEVELS or branching.isEmpty():
+            break
+        members = branching.select("id", F.explode(_children(percent)).alias("node"))
+    confirmed = _confirmed(pairs.distinct(), full, percent)
+    return confirmed if links is None else confirmed.union(links)
 
 
-def _strays(members: DataFrame, percent: int) -> DataFrame:
-    """Alike pairs in large nodes: each document outside the node's main component against the others."""
+def _stray_links(members: DataFrame, full: DataFrame, percent: int) -> DataFrame:
+    """Links of the documents outside a node's main component, each compared with the whole node.
+
+    The node's documents are dealt into blocks and every stray goes to each
+    block.  One link to a component is enough.
+    """
     least = percent / 100 - SLACK
 
-    def alike(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            a, b = (np.frombuffer(b"".join(batch[c]), np.uint32).reshape(-1, MINIMA) for c in ("of_a", "of_b"))
-            yield batch.loc[(a == b).mean(axis=1) >= least, ["a", "b"]]
-
-    main = members.groupBy("node").agg(F.mode("component", True).alias("main"))
-    stray = members.join(main, "node").where("component <> main")
-    stray = stray.select("node", F.col("id").alias("a"), F.col("component").alias("part"), F.col("minima").alias("of_a"))
-    others = members.select("node", "component", F.col("id").alias("b"), F.col("minima").alias("of_b"))
-    return stray.join(others, "node").where("part <> component").mapInPandas(alike, "a bigint, b bigint")
+    def compare(block: pd.DataFrame) -> pd.DataFrame:
+        sketches = np.frombuffer(b"".join(block["sketch"]), np.uint16).reshape(len(block), -1)
+        ids, parts = block["id"].to_numpy(), block["component"].to_numpy()
+        sets = [np.frombuffer(h, np.uint64) for h in block["hashes"]]
+        own = ~block["stray"].to_numpy()
+        links = []
+        for i in np.flatnonzero(~own):
+            shared = (sketches == sketches[i]).mean(axis=1)
+            linked = {parts[i]}
+            for j in np.argsort(-shared, kind="stable"):
+                if shared[j] < least:
+                    break
+                if own[j] and parts[j] not in linked and jaccard_at_least(sets[i], sets[j], percent):
+                    linked.add(parts[j])
+                    links.append((ids[i], ids[j]))
+        return pd.DataFrame(links, columns=["a", "b"], dtype=np.int64)
+
+    rows = members.join(full.select("id", "hashes"), "id").withColumn("blocks", F.ceil(F.col("size") / SMALL_NODE))
+    columns = ["node", "id", "component", "sketch", "hashes"]
+    own = rows.select(*columns, F.lit(False).alias("stray"), F.pmod(F.xxhash64("id"), F.col("blocks")).alias("block"))
+    strays = rows.where("component <> main")
+    strays = strays.select(*columns, F.lit(True).alias("stray"), F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1)).alias("block"))
+    return own.unionByName(strays).groupBy("node", "block").applyInPandas(compare, "a bigint, b bigint").distinct()
