@@ -7,7 +7,7 @@ lost executor never sends the work back to an earlier stage.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ftegrid.llm.mixing import mix_sources, word_count
@@ -59,16 +59,19 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     taken = keyed.join(spans, "_key").withColumn("_time", F.explode(F.sequence(F.lit(1).cast("bigint"), "_times")))
     now = F.filter("_spans", lambda s: s["times"] >= F.col("_time"))
     whole = F.aggregate(now, F.lit(0).cast("bigint"), lambda n, s: n + s["words"]) == word_count(F.col("text"))
-    words = F.regexp_extract_all("text", F.lit(r"[\x20\x09-\x0D]*[^\x20\x09-\x0D]+"), F.lit(0))
-    cut = F.transform(now, lambda s: F.array_join(F.slice("_words", (s["first_word"] + 1).cast("int"), s["words"].cast("int")), ""))
-    texts = taken.withColumns({"_whole": whole, "_words": F.when(~whole, words)})
-    text = F.when(F.col("_whole"), F.col("text")).otherwise(F.array_join(cut, ""))
-    fresh = texts.withColumn("text", text)
+    # The words are bound to a lambda variable, so the text is cut up once and not for every span.
+    words = F.array(F.regexp_extract_all("text", F.lit(r"[\x20\x09-\x0D]*[^\x20\x09-\x0D]+"), F.lit(0)))
+    cut = F.transform(words, lambda w: F.array_join(F.flatten(F.transform(now, lambda s: _part(w, s))), ""))
+    fresh = taken.withColumn("text", F.when(whole, F.col("text")).otherwise(cut[0]))
     if "n_chars" in docs.columns:
         fresh = fresh.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
     return fresh.select(*docs.columns)
 
 
+def _part(words: Column, span: Column) -> Column:
+    return F.slice(words, (span["first_word"] + 1).cast("int"), span["words"].cast("int"))
+
+
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Every text with its length in words, its length bucket and its batch."""
     return pack_by_length(docs.withColumn("length", word_count(F.col("text"))), "text", "length")

@@ -23,7 +23,7 @@ BLOCK_WORDS = 64
 SHARD_SLOTS = 16_384
 WEIGHTS = (5, 2, 1)
 MOST_REPEATS = 3
-ROUNDS = 24
+ROUNDS = 8
 
 
 @dataclass

@@ -33,11 +33,11 @@ MINIMA = 64
 # than 4 once in 300,000 pairs.
 LEAST_SHARED = 4
 SMALL_NODE = 128
-LEVELS = 8
-# Rounds that try the most promising partners of each document before all
-# others, in a quarter of the nodes each.  They connect a dense group after few
-# comparisons.  The documents still apart get more partners in the next round.
-PARTNERS = (2, 8)
+LEVELS = 5
+# Rounds that try the most promising partners of each document, that many at
+# most, before all others, in a quarter of the nodes each.  They connect a dense
+# group after few comparisons.
+PARTNERS = (4,)
 # Documents that may have a duplicate get a longer sketch.  Its share of equal
 # minima has a standard deviation of 0.027 at similarity 0.75; pairs this far
 # below it are not worth a look at the full sets.
@@ -80,7 +80,8 @@ def near_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id", pe
             break
         links = links.union(more)
         found = connected_components(links)
-    rest = stored(_remaining_links(nodes, full, found, percent), "links")
+    # Half of the trees are enough for the few links that are left.
+    rest = stored(_remaining_links(nodes.where(F.pmod("node", F.lit(4)) >= 2), full, found, percent), "links")
     if not rest.isEmpty():
         found = connected_components(links.union(rest))
     owner = (
