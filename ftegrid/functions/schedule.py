@@ -65,11 +65,12 @@ def run_timestamp(run_ts: str | dt.datetime | dt.date) -> Column:
 
 
 def as_target_fte(fte: Column | str) -> Column:
-    """FTE as ``decimal(3,2)``; a value that does not fit raises instead of turning NULL."""
+    """FTE as ``decimal(3,2)``; a value that would be rounded or turn NULL raises."""
     value = _col(fte)
     fitted = value.try_cast("decimal(3,2)")
+    exact = F.coalesce(fitted.cast("double") == value.cast("double"), F.lit(False))
     return F.when(
-        value.isNotNull() & fitted.isNull(),
+        value.isNotNull() & ~exact,
         F.raise_error(F.concat(F.lit("fte does not fit decimal(3,2): "), value.cast("string"))),
     ).otherwise(fitted)
 

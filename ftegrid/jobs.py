@@ -39,33 +39,33 @@ def _t(spark: SparkSession, folder: str):
 # --- the job and its steps ------------------------------------------------
 
 
-def daily_fte(spark: SparkSession, folder: str) -> DataFrame:
+def daily_fte(spark: SparkSession, folder: str, run_ts: str = RUN_TS) -> DataFrame:
     """Daily FTE rows of the run (default run_ts), the nightly job's result."""
-    return plan.daily_fte(_t(spark, folder), RUN_TS)
+    return plan.daily_fte(_t(spark, folder), run_ts)
 
 
-def schedule_extract(spark: SparkSession, folder: str) -> DataFrame:
+def schedule_extract(spark: SparkSession, folder: str, run_ts: str = RUN_TS) -> DataFrame:
     """Weekly slots: the six staging tables joined, one row per match, with hours per slot."""
     t = _t(spark, folder)
     return _schedule_extract(
-        t.schedule, t.schedule_detail, t.type_codes, t.enrollment, t.child_school, t.schools, RUN_TS
+        t.schedule, t.schedule_detail, t.type_codes, t.enrollment, t.child_school, t.schools, run_ts
     )
 
 
-def weekly_expand(spark: SparkSession, folder: str) -> DataFrame:
+def weekly_expand(spark: SparkSession, folder: str, run_ts: str = RUN_TS) -> DataFrame:
     """Weekly slots placed on every calendar date of their interval whose label is their weekday."""
-    return plan.weekly_expand_slots(_t(spark, folder), RUN_TS)
+    return plan.weekly_expand_slots(_t(spark, folder), run_ts)
 
 
-def band_join(spark: SparkSession, folder: str) -> DataFrame:
+def band_join(spark: SparkSession, folder: str, run_ts: str = RUN_TS) -> DataFrame:
     """Weekly slots with the FTE of every band holding their hours; slots in no band drop out."""
-    return plan.banded_slots(_t(spark, folder), RUN_TS)
+    return plan.banded_slots(_t(spark, folder), run_ts)
 
 
-def band_lookup(spark: SparkSession, folder: str) -> DataFrame:
+def band_lookup(spark: SparkSession, folder: str, run_ts: str = RUN_TS) -> DataFrame:
     """Weekly slots with the FTE of the first band holding their hours (NULL if none)."""
     t = _t(spark, folder)
-    slots = plan.slots_of(t, RUN_TS)
+    slots = plan.slots_of(t, run_ts)
     return expand_copies(_band_lookup(slots, t.fte_bands)).select(*SLOT_COLUMNS, "fte")
 
 
@@ -107,44 +107,44 @@ def type_filter_join(spark: SparkSession, folder: str) -> DataFrame:
 # --- reports ----------------------------------------------------------------
 
 
-def fte_by_school_day(spark: SparkSession, folder: str) -> DataFrame:
+def fte_by_school_day(spark: SparkSession, folder: str, run_ts: str = RUN_TS) -> DataFrame:
     """Total FTE, rows and distinct persons per tenant, school and day."""
-    return reports.fte_by_school_day(_t(spark, folder), RUN_TS)
+    return reports.fte_by_school_day(_t(spark, folder), run_ts)
 
 
-def fte_by_tenant_month(spark: SparkSession, folder: str) -> DataFrame:
+def fte_by_tenant_month(spark: SparkSession, folder: str, run_ts: str = RUN_TS) -> DataFrame:
     """Monthly FTE per tenant, with distinct days, persons and the daily average."""
-    return reports.fte_by_tenant_month(_t(spark, folder), RUN_TS)
+    return reports.fte_by_tenant_month(_t(spark, folder), run_ts)
 
 
-def monthly_fte_per_child(spark: SparkSession, folder: str) -> DataFrame:
+def monthly_fte_per_child(spark: SparkSession, folder: str, run_ts: str = RUN_TS) -> DataFrame:
     """FTE, attended days and rows per child, school and month (billing)."""
-    return reports.monthly_fte_per_child(_t(spark, folder), RUN_TS)
+    return reports.monthly_fte_per_child(_t(spark, folder), run_ts)
 
 
-def weekly_hours_per_child(spark: SparkSession, folder: str) -> DataFrame:
+def weekly_hours_per_child(spark: SparkSession, folder: str, run_ts: str = RUN_TS) -> DataFrame:
     """Scheduled hours, slots and days per child and week, before banding."""
-    return reports.weekly_hours_per_child(_t(spark, folder), RUN_TS)
+    return reports.weekly_hours_per_child(_t(spark, folder), run_ts)
 
 
-def top_schools_by_fte(spark: SparkSession, folder: str) -> DataFrame:
+def top_schools_by_fte(spark: SparkSession, folder: str, run_ts: str = RUN_TS) -> DataFrame:
     """The five schools with the most FTE in each tenant."""
-    return reports.top_schools_by_fte(_t(spark, folder), 5, RUN_TS)
+    return reports.top_schools_by_fte(_t(spark, folder), 5, run_ts)
 
 
-def fte_rolling_7d(spark: SparkSession, folder: str) -> DataFrame:
+def fte_rolling_7d(spark: SparkSession, folder: str, run_ts: str = RUN_TS) -> DataFrame:
     """Seven-day rolling FTE per school (staffing plans)."""
-    return reports.fte_rolling_7d(_t(spark, folder), RUN_TS)
+    return reports.fte_rolling_7d(_t(spark, folder), run_ts)
 
 
-def school_peak_day(spark: SparkSession, folder: str) -> DataFrame:
+def school_peak_day(spark: SparkSession, folder: str, run_ts: str = RUN_TS) -> DataFrame:
     """Each school's busiest day by FTE and its mean daily FTE."""
-    return reports.school_peak_day(_t(spark, folder), RUN_TS)
+    return reports.school_peak_day(_t(spark, folder), run_ts)
 
 
-def approx_children_per_school_month(spark: SparkSession, folder: str) -> DataFrame:
+def approx_children_per_school_month(spark: SparkSession, folder: str, run_ts: str = RUN_TS) -> DataFrame:
     """Estimated distinct children per school and month (HLL sketches)."""
-    return reports.approx_children_per_school_month(_t(spark, folder), RUN_TS)
+    return reports.approx_children_per_school_month(_t(spark, folder), run_ts)
 
 
 def approx_slot_hours_quantiles(spark: SparkSession, folder: str) -> DataFrame:
@@ -361,11 +361,11 @@ def _target_date(run_ts: str = RUN_TS) -> str:
     return str(run_ts)[:10]
 
 
-def verify_load(spark: SparkSession, folder: str) -> DataFrame:
+def verify_load(spark: SparkSession, folder: str, run_ts: str = RUN_TS) -> DataFrame:
     """Differences between the rows computed for the run date and those stored for it."""
     t = _t(spark, folder)
-    stored = t.fte_snapshots.where(F.col("extract_date") == F.lit(_target_date()).cast("date"))
-    return snapshot.verify_load(plan.daily_fte(t, RUN_TS), stored)
+    stored = t.fte_snapshots.where(F.col("extract_date") == F.lit(_target_date(run_ts)).cast("date"))
+    return snapshot.verify_load(plan.daily_fte(t, run_ts), stored)
 
 
 def snapshot_diff(spark: SparkSession, folder: str) -> DataFrame:
@@ -384,15 +384,15 @@ def daily_fte_as_of(spark: SparkSession, folder: str) -> DataFrame:
     return nightly.daily_fte_as_of(_t(spark, folder), as_of, as_of)
 
 
-def fte_late_arrivals(spark: SparkSession, folder: str) -> DataFrame:
+def fte_late_arrivals(spark: SparkSession, folder: str, run_ts: str = RUN_TS) -> DataFrame:
     """FTE per day and tenant split into rows known on time and rows that arrived late."""
-    return nightly.fte_late_arrivals(_t(spark, folder), RUN_TS)
+    return nightly.fte_late_arrivals(_t(spark, folder), run_ts)
 
 
-def stage_audit(spark: SparkSession, folder: str) -> DataFrame:
+def stage_audit(spark: SparkSession, folder: str, run_ts: str = RUN_TS) -> DataFrame:
     """Audit one run of the job into a new audit table and return what was appended."""
     run = run_dir(spark, "audit")
-    audit = nightly.stage_audit(spark, _t(spark, folder), RUN_TS, sink=f"{run}/daily_fte")
+    audit = nightly.stage_audit(spark, _t(spark, folder), run_ts, sink=f"{run}/daily_fte")
     nightly.append_audit(audit, f"{run}/audit")
     return spark.read.parquet(f"{run}/audit")
 
@@ -401,29 +401,29 @@ def _new_table(prefix: str) -> str:
     return f"{prefix}_{uuid.uuid4().hex[:12]}"
 
 
-def create_typed_table(spark: SparkSession, folder: str) -> DataFrame:
+def create_typed_table(spark: SparkSession, folder: str, run_ts: str = RUN_TS) -> DataFrame:
     """Declare a new typed target, load the run's rows into it by column name, read it back."""
     run = run_dir(spark, "typed")
     table = _new_table("daily_fte_target")
     snapshot.create_target(spark, table, f"{run}/table")
-    snapshot.append_rows(plan.daily_fte(_t(spark, folder), RUN_TS), table)
+    snapshot.append_rows(plan.daily_fte(_t(spark, folder), run_ts), table)
     return snapshot.read_target(spark, table)
 
 
-def create_from_frame(spark: SparkSession, folder: str) -> DataFrame:
+def create_from_frame(spark: SparkSession, folder: str, run_ts: str = RUN_TS) -> DataFrame:
     """Create a new table from the run's rows (fails if the name exists) and read it back."""
     run = run_dir(spark, "frame")
     table = _new_table("daily_fte_copy")
-    snapshot.create_from_frame(plan.daily_fte(_t(spark, folder), RUN_TS), table, f"{run}/table")
+    snapshot.create_from_frame(plan.daily_fte(_t(spark, folder), run_ts), table, f"{run}/table")
     return spark.table(table)
 
 
 # --- SQL and delimited text -------------------------------------------------------
 
 
-def sql_over_frames(spark: SparkSession, folder: str) -> DataFrame:
+def sql_over_frames(spark: SparkSession, folder: str, run_ts: str = RUN_TS) -> DataFrame:
     """The daily FTE rows produced by a chain of SQL statements over named results."""
-    return sql_chain.daily_fte_sql(spark, _t(spark, folder), RUN_TS)
+    return sql_chain.daily_fte_sql(spark, _t(spark, folder), run_ts)
 
 
 def slot_csv_export(spark: SparkSession, folder: str) -> DataFrame:
@@ -452,11 +452,11 @@ def staging_upsert(spark: SparkSession, folder: str) -> DataFrame:
     return spark.table(table)
 
 
-def fte_forecast(spark: SparkSession, folder: str) -> DataFrame:
-    """Four weeks of FTE forecast per school from the eight weeks before the run date."""
-    return forecast.fte_forecast(_t(spark, folder), _target_date(), RUN_TS)
+def fte_forecast(spark: SparkSession, folder: str, run_ts: str = RUN_TS) -> DataFrame:
+    """Four weeks of FTE forecast per school from all days before the run date."""
+    return forecast.fte_forecast(_t(spark, folder), _target_date(run_ts), run_ts)
 
 
-def fte_by_type_month(spark: SparkSession, folder: str) -> DataFrame:
+def fte_by_type_month(spark: SparkSession, folder: str, run_ts: str = RUN_TS) -> DataFrame:
     """Monthly FTE per tenant and type label, the split funding reports use."""
-    return reports.fte_by_type_month(_t(spark, folder), RUN_TS)
+    return reports.fte_by_type_month(_t(spark, folder), run_ts)

@@ -11,8 +11,8 @@ bound holds nothing.  Two operators:
 A band file is small.  When its row count is checked small, the bands are
 gathered once into a sorted array (a scalar subquery evaluated once per
 query) and every row filters that array in generated code: no join, no
-shuffle.  Above the limit, ``band_join`` becomes an equi-join on whole-hour
-buckets with the range as a residual, and ``band_lookup`` resolves each
+shuffle.  Above the limit, ``band_join`` becomes an equi-join on buckets
+of the bands' sizes with the range as a residual, and ``band_lookup`` resolves each
 distinct measure value once and joins the answers back.
 """
 
@@ -45,18 +45,23 @@ def _matching(arr: Column, measure: Column) -> Column:
 
 
 def _bucketed(rows: DataFrame, bands: DataFrame, measure: str, how: str) -> DataFrame:
-    """Equi-join on whole-hour buckets plus the range test, for large band tables."""
-    span = rows.select(F.floor(F.min(measure)).alias("a"), F.floor(F.max(measure)).alias("b"))
-    first = span.select("a").scalar()
-    last = span.select("b").scalar()
-    lo = F.greatest(F.floor("min_hours"), first)
-    hi = F.least(F.floor("max_hours"), last)
-    exploded = bands.where(lo <= hi).withColumn("_bucket", F.explode(F.sequence(lo, hi)))
-    keyed = rows.withColumn("_bucket", F.floor(F.col(measure)))
-    cond = (keyed["_bucket"] == exploded["_bucket"]) & F.col(measure).between(
-        exploded["min_hours"], exploded["max_hours"]
-    )
-    return keyed.join(exploded, cond, how).drop(keyed["_bucket"]).drop(exploded["_bucket"])
+    """Equi-join on buckets plus the range test, for large band tables.
+
+    A band's level is the smallest power of two that is at least its width, so
+    it touches two buckets of that size at most.  Every row looks into one
+    bucket per level in use.  ``rows`` may be a stream.
+    """
+    level = F.ceil(F.log2(F.greatest(F.col("max_hours") - F.col("min_hours"), F.lit(2.0**-10)))).cast("int")
+    levelled = bands.where("min_hours <= max_hours").withColumn("_level", level)
+    used = sorted(r[0] for r in levelled.select("_level").distinct().collect())
+    size = F.pow(F.lit(2.0), F.col("_level"))
+    buckets = F.array_distinct(F.array(F.floor(F.col("min_hours") / size), F.floor(F.col("max_hours") / size)))
+    exploded = levelled.withColumn("_bucket", F.explode(buckets))
+    keyed = rows.withColumn("_level", F.explode(F.array(*[F.lit(n) for n in used]).cast("array<int>")))
+    keyed = keyed.withColumn("_bucket", F.floor(F.col(measure) / size))
+    return keyed.join(exploded, ["_level", "_bucket"], how).where(
+        F.col(measure).between(F.col("min_hours"), F.col("max_hours"))
+    ).drop("_level", "_bucket")
 
 
 def band_join(rows: DataFrame, bands: DataFrame, measure: str = "hours", value_name: str = "fte") -> DataFrame:

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ftegrid.functions.schedule import DAY_LABELS, day_label, iso_weekday, minutes_to_hours
@@ -213,17 +213,13 @@ def calendar_check(spark: SparkSession, calendar: DataFrame, labels: tuple[str,
 def band_coverage(bands: DataFrame) -> DataFrame:
     """Gaps, shared bounds and overlaps between consecutive bands, and reversed bands.
 
-    The band file is a handful of rows; the consecutive pairs are read off one
-    sorted array, so the check runs in a single small task by design.
+    Each band is paired with the next one by one sort of the whole band table,
+    which is a handful of rows; a very large one is sorted on disk.
     """
     b = clean_bands(bands)
-    if not fits_broadcast(b):
-        raise ValueError("band table too large for a coverage check")
-    ordered = b.agg(F.array_sort(F.collect_list(F.struct("min_hours", "max_hours", "fte"))).alias("bands"))
-    pairs = ordered.select(
-        F.explode(F.arrays_zip(F.slice("bands", 1, F.greatest(F.size("bands") - 1, F.lit(0))),
-                               F.slice("bands", 2, F.greatest(F.size("bands") - 1, F.lit(0))))).alias("p")
-    ).select(F.col("p")["0"].alias("x"), F.col("p")["1"].alias("y"))
+    band = F.struct("min_hours", "max_hours", "fte")
+    following = F.lead(band).over(Window.orderBy("min_hours", "max_hours", "fte"))
+    pairs = b.select(band.alias("x"), following.alias("y")).where("y is not null")
     consecutive = pairs.select(
         F.when(F.col("y.min_hours") > F.col("x.max_hours"), "gap")
         .when(F.col("y.min_hours") == F.col("x.max_hours"), "shared_bound")

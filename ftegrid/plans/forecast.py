@@ -25,17 +25,21 @@ def fte_forecast(
     t: Tables,
     start: str | dt.date,
     run_ts: str | dt.datetime,
-    history_weeks: int = 8,
+    half_life_weeks: int = 8,
     horizon_days: int = 28,
 ) -> DataFrame:
     """Forecast FTE per (tenant, school, date) for ``horizon_days`` calendar days from ``start``."""
     first = F.lit(str(start)[:10]).cast("date")
     daily = fte_by_school_day(t, run_ts).withColumn("weekday", iso_weekday("cal_date"))
-    history = daily.where(
-        (F.col("cal_date") >= F.date_sub(first, 7 * history_weeks)) & (F.col("cal_date") < first)
-    )
-    profile = history.groupBy("source_db", "school_id", "weekday").agg(
-        (F.sum("total_fte") / F.lit(history_weeks)).cast("decimal(18,2)").alias("forecast_fte"),
+    # A week counts half as much as one ``half_life_weeks`` later; weeks without rows count as zero.
+    fade = 0.5 ** (1 / half_life_weeks)
+    weeks_ago = F.ceil(F.datediff(first, "cal_date") / 7)
+    history = daily.where(F.col("cal_date") < first).withColumn("weeks_ago", weeks_ago)
+    opened = history.groupBy("source_db", "school_id").agg(F.max("weeks_ago").alias("weeks"))
+    weighted = F.sum(F.col("total_fte") * F.pow(F.lit(fade), F.col("weeks_ago")))
+    all_weights = fade * (1 - F.pow(F.lit(fade), F.col("weeks"))) / (1 - fade)
+    profile = history.join(opened, ["source_db", "school_id"]).groupBy("source_db", "school_id", "weekday", "weeks").agg(
+        (weighted / all_weights).cast("decimal(18,2)").alias("forecast_fte"),
         F.count(F.lit(1)).alias("basis_weeks"),
     )
     horizon = broadcast_if_small(
@@ -46,7 +50,7 @@ def fte_forecast(
     scheduled = daily.where(
         (F.col("cal_date") >= first) & (F.col("cal_date") < F.date_add(first, horizon_days))
     ).select("source_db", "school_id", "cal_date", F.col("total_fte").alias("scheduled_fte"))
-    forecast = profile.join(horizon, "weekday").join(
+    forecast = profile.drop("weeks").join(horizon, "weekday").join(
         scheduled, ["source_db", "school_id", "cal_date"], "left"
     )
     return forecast.select(

@@ -73,7 +73,7 @@ LATERAL VIEW explode(filter(d.`bands`, b -> d.`hours` BETWEEN b.`MinDailyHour` A
 
 SHAPE = """
 SELECT cal_date, day_number, source_db, person_id, school_id,
-       CASE WHEN fte IS NOT NULL AND try_cast(fte AS DECIMAL(3,2)) IS NULL
+       CASE WHEN fte IS NOT NULL AND NOT coalesce(CAST(try_cast(fte AS DECIMAL(3,2)) AS DOUBLE) = CAST(fte AS DOUBLE), false)
             THEN raise_error(concat('fte does not fit decimal(3,2): ', CAST(fte AS STRING)))
             ELSE try_cast(fte AS DECIMAL(3,2)) END AS fte,
        to_date(extract_ts) AS extract_date

@@ -117,16 +117,20 @@ def stage_rows(rows: DataFrame, staging_root: str, run_date: str) -> str:
     return folder
 
 
-def swap_partition(spark: SparkSession, table: str, run_date: str, folder: str) -> None:
-    """Point the partition of ``run_date`` at ``folder`` in one catalog statement."""
-    spec = f"PARTITION (extract_date = DATE '{run_date}')"
-    if run_date in _partitions(spark, table):
+def _point_at(spark: SparkSession, table: str, day: str, folder: str) -> None:
+    spec = f"PARTITION (extract_date = DATE '{day}')"
+    if day in _partitions(spark, table):
         spark.sql(f"ALTER TABLE {table} {spec} SET LOCATION '{folder}'")
     else:
         spark.sql(f"ALTER TABLE {table} ADD {spec} LOCATION '{folder}'")
     spark.catalog.refreshTable(table)
 
 
+def swap_partition(spark: SparkSession, table: str, run_date: str, folder: str) -> None:
+    """Point the partition of ``run_date`` at ``folder`` in one catalog statement."""
+    _point_at(spark, table, run_date, folder)
+
+
 def replace_snapshot(
     spark: SparkSession, table: str, rows: DataFrame, run_date: str | dt.date, staging_root: str
 ) -> None:
@@ -151,10 +155,10 @@ def delete_where(
 ) -> None:
     """Remove the rows for which ``predicate`` (SQL over the target's columns) is true.
 
-    Rows where it is false or NULL stay.  Only partitions holding a matching
-    row are rewritten: each is restaged without those rows and swapped in, so
-    every extract date changes as one unit.  A predicate on ``extract_date``
-    alone that covers a whole date drops the partition without rewriting.
+    Rows where it is false or NULL stay.  Only dates that hold a matching row
+    are rewritten, all of them before the first one is swapped in.  When a
+    swap fails, the dates swapped before it are pointed back at their old
+    rows, so the error leaves the target as it was.
     """
     target = read_target(spark, table)
     hit = F.coalesce(F.expr(predicate), F.lit(False))
@@ -166,24 +170,45 @@ def delete_where(
     for day in touched:
         of_day = target.where(F.col("extract_date") == F.lit(day).cast("date"))
         kept = of_day.where(~hit)
-        staged.append((day, stage_rows(kept, staging_root, day)))
-    for day, folder in staged:
-        swap_partition(spark, table, day, folder)
-
-
-def drop_dates(spark: SparkSession, table: str, dates: list[str]) -> None:
-    """Drop whole extract dates in one catalog statement."""
+        staged.append((day, _location(spark, table, day), stage_rows(kept, staging_root, day)))
+    swapped = []
+    try:
+        for day, old, folder in staged:
+            swapped.append((day, old))
+            swap_partition(spark, table, day, folder)
+    except Exception:
+        for day, old in swapped:
+            _point_at(spark, table, day, old)
+        raise
+
+
+def _location(spark: SparkSession, table: str, day: str) -> str:
+    """The folder that holds the rows of one date."""
+    described = spark.sql(f"DESCRIBE TABLE EXTENDED {table} PARTITION (extract_date = DATE '{day}')").collect()
+    places = [r.data_type for r in described if r.col_name == "Location"]
+    return places[0]
+
+
+def drop_dates(spark: SparkSession, table: str, dates: list[str], staging_root: str) -> None:
+    """Remove all rows of whole extract dates in one catalog statement.
+
+    The dates then get new, empty folders under ``staging_root``.  Rows that
+    are appended to such a date later never meet the files of the old ones.
+    """
     if not dates:
         return
-    specs = ", ".join(f"PARTITION (extract_date = DATE '{d}')" for d in dates)
-    spark.sql(f"ALTER TABLE {table} DROP IF EXISTS {specs}")
+    parts = [f"PARTITION (extract_date = DATE '{d}')" for d in dates]
+    spark.sql(f"ALTER TABLE {table} DROP IF EXISTS {', '.join(parts)}")
+    fresh = [f"{p} LOCATION '{staging_root.rstrip('/')}/emptied-{uuid.uuid4().hex[:12]}'" for p in parts]
+    spark.sql(f"ALTER TABLE {table} ADD {' '.join(fresh)}")
     spark.catalog.refreshTable(table)
 
 
-def keep_latest(spark: SparkSession, table: str, k: int) -> None:
-    """Keep the k latest extract dates and drop the older ones (one statement)."""
-    dates = sorted(_partitions(spark, table), reverse=True)
-    drop_dates(spark, table, dates[k:])
+def keep_latest(spark: SparkSession, table: str, k: int, staging_root: str) -> None:
+    """Keep the k latest extract dates that hold rows and remove the older ones."""
+    held = read_target(spark, table).select("extract_date").distinct().collect()
+    dates = sorted((_date_text(r[0]) for r in held), reverse=True)
+    drop_dates(spark, table, dates[k:], staging_root)
 
 
 def create_from_frame(rows: DataFrame, table: str, location: str) -> None:

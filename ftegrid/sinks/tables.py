@@ -22,11 +22,17 @@ def write_split(validated: DataFrame, root: str) -> None:
     validated.withColumn("outcome", outcome).write.mode("errorifexists").partitionBy("outcome").parquet(root)
 
 
+def _read(spark: SparkSession, root: str, schema: str, outcome: str) -> DataFrame:
+    """The rows of one outcome; none when no row had it."""
+    rows = spark.read.schema(f"{schema}, reason string, outcome string").parquet(root)
+    return rows.where(F.col("outcome") == outcome).drop("outcome")
+
+
 def read_clean(spark: SparkSession, root: str, schema: str) -> DataFrame:
     """The passing rows (``schema`` is the table's columns without ``reason``)."""
-    return spark.read.schema(f"{schema}, reason string").parquet(f"{root}/outcome={CLEAN}").drop("reason")
+    return _read(spark, root, schema, CLEAN).drop("reason")
 
 
 def read_quarantine(spark: SparkSession, root: str, schema: str) -> DataFrame:
     """The failing rows with their ``reason``."""
-    return spark.read.schema(f"{schema}, reason string").parquet(f"{root}/outcome={QUARANTINE}")
+    return _read(spark, root, schema, QUARANTINE)

@@ -25,7 +25,7 @@ def test_forecast_matches_held_out_weeks(spark):
     cal = spark.createDataFrame([(d, d.isoweekday(), DAY_LABELS[d.isoweekday() - 1]) for d in days], t.day_calendar.schema)
     steady = t.replace(schedule=schedule, schedule_detail=detail, day_calendar=cal)
     cut = "2024-03-04"
-    out = fte_forecast(steady, cut, "2024-03-01 06:00:00", history_weeks=8, horizon_days=28).collect()
+    out = fte_forecast(steady, cut, "2024-03-01 06:00:00", half_life_weeks=8, horizon_days=28).collect()
     assert len(out) == 8
     for r in out:
         assert r.forecast_fte == r.scheduled_fte

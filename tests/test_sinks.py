@@ -6,12 +6,15 @@ import datetime as dt
 import os
 import tempfile
 import uuid
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
 
+from ftegrid.functions.schedule import as_target_fte
 from ftegrid.plans import nightly
 from ftegrid.sinks import snapshot
+from ftegrid.sinks.tables import read_clean, read_quarantine, write_split
 from tests.golden import golden_tables
 
 DAY1 = "2024-02-01 06:00:00"
@@ -100,7 +103,7 @@ def test_retention_and_create_from_frame(target):
     t = golden_tables(spark)
     for day in ("2024-02-01", "2024-02-02", "2024-02-03"):
         nightly.load_daily(spark, t, table, staging, f"{day} 06:00:00")
-    snapshot.keep_latest(spark, table, 2)
+    snapshot.keep_latest(spark, table, 2, staging)
     assert sorted(counts(spark, table)) == ["2024-02-02", "2024-02-03"]
     name = f"copy_{uuid.uuid4().hex[:8]}"
     where = tempfile.mkdtemp(prefix="ftegrid-copy-")
@@ -166,3 +169,57 @@ def test_current_table_resumes_and_ignores_repeated_batches(spark):
     assert not current.apply_batch(spark, table, root, staged.where(F.col("loaded_at") < day(2)), "2024-03-01")
     assert sorted(spark.table(table).collect()) == before
     assert before == sorted(schedule_current(staged).collect())
+
+
+def load_three_days(target):
+    spark, table, staging = target
+    t = golden_tables(spark)
+    for day in ("2024-02-01", "2024-02-02", "2024-02-03"):
+        nightly.load_daily(spark, t, table, staging, f"{day} 06:00:00")
+    return spark, table, staging
+
+
+def test_retention_ignores_emptied_dates_and_old_rows_stay_gone(target):
+    spark, table, staging = load_three_days(target)
+    rows = snapshot.read_target(spark, table).where("extract_date = DATE '2024-02-01'").limit(1).collect()
+    snapshot.delete_where(spark, table, "extract_date = DATE '2024-02-03'", staging)
+    snapshot.keep_latest(spark, table, 2, staging)
+    assert counts(spark, table) == {"2024-02-01": 9, "2024-02-02": 9}
+    snapshot.keep_latest(spark, table, 1, staging)
+    snapshot.append_rows(spark.createDataFrame(rows, snapshot.read_target(spark, table).schema), table)
+    assert counts(spark, table) == {"2024-02-01": 1, "2024-02-02": 9}
+
+
+def test_failed_delete_over_two_dates_changes_nothing(target, monkeypatch):
+    spark, table, staging = load_three_days(target)
+    before = snapshot.read_target(spark, table).collect()
+    swap, calls = snapshot.swap_partition, []
+
+    def failing(*args):
+        calls.append(args)
+        if len(calls) == 2:
+            raise RuntimeError("stopped")
+        swap(*args)
+
+    monkeypatch.setattr(snapshot, "swap_partition", failing)
+    with pytest.raises(RuntimeError):
+        snapshot.delete_where(spark, table, "extract_date > DATE '2024-02-01'", staging)
+    assert sorted(snapshot.read_target(spark, table).collect()) == sorted(before)
+
+
+@pytest.mark.parametrize("fte, fits", [(0.125, False), (0.333, False), (12.0, False), (0.2, True), (0.75, True), (None, True)])
+def test_fte_is_never_rounded(spark, fte, fits):
+    rows = spark.createDataFrame([(fte,)], "fte double").select(as_target_fte("fte").alias("fte"))
+    if fits:
+        assert rows.first().fte == (None if fte is None else pytest.approx(Decimal(str(fte))))
+    else:
+        with pytest.raises(Exception, match="does not fit"):
+            rows.collect()
+
+
+@pytest.mark.parametrize("reason", [None, "bad"])
+def test_one_outcome_may_have_no_rows(spark, reason):
+    root = os.path.join(tempfile.mkdtemp(prefix="ftegrid-split-"), "rows")
+    write_split(spark.createDataFrame([(1, reason)], "id int, reason string"), root)
+    assert read_clean(spark, root, "id int").count() == (reason is None)
+    assert read_quarantine(spark, root, "id int").count() == (reason is not None)
