@@ -22,18 +22,19 @@ def connected_components(links: DataFrame) -> DataFrame:
     longest path.  Every round is stored, which keeps the plans short.
     """
     edges = stored(_downward(links), "links")
-    state = None
-    while True:
+    while not _are_stars(edges):
         edges = stored(_small_star(_large_star(edges)), "links")
-        now = edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if now == state:
-            break
-        state = now
     return edges.select(F.col("a").alias("id"), F.col("b").alias("component")).unionByName(
         edges.select(F.col("b").alias("id"), F.col("b").alias("component")).distinct()
     )
 
 
+def _are_stars(edges: DataFrame) -> bool:
+    """Whether every id is linked to one smaller id that has none itself."""
+    ids = edges.select("a").union(edges.select("b").distinct())
+    return ids.groupBy("a").count().where("count > 1").isEmpty()
+
+
 def _downward(links: DataFrame) -> DataFrame:
     """Distinct links from the larger id ``a`` to the smaller id ``b``."""
     return links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
