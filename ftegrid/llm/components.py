@@ -31,8 +31,10 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 def _are_stars(edges: DataFrame) -> bool:
     """Whether every id is linked to one smaller id that has none itself."""
-    ids = edges.select("a").union(edges.select("b").distinct())
-    return ids.groupBy("a").count().where("count > 1").isEmpty()
+    ends = edges.select(F.col("a").alias("id"), F.lit(1).alias("up"), F.lit(0).alias("down")).union(
+        edges.select("b", F.lit(0), F.lit(1))
+    )
+    return ends.groupBy("id").agg(F.sum("up").alias("up"), F.max("down").alias("down")).where("up > 1 or up + down > 1").isEmpty()
 
 
 def _downward(links: DataFrame) -> DataFrame:

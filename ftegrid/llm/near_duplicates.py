@@ -70,20 +70,18 @@ def near_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id", pe
     full = stored(hashed.join(unique.select("id", "minima"), "id"), "full-sets")
 
     pivots = nodes.where("id <> pivot").select(F.col("id").alias("a"), F.col("pivot").alias("b")).distinct()
-    links = stored(_confirmed(pivots, full, percent), "links")
-    found = connected_components(links)
+    found = connected_components(_confirmed(pivots, full, percent))
     for wave, most in enumerate(PARTNERS):
         members = _open_members(nodes.where(F.pmod("node", F.lit(4)) == wave).select("id", "node"), full, found)
         block = F.pmod(F.xxhash64("id", F.lit(wave)), F.ceil(F.col("size") / SMALL_NODE))
         more = stored(_confirmed(_compared(members.withColumn("block", block), percent, most), full, percent), "links")
         if more.isEmpty():
             break
-        links = links.union(more)
-        found = connected_components(links)
+        found = _joined(found, more)
     # Half of the trees are enough for the few links that are left.
     rest = stored(_remaining_links(nodes.where(F.pmod("node", F.lit(4)) >= 2), full, found, percent), "links")
     if not rest.isEmpty():
-        found = connected_components(links.union(rest))
+        found = _joined(found, rest)
     owner = (
         unique.join(found, "id", "left")
         .select("digest", F.coalesce("component", "id").alias("component_id"))
@@ -96,6 +94,11 @@ def near_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id", pe
     )
 
 
+def _joined(found: DataFrame, links: DataFrame) -> DataFrame:
+    """The components after further links.  The known ones enter as one link per document, not with all their links."""
+    return connected_components(found.select(F.col("id").alias("a"), F.col("component").alias("b")).union(links))
+
+
 def _signatures(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     functions = hash_functions(MINIMA)
     for batch in batches:
