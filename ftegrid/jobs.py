@@ -22,12 +22,12 @@ from ftegrid.operators.extract import SLOT_COLUMNS
 from ftegrid.operators.extract import schedule_extract as _schedule_extract
 from ftegrid.operators.sizing import expand_copies
 from ftegrid.plans import daily_fte as plan
-from ftegrid.plans import forecast, nightly, reports, sql_chain
+from ftegrid.plans import forecast, nightly, presence, reports, sql_chain
 from ftegrid.session import run_dir
 from ftegrid.sinks import current, snapshot
 from ftegrid.sinks.tables import read_quarantine, write_split
 from ftegrid.sources import delimited
-from ftegrid.sources.tables import STAGING, read_table, read_tables
+from ftegrid.sources.tables import CAPACITY, STAGING, read_table, read_tables
 
 RUN_TS = plan.DEFAULT_RUN_TS
 
@@ -460,3 +460,21 @@ def fte_forecast(spark: SparkSession, folder: str, run_ts: str = RUN_TS) -> Data
 def fte_by_type_month(spark: SparkSession, folder: str, run_ts: str = RUN_TS) -> DataFrame:
     """Monthly FTE per tenant and type label, the split funding reports use."""
     return reports.fte_by_type_month(_t(spark, folder), run_ts)
+
+
+# --- presence and places --------------------------------------------------
+
+
+def child_day_fte(spark: SparkSession, folder: str) -> DataFrame:
+    """One FTE per child and day, every planned minute counted once, for funding claims."""
+    return presence.child_day_fte(_t(spark, folder))
+
+
+def school_peak_presence(spark: SparkSession, folder: str) -> DataFrame:
+    """The most children present at the same time per school and day, to staff to the required ratio."""
+    return presence.school_peak_presence(_t(spark, folder))
+
+
+def school_capacity_report(spark: SparkSession, folder: str, run_ts: str = RUN_TS) -> DataFrame:
+    """Daily FTE per school against its places, for over-booking alerts."""
+    return reports.school_capacity_report(_t(spark, folder), read_table(spark, folder, CAPACITY), run_ts)

@@ -150,6 +150,20 @@ def fte_by_school_day(t: Tables, run_ts: str | dt.datetime = DEFAULT_RUN_TS) ->
     return school_day_totals(t, run_ts)
 
 
+def school_capacity_report(t: Tables, capacity: DataFrame, run_ts: str | dt.datetime = DEFAULT_RUN_TS) -> DataFrame:
+    """Total FTE per school and day against the places last reported for that day.
+
+    A last report without a value leaves the places unknown; an older one never
+    stands in.  Days without known places have NULL in all three columns.
+    """
+    key = ["source_db", "school_id", "cal_date"]
+    last = capacity.groupBy(*key).agg(F.max(F.struct("loaded_at", "places"))["places"].cast("int").alias("places"))
+    return fte_by_school_day(t, run_ts).join(last, key, "left").select(
+        *key, "total_fte", "places", (F.col("places") - F.col("total_fte")).cast(TOTAL).alias("free_places"),
+        (F.col("total_fte") > F.col("places")).alias("overbooked"),
+    )
+
+
 def _month(c: str) -> F.Column:
     return F.trunc(F.col(c), "month")
 

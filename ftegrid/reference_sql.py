@@ -581,3 +581,84 @@ SELECT x.source_db, x.type_name, CAST(date_trunc('month', x.cal_date) AS DATE) A
 FROM x JOIN fte_bands b ON x.h BETWEEN b.min_hours AND b.max_hours
 GROUP BY 1, 2, 3
 """
+
+# The slots that count on each date of each child: the version in force, its current
+# slots of that weekday, one spelling per tenant.
+PLANNED_DAYS = f"""
+WITH s AS (SELECT * REPLACE (upper(trim(source_db)) AS source_db) FROM schedule),
+versions AS (
+  SELECT * FROM s QUALIFY row_number() OVER (PARTITION BY schedule_key_id, source_db ORDER BY loaded_at DESC,
+    end_applies_to DESC NULLS FIRST, start_applies_to DESC NULLS LAST, schedule_id DESC, child_school_id DESC) = 1
+),
+slots AS (
+  SELECT * REPLACE (upper(trim(source_db)) AS source_db) FROM schedule_detail
+  QUALIFY row_number() OVER (PARTITION BY detail_id ORDER BY loaded_at DESC, out_minute DESC NULLS LAST,
+    in_minute DESC NULLS LAST, day_number DESC, schedule_key_id DESC, upper(trim(source_db)) DESC) = 1
+),
+in_force AS (
+  SELECT v.child_school_id, v.source_db, c.cal_date, c.day_name, v.schedule_key_id
+  FROM versions v JOIN day_calendar c ON c.cal_date BETWEEN v.start_applies_to AND v.end_applies_to
+  QUALIFY row_number() OVER (PARTITION BY v.child_school_id, v.source_db, c.cal_date
+    ORDER BY v.start_applies_to DESC, v.schedule_key_id DESC) = 1
+)
+SELECT DISTINCT k.source_db, k.child_school_id, k.cal_date, p.person_id, p.school_id, x.in_minute, x.out_minute
+FROM in_force k
+JOIN slots x ON x.schedule_key_id = k.schedule_key_id AND x.source_db = k.source_db AND {LABEL_MATCH}
+JOIN child_school p ON p.child_school_id = k.child_school_id
+WHERE 0 <= x.in_minute AND x.in_minute < x.out_minute AND x.out_minute <= 1440
+  AND EXISTS (FROM schools s WHERE s.school_id = p.school_id)
+  AND EXISTS (FROM type_codes t WHERE t.type_id = k.child_school_id AND upper(trim(t.source_db)) = k.source_db)
+  AND EXISTS (FROM enrollment e WHERE e.child_school_id = k.child_school_id AND upper(trim(e.source_db)) = k.source_db)
+"""
+
+CHILD_DAY_FTE = f"""
+WITH p AS ({PLANNED_DAYS}),
+r AS (
+  SELECT *, max(out_minute) OVER (PARTITION BY source_db, child_school_id, cal_date ORDER BY in_minute, out_minute
+    ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS reach FROM p
+),
+h AS (
+  SELECT source_db, child_school_id, cal_date, person_id, school_id,
+    CAST(sum(greatest(0, out_minute - greatest(in_minute, coalesce(reach, 0)))) AS DOUBLE) / 60 AS hours
+  FROM r GROUP BY source_db, child_school_id, cal_date, person_id, school_id
+),
+v AS (
+  SELECT d.hours, CAST(b.fte AS DECIMAL(3,2)) AS fte
+  FROM (SELECT DISTINCT hours FROM h) d JOIN fte_bands b ON d.hours BETWEEN b.min_hours AND b.max_hours
+  QUALIFY row_number() OVER (PARTITION BY d.hours ORDER BY b.min_hours, b.max_hours, b.fte) = 1
+)
+SELECT h.*, v.fte FROM h LEFT JOIN v USING (hours)
+"""
+
+# Between two neighbouring arrival or departure minutes the persons present don't change.
+SCHOOL_PEAK_PRESENCE = f"""
+WITH p AS MATERIALIZED ({PLANNED_DAYS}),
+edges AS (
+  SELECT source_db, school_id, cal_date, in_minute AS minute FROM p
+  UNION SELECT source_db, school_id, cal_date, out_minute FROM p
+),
+spans AS (SELECT *, lead(minute) OVER (PARTITION BY source_db, school_id, cal_date ORDER BY minute) AS until FROM edges),
+n AS (
+  SELECT s.source_db, s.school_id, s.cal_date, s.minute, any_value(s.until) AS until, count(DISTINCT p.person_id) AS n
+  FROM spans s JOIN p ON p.source_db = s.source_db AND p.school_id = s.school_id AND p.cal_date = s.cal_date
+    AND p.in_minute <= s.minute AND s.minute < p.out_minute
+  GROUP BY s.source_db, s.school_id, s.cal_date, s.minute
+),
+top AS (SELECT * FROM n QUALIFY n = max(n) OVER (PARTITION BY source_db, school_id, cal_date)),
+all_persons AS (
+  SELECT source_db, school_id, cal_date, count(DISTINCT person_id) AS persons FROM p GROUP BY source_db, school_id, cal_date
+)
+SELECT source_db, school_id, cal_date, any_value(persons) AS persons, max(n) AS peak_persons,
+  CAST(min(minute) AS INTEGER) AS peak_start, CAST(sum(until - minute) AS INTEGER) AS peak_minutes
+FROM top JOIN all_persons USING (source_db, school_id, cal_date) GROUP BY source_db, school_id, cal_date
+"""
+
+SCHOOL_CAPACITY_REPORT = f"""
+WITH c AS (
+  SELECT * FROM school_capacity QUALIFY row_number() OVER (PARTITION BY source_db, school_id, cal_date
+    ORDER BY loaded_at DESC, places DESC NULLS LAST) = 1
+)
+SELECT f.source_db, f.school_id, f.cal_date, f.total_fte, c.places,
+  CAST(c.places - f.total_fte AS DECIMAL(18,2)) AS free_places, f.total_fte > c.places AS overbooked
+FROM ({FTE_BY_SCHOOL_DAY}) f LEFT JOIN c USING (source_db, school_id, cal_date)
+"""

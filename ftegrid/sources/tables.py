@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 STAGING = ("schools", "child_school", "schedule", "schedule_detail", "type_codes", "enrollment")
 REFERENCE = ("day_calendar", "fte_bands")
 TARGET = "fte_snapshots"
+CAPACITY = "school_capacity"
 ALL_TABLES = STAGING + REFERENCE + (TARGET,)
 
 

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from ftegrid.session import RECOMMENDED_CONF
-from ftegrid.sources.tables import ALL_TABLES
+from ftegrid.sources.tables import ALL_TABLES, CAPACITY
 
 
 def data_dir(name: str) -> str:
@@ -50,7 +50,7 @@ def odd_dir():
 
 def duck_for(folder: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
-    for name in ALL_TABLES:
+    for name in (*ALL_TABLES, CAPACITY):
         path = os.path.join(folder, f"{name}.parquet")
         if os.path.exists(path):
             con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")

@@ -70,6 +70,9 @@ CHECKED = [
     "staging_duplicates",
     "is_empty",
     "fte_by_type_month",
+    "child_day_fte",
+    "school_peak_presence",
+    "school_capacity_report",
 ]
 
 
