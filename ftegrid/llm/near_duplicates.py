@@ -15,6 +15,7 @@ connected has nothing left to find.  Equal sets are merged before the search.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from math import comb
 
 import numpy as np
 import pandas as pd
@@ -34,6 +35,9 @@ MINIMA = 64
 LEAST_SHARED = 4
 SMALL_NODE = 128
 LEVELS = 5
+# A pair at the threshold is compared with this chance at least, even if all the
+# nodes that it shares are large and branch LEVELS times.
+RECALL = 0.995
 # Rounds that try the most promising partners of each document, that many at
 # most, before all others, in a quarter of the nodes each.  They connect a dense
 # group after few comparisons.
@@ -78,8 +82,7 @@ def near_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id", pe
         if more.isEmpty():
             break
         found = _joined(found, more)
-    # Half of the trees are enough for the few links that are left.
-    rest = stored(_remaining_links(nodes.where(F.pmod("node", F.lit(4)) >= 2), full, found, percent), "links")
+    rest = stored(_remaining_links(nodes, full, found, percent), "links")
     if not rest.isEmpty():
         found = _joined(found, rest)
     owner = (
@@ -119,16 +122,47 @@ def _roots() -> Column:
     return F.transform(F.sequence(F.lit(0), F.lit(TREES - 1)), lambda i: F.xxhash64(i, _minimum(i)))
 
 
-def _children(percent: int) -> Column:
-    """The next nodes below ``node``: it picks each minimum with a chance of 1 / (similarity * minima).
+def _odds(percent: int) -> float:
+    """The chance to pick a minimum with which a pair at the threshold keeps one shared child on average."""
+    return min(1.0, 100 / (percent * MINIMA))
+
+
+def _first_odds(percent: int) -> float:
+    """The chance to pick a minimum at first nodes, which branch more widely to reach ``RECALL``.
+
+    At very low thresholds even picking every minimum falls short of it.
+    """
+    odds = _odds(percent)
+    while odds < 1 and missed_share(percent, odds) > 1 - RECALL:
+        odds = min(1.0, 1.05 * odds)
+    return odds
+
+
+def missed_share(percent: int, first_odds: float) -> float:
+    """The share of pairs at the threshold that are never compared when all their shared nodes are large.
+
+    A node can pick no minimum that the pair shares, and then loses it.  Given
+    the number of shared minima, nodes do so independently of each other.
+    """
+    missed = 0.0
+    for same in range(MINIMA + 1):
+        lost = 0.0
+        for odds in [_odds(percent)] * (LEVELS - 1) + [first_odds]:
+            lost = (1 - odds * (1 - lost)) ** same
+        trees = sum(comb(same, n) * comb(MINIMA - same, TREES - n) * lost**n for n in range(TREES + 1)) / comb(MINIMA, TREES)
+        missed += comb(MINIMA, same) * (percent / 100) ** same * (1 - percent / 100) ** (MINIMA - same) * trees
+    return missed
+
+
+def _children(odds: float) -> Column:
+    """The next nodes below ``node``, which picks each minimum with a chance of ``odds``.
 
     The choice depends on the node alone, so similar documents follow the same
-    picks, and a pair at the threshold keeps one shared child on average.
+    picks.
     """
-    odds = round(1_000_000 * 100 / (percent * MINIMA))
     picks = F.filter(
         F.sequence(F.lit(0), F.lit(MINIMA - 1)),
-        lambda i: F.pmod(F.xxhash64(F.col("node"), i), F.lit(1_000_000)) < odds,
+        lambda i: F.pmod(F.xxhash64(F.col("node"), i), F.lit(1_000_000)) < round(1_000_000 * odds),
     )
     return F.transform(picks, lambda i: F.xxhash64(F.col("node"), i, _minimum(i)))
 
@@ -236,7 +270,8 @@ def _remaining_links(nodes: DataFrame, full: DataFrame, found: DataFrame, percen
         branching = large.where(F.col("strays") > SMALL_NODE)
         if level == LEVELS or branching.isEmpty():
             break
-        members = branching.select("id", F.explode(_children(percent)).alias("node"))
+        odds = _odds(percent) if level else _first_odds(percent)
+        members = branching.select("id", F.explode(_children(odds)).alias("node"))
     confirmed = _confirmed(pairs.distinct(), full, percent)
     return confirmed if links is None else confirmed.union(links)
 

@@ -82,6 +82,20 @@ def test_near_duplicates_match_brute_force(spark):
     assert all(r["kept"] == (i == expected[i]) for i, r in got.items())
 
 
+def test_near_copies_within_a_passage_shared_by_hundreds(spark):
+    rng = random.Random(9)
+    passage = prose(rng, 144)
+    texts = []
+    for _ in range(150):
+        common = prose(rng, 6)  # brings two documents from similarity 0.70 to 0.7526
+        texts += [f"{passage} {common} {prose(rng, 24)}" for _ in range(2)]
+    texts += [f"{passage} {prose(rng, 30)}" for _ in range(300)]
+    rows = [(i, t, None, "") for i, t in enumerate(texts)]
+    got = {r["doc_id"]: r["component_id"] for r in near_duplicates(spark.createDataFrame(rows, DOCS)).collect()}
+    assert all(c in (i, i - i % 2) for i, c in got.items()) and all(got[i] == i for i in range(300, 600))
+    assert all(got[i + 1] == i for i in range(0, 300, 2))
+
+
 def test_near_duplicate_vectors_match_brute_force(spark):
     draw = np.random.RandomState(4)
     centres = draw.normal(size=(30, 16))
