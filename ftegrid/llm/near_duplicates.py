@@ -34,6 +34,8 @@ MINIMA = 64
 # than 4 once in 300,000 pairs.
 LEAST_SHARED = 4
 SMALL_NODE = 128
+# Strays and members of a large node meet in blocks of about this many of each.
+BLOCK = 256
 LEVELS = 5
 # A pair at the threshold is compared with this chance at least, even if all the
 # nodes that it shares are large and branch LEVELS times.
@@ -279,8 +281,7 @@ def _remaining_links(nodes: DataFrame, full: DataFrame, found: DataFrame, percen
 def _stray_links(members: DataFrame, full: DataFrame, percent: int) -> DataFrame:
     """Links of the documents outside a node's main component, each compared with the whole node.
 
-    The node's documents are dealt into blocks and every stray goes to each
-    block.  One link to a component is enough.
+    One link to a component is enough.
     """
     least = percent / 100 - SLACK
 
@@ -301,9 +302,24 @@ def _stray_links(members: DataFrame, full: DataFrame, percent: int) -> DataFrame
                     links.append((ids[i], ids[j]))
         return pd.DataFrame(links, columns=["a", "b"], dtype=np.int64)
 
-    rows = members.join(full.select("id", "hashes"), "id").withColumn("blocks", F.ceil(F.col("size") / SMALL_NODE))
-    columns = ["node", "id", "component", "sketch", "hashes"]
-    own = rows.select(*columns, F.lit(False).alias("stray"), F.pmod(F.xxhash64("id"), F.col("blocks")).alias("block"))
-    strays = rows.where("component <> main")
-    strays = strays.select(*columns, F.lit(True).alias("stray"), F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1)).alias("block"))
-    return own.unionByName(strays).groupBy("node", "block").applyInPandas(compare, "a bigint, b bigint").distinct()
+    met = met_in_blocks(members.join(full.select("id", "hashes"), "id"))
+    return met.groupBy("node", "row", "column").applyInPandas(compare, "a bigint, b bigint").distinct()
+
+
+def met_in_blocks(members: DataFrame) -> DataFrame:
+    """Every member of a node, and again as ``stray`` when outside the main component, for each block it is in.
+
+    Members are dealt into rows and strays into columns.  Every row meets every
+    column in a block of its own, so no block grows with the node.
+    """
+
+    def blocks(number: str) -> Column:
+        return F.sequence(F.lit(0).cast("bigint"), F.ceil(F.col(number) / BLOCK) - 1)
+
+    def part(number: str) -> Column:
+        return F.pmod(F.xxhash64("id"), F.ceil(F.col(number) / BLOCK))
+
+    own = members.withColumns({"stray": F.lit(False), "row": part("size"), "column": F.explode(blocks("strays"))})
+    strays = members.where("component <> main")
+    strays = strays.withColumns({"stray": F.lit(True), "row": F.explode(blocks("size")), "column": part("strays")})
+    return own.unionByName(strays).select("node", "row", "column", "stray", "id", "component", "sketch", "hashes")

@@ -13,7 +13,7 @@ from ftegrid.llm import fingerprints, licenses, packing, sharding, url_rules
 from ftegrid.llm.components import connected_components
 from ftegrid.llm.embedding_duplicates import near_duplicate_vectors
 from ftegrid.llm.mixing import mix_sources, shuffled_index, word_count
-from ftegrid.llm.near_duplicates import near_duplicates
+from ftegrid.llm.near_duplicates import BLOCK, met_in_blocks, near_duplicates
 from ftegrid.llm.numbering import leading_bits, running_total
 from ftegrid.llm.quality import fit_quality
 from ftegrid.llm.toxicity import fit_toxicity
@@ -96,6 +96,16 @@ def test_near_copies_within_a_passage_shared_by_hundreds(spark):
     assert all(got[i + 1] == i for i in range(0, 300, 2))
 
 
+def test_strays_meet_all_members_in_bounded_blocks(spark):
+    columns = ["id", "id AS component", "0L AS node", "0L AS main", "3000L AS size", "2999L AS strays", "'' AS sketch", "'' AS hashes"]
+    met = met_in_blocks(spark.range(3000).selectExpr(*columns)).collect()
+    blocks = defaultdict(lambda: ([], []))
+    for r in met:
+        blocks[r["row"], r["column"]][r["stray"]].append(r["id"])
+    assert max(len(own) + len(strays) for own, strays in blocks.values()) <= 3 * BLOCK
+    assert len({(s, o) for own, strays in blocks.values() for s in strays for o in own}) == 2999 * 3000
+
+
 def test_near_duplicate_vectors_match_brute_force(spark):
     draw = np.random.RandomState(4)
     centres = draw.normal(size=(30, 16))
