@@ -36,11 +36,11 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each near-duplicate group.
 
-    Rows that repeat a doc_id are copies too, and one stays.  Rows without a
-    doc_id all stay.
+    Every row counts as a document of its own, whether its doc_id is missing or repeated.
     """
-    kept = near_duplicates(docs).where("kept and doc_id is not null").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]).union(docs.where("doc_id is null"))
+    rows = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "rows")
+    kept = near_duplicates(rows, key="_row").where("kept").select("_row")
+    return rows.join(kept, "_row", "left_semi").drop("_row")
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from ftegrid.llm import fingerprints, licenses, packing, sharding, url_rules
 from ftegrid.llm.components import connected_components
 from ftegrid.llm.embedding_duplicates import near_duplicate_vectors
@@ -326,3 +327,12 @@ def test_classifiers_on_held_out_rows(labelled, fit, label):
 def test_classifiers_without_labels(labelled, fit):
     docs, labels = labelled
     assert fit(docs, labels.limit(0)).score(docs.limit(3)).where("score between 0 and 1").count() == 3
+
+
+def test_different_texts_with_one_key_both_stay(spark):
+    rng = random.Random(10)
+    one, other, third = (prose(rng, 80) for _ in range(3))
+    rows = [(1, one), (1, other), (2, one), (None, third), (None, third), (3, None)]
+    kept = corpus_pipeline.drop_near_duplicates(spark, spark.createDataFrame(rows, "doc_id bigint, text string"), "")
+    assert kept.columns == ["doc_id", "text"]
+    assert Counter(r["text"] for r in kept.collect()) == Counter([one, other, third, None])
