@@ -34,9 +34,23 @@ TEMPLATES = {
     "this work is licensed under a creative commons attribution 4 0 international license": "cc-by",
     "this source code form is subject to the terms of the mozilla public license": "mpl",
 }
+# What follows the opening words in full license texts and file headers.
+BODIES = {
+    "you may not use this file except in compliance with the license you may obtain a copy of the license at": "apache",
+    "unless required by applicable law or agreed to in writing software distributed under the license is distributed on an as is basis "
+    "without warranties or conditions of any kind either express or implied": "apache",
+    "to deal in the software without restriction including without limitation the rights to use copy modify merge publish distribute "
+    "sublicense and or sell copies of the software and to permit persons to whom the software is furnished to do so": "mit",
+    "redistributions in binary form must reproduce the above copyright notice this list of conditions and the following disclaimer "
+    "in the documentation and or other materials provided with the distribution": "bsd",
+    "this program is distributed in the hope that it will be useful but without any warranty without even the implied warranty of "
+    "merchantability or fitness for a particular purpose see the gnu general public license for more details": "gpl",
+    "if a copy of the mpl was not distributed with this file you can obtain one at": "mpl",
+}
 CONTAINMENT = 0.85
 # Blocks have twice this many words and start this many words apart, so a run
-# of up to this many words lies in one block.
+# of up to this many words lies in one block.  A longer template has blocks of
+# twice its own length.
 STRIDE = 24
 
 _OTHER = bytes(b for b in range(128) if not chr(b).isalnum())
@@ -57,26 +71,27 @@ class NoticeFinder:
     """Finds blocks that contain enough of a template, given how frequent words are."""
 
     def __init__(self, templates: dict[str, str], frequency: dict[bytes, int], containment: float = CONTAINMENT) -> None:
-        self.index: dict[bytes, list[tuple[frozenset[bytes], int, str]]] = defaultdict(list)
+        self.index: dict[bytes, list[tuple[frozenset[bytes], int, str, int]]] = defaultdict(list)
         for notice, label in templates.items():
+            stride = max(STRIDE, len(notice_words(notice.encode())))
             words = sorted(set(notice_words(notice.encode())), key=lambda w: (frequency.get(w, 0), w))
             needed = ceil(containment * len(words) - 1e-9)
             for word in words[: len(words) - needed + 1]:
-                self.index[word].append((frozenset(words), needed, label))
+                self.index[word].append((frozenset(words), needed, label, stride))
 
     def blocks(self, words: list[bytes], distinct: set[bytes]) -> list[tuple[str, int, float]]:
         """Label, first word and contained share of each block that reaches the threshold."""
         rare = distinct.intersection(self.index)
-        rare = {w for w in rare if any(len(t & distinct) >= needed for t, needed, _ in self.index[w])}
+        rare = {w for w in rare if any(len(t & distinct) >= needed for t, needed, *_ in self.index[w])}
         if not rare:
             return []
         pairs = set()
         for i, word in enumerate(words):
             if word in rare:
-                pairs.update((k * STRIDE, t) for k in (i // STRIDE - 1, i // STRIDE) if k >= 0 for t in self.index[word])
+                pairs.update((k * t[3], t) for t in self.index[word] for k in (i // t[3] - 1, i // t[3]) if k >= 0)
         found: dict[tuple[str, int], float] = {}
-        for start, (template, needed, label) in pairs:
-            shared = len(template.intersection(words[start : start + 2 * STRIDE]))
+        for start, (template, needed, label, stride) in pairs:
+            shared = len(template.intersection(words[start : start + 2 * stride]))
             if shared >= needed:
                 found[label, start] = max(found.get((label, start), 0.0), shared / len(template))
         return sorted((label, start, share) for (label, start), share in found.items())
@@ -92,7 +107,7 @@ def phrase_places(words: list[bytes], distinct: set[bytes], phrases: dict[str, s
     return places
 
 
-def scan_licenses(docs: DataFrame, text: str = "text", templates: dict[str, str] = TEMPLATES, phrases: dict[str, str] = PHRASES) -> DataFrame:
+def scan_licenses(docs: DataFrame, text: str = "text", templates: dict[str, str] = TEMPLATES | BODIES, phrases: dict[str, str] = PHRASES) -> DataFrame:
     """``docs`` with a struct column ``found``, as in ``FOUND``: phrase places and blocks like a template.
 
     NULL and empty texts have no words and nothing is found in them.  A column

@@ -336,3 +336,13 @@ def test_different_texts_with_one_key_both_stay(spark):
     kept = corpus_pipeline.drop_near_duplicates(spark, spark.createDataFrame(rows, "doc_id bigint, text string"), "")
     assert kept.columns == ["doc_id", "text"]
     assert Counter(r["text"] for r in kept.collect()) == Counter([one, other, third, None])
+
+
+def test_long_license_texts_are_found_anywhere(spark):
+    rng = random.Random(12)
+    templates = {prose(rng, 40): "forty", prose(rng, 300): "long"}
+    texts = [f"{'x ' * place}{notice} {'y ' * 50}" for notice in [*templates, *licenses.BODIES] for place in range(0, 60, 7)]
+    labels = [label for label in [*templates.values(), *licenses.BODIES.values()] for _ in range(0, 60, 7)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    got = licenses.scan_licenses(docs, templates=templates | licenses.BODIES).collect()
+    assert all(labels[r["doc_id"]] in {b["label"] for b in r["found"]["blocks"]} for r in got)
