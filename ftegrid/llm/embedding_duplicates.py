@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -91,13 +92,13 @@ def near_duplicate_vectors(
 ) -> DataFrame:
     """One row per row of ``vectors``: ``key``, ``n_links``, ``component_id`` and ``kept``.
 
-    Vectors of one label are linked when their cosine is at least ``cosine``.
+    Vectors of one label and length are linked when their cosine is at least ``cosine``.
     ``n_links`` counts the other vectors linked directly, ``component_id`` is
     the smallest key reachable over links, and ``kept`` marks that vector.
 
     A vector without links keeps its own key: one that is NULL, empty, zero or
-    holds NULL or non-finite parts, one without a label, or one of another
-    length than most.  A NULL key is a vector without links and is kept.
+    holds NULL or non-finite parts, or one without a label.  A NULL key is a
+    vector without links and is kept.
     """
     prepared = vectors.select(
         F.col(key).cast("bigint").alias("id"), F.col(label).alias("label"), F.col(vector).cast("array<double>").alias("vector")
@@ -106,15 +107,13 @@ def near_duplicate_vectors(
     for field in schema:
         field.nullable = True
     coded = stored(prepared.mapInPandas(_coded, schema), "vectors")
-    usual = coded.where("vector is not null").groupBy(F.length("vector").alias("size")).count().orderBy(F.desc("count"), "size").first()
     usable = coded.where("id is not null and label is not null and vector is not null")
-    usable = usable.where(F.length("vector") == (usual["size"] if usual else 0))
     groups = stored(usable.groupBy("label", "vector").agg(F.min("id").alias("first"), F.count(F.lit(1)).alias("copies")), "distinct-vectors")
-    count = groups.count()
+    lengths = groups.groupBy(F.length("vector").alias("length")).count().where("count > 1").orderBy("length").collect()
     placed = coded.join(groups, ["label", "vector"], "left")
-    if count:
-        index = _fitted(groups, count, cosine)
-        found = stored(_links(_visits(groups, index), cosine), "links")
+    if lengths:
+        alike = [(groups.where(F.length("vector") == r["length"]), r["count"]) for r in lengths]
+        found = stored(reduce(DataFrame.union, [_links(_visits(g, _fitted(g, n, cosine)), cosine) for g, n in alike]), "links")
         links = found.groupBy(F.col("id").alias("first")).agg(F.sum("links").alias("others"))
         parts = connected_components(found.select(F.col("id").alias("a"), F.col("root").alias("b"))).withColumnRenamed("id", "first")
         placed = placed.join(links, "first", "left").join(parts, "first", "left")

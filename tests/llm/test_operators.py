@@ -346,3 +346,11 @@ def test_long_license_texts_are_found_anywhere(spark):
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
     got = licenses.scan_licenses(docs, templates=templates | licenses.BODIES).collect()
     assert all(labels[r["doc_id"]] in {b["label"] for b in r["found"]["blocks"]} for r in got)
+
+
+def test_vectors_of_several_lengths(spark):
+    draw = np.random.RandomState(5)
+    points = [draw.normal(size=n).tolist() for n in [16] * 40 + [8] * 10 + [1]]
+    rows = [(i + 100 * copy, [x * (1 + copy) for x in p], 0) for i, p in enumerate(points) for copy in (0, 1)]
+    got = near_duplicate_vectors(spark.createDataFrame(rows, "vec_id bigint, embedding array<double>, label int")).collect()
+    assert {r["vec_id"]: r["component_id"] for r in got} == {i: i % 100 for i, *_ in rows}
