@@ -20,7 +20,7 @@ import pandas as pd
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import IsotonicRegression, IsotonicRegressionModel
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ftegrid.llm.samples import labelled_sample
@@ -32,6 +32,11 @@ SECOND_PERSON = ["you", "your", "yours", "yourself", "tu", "te", "toi", "vous",
 DISGUISES = str.maketrans({"0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t", "@": "a", "$": "s", "!": "i"})
 
 LABELLED_DOCUMENTS = 12_000
+# At least this share of the sample is toxic, and as much clean, where there are so many.
+LEAST_SHARE = 0.05
+# The tenths of the sample in the order in which each class fills them: the trees
+# (5 to 7) and the calibration (8 and 9) get the first document each.
+TENTHS = (5, 8, 0, 6, 1, 2, 9, 3, 7, 4)
 LEXICON_TERMS = 20_000
 STEMS = (4, 5)
 NEAR_CHARACTERS = 40
@@ -126,13 +131,17 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, label: str = "toxic", most:
     """Fit on at most about ``most`` labelled documents.
 
     Half of them extend the lexicon, three tenths train the trees and the rest
-    calibrates them, so no step is judged on words it was made from.  Without
-    labels of both classes every text scores 0.
+    calibrates them, so no step is judged on words it was made from.  Each
+    class is spread over all three parts.  Without two documents of both
+    classes every text scores 0.
     """
-    share = F.pmod(F.xxhash64("id", F.lit(9)), F.lit(10))
-    sample = stored(labelled_sample(docs, labels, label, most).withColumn("share", share), "labelled")
+    sample = stored(labelled_sample(docs, labels, label, most, each=int(most * LEAST_SHARE)), "labelled")
+    turn = F.row_number().over(Window.partitionBy("label").orderBy(F.xxhash64("id", F.lit(9)), "id"))
+    tenth = F.array(*map(F.lit, TENTHS))[((turn - 1) % len(TENTHS)).cast("int")]
+    dealt = sample.select("id", "label").distinct().withColumn("share", tenth)
+    sample = stored(sample.join(dealt, ["id", "label"]), "dealt")
     lexicon = frozenset(f" {word} " for word in SEED_LEXICON) | _marking_terms(sample.where("share < 5"))
-    rows = stored(sample.where("share >= 5").select("share", "label", _features(sample, "text", lexicon)).coalesce(2), "features")
+    rows = stored(sample.where("share >= 5").select("share", "label", "weight", _features(sample, "text", lexicon)).coalesce(2), "features")
     train, rest = rows.where("share < 8").cache(), rows.where("share >= 8")
     if min(part.agg(F.countDistinct("label")).first()[0] for part in (train, rest)) < 2:
         return ToxicityModel(lexicon, None, None)
@@ -140,8 +149,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, label: str = "toxic", most:
         featuresCol="features", labelCol="label", maxIter=15, maxDepth=3, stepSize=0.3, seed=1
     ).fit(train)
     train.unpersist()
-    rest = _margins(trees, rest).select("label", "margin")
-    calibration = IsotonicRegression(featuresCol="margin", labelCol="label", predictionCol="calibrated").fit(rest)
+    rest = _margins(trees, rest).select("label", "weight", "margin")
+    calibration = IsotonicRegression(featuresCol="margin", labelCol="label", weightCol="weight", predictionCol="calibrated").fit(rest)
     return ToxicityModel(lexicon, trees, calibration)
 
 

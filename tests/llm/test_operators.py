@@ -354,3 +354,13 @@ def test_vectors_of_several_lengths(spark):
     rows = [(i + 100 * copy, [x * (1 + copy) for x in p], 0) for i, p in enumerate(points) for copy in (0, 1)]
     got = near_duplicate_vectors(spark.createDataFrame(rows, "vec_id bigint, embedding array<double>, label int")).collect()
     assert {r["vec_id"]: r["component_id"] for r in got} == {i: i % 100 for i, *_ in rows}
+
+
+def test_toxicity_with_few_toxic_labels(spark):
+    """Invented prose; one text in 250 holds a common insult."""
+    rng = random.Random(11)
+    docs = [(i, prose(rng, 40) + " you idiot stupid moron" * (i % 250 == 0)) for i in range(3000)]
+    labels = spark.createDataFrame([(i, int(i % 250 == 0)) for i, _ in docs], "doc_id bigint, toxic int")
+    docs = spark.createDataFrame(docs, "doc_id bigint, text string")
+    found = fit_toxicity(docs, labels, most=300).score(docs).where("score >= 0.5").collect()
+    assert {r["doc_id"] for r in found} == set(range(0, 3000, 250))
