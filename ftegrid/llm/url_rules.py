@@ -40,7 +40,6 @@ FIXED_RULES = (
 )
 LEAST_SUPPORT = 0.01
 LEAST_CONFIDENCE = 0.9
-MOST_TOKENS = 3
 DEFAULT = "allow"
 
 
@@ -115,7 +114,7 @@ def mined_rules(examples: DataFrame) -> DataFrame:
     """
     items = examples.select(F.array_append("_tokens", F.concat(F.lit("="), "verdict")).alias("items"))
     model = FPGrowth(itemsCol="items", minSupport=LEAST_SUPPORT, minConfidence=LEAST_CONFIDENCE).fit(items)
-    rules = model.associationRules.where(F.col("consequent")[0].startswith("=") & (F.size("antecedent") <= MOST_TOKENS))
+    rules = model.associationRules.where(F.col("consequent")[0].startswith("="))
     rules = rules.where(~F.exists("antecedent", lambda t: t.startswith("="))).select(
         F.array_sort("antecedent").alias("tokens"), F.substring(F.col("consequent")[0], 2, 99).alias("verdict"), "confidence", "support"
     )

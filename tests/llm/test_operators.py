@@ -364,3 +364,10 @@ def test_toxicity_with_few_toxic_labels(spark):
     docs = spark.createDataFrame(docs, "doc_id bigint, text string")
     found = fit_toxicity(docs, labels, most=300).score(docs).where("score >= 0.5").collect()
     assert {r["doc_id"] for r in found} == set(range(0, 3000, 250))
+
+
+def test_url_rules_of_four_tokens(spark):
+    tokens = ["a", "b", "c", "d"]
+    rows = [(tokens, "block")] * 40 + [([t for t in tokens if t != left], "allow") for left in tokens for _ in range(40)]
+    rules = url_rules.mined_rules(spark.createDataFrame(rows, "_tokens array<string>, verdict string")).collect()
+    assert [(r["tokens"], r["confidence"]) for r in rules if r["verdict"] == "block"] == [(tokens, 1.0)]
