@@ -33,7 +33,8 @@ class Mixture:
     ``documents``: ``doc_id``, ``source``, ``size`` and ``start``, the
     document's first word in its source's stream.  ``spans``: the mixture
     itself, one row per document part in a slot: ``shard``, ``slot``,
-    ``doc_id``, ``start``, ``first_word`` (from 0) and ``words``.
+    ``number`` (of the source), ``doc_id``, ``start``, ``first_word`` (from 0)
+    and ``words``.
     """
 
     sources: DataFrame
@@ -70,7 +71,7 @@ def mix_sources(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS, seed: int
     begin = F.greatest(F.col("start"), F.col("block") * block_words)
     end = F.least(F.col("start") + F.col("size"), (F.col("block") + 1) * block_words)
     spans = slots.join(parts, ["number", "block"]).select(
-        "shard", "slot", "doc_id", "start", (begin - F.col("start")).alias("first_word"), (end - begin).alias("words")
+        "shard", "slot", "number", "doc_id", "start", (begin - F.col("start")).alias("first_word"), (end - begin).alias("words")
     )
     return Mixture(sources, placed.drop("rank"), spans)
 

@@ -56,9 +56,12 @@ def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of every document the mixture of sources takes."""
     sizes = _table(spark, folder, "documents").select("doc_id", "source", word_count(F.col("text")).alias("size"))
     mixture = mix_sources(sizes)
-    taken = mixture.spans.groupBy("doc_id", "start").agg(F.sum("words").alias("taken"))
-    docs = mixture.documents.join(mixture.sources.select(F.col("source").alias("of"), "source_size", "target"), F.col("source").eqNullSafe(F.col("of")))
-    return docs.join(taken, ["doc_id", "start"], "left").select(
+    taken = mixture.spans.groupBy(F.col("number").alias("in"), F.col("doc_id").alias("id"), F.col("start").alias("from")).agg(F.sum("words").alias("taken"))
+    sources = mixture.sources.select(F.col("source").alias("of"), "number", "source_size", "target")
+    docs = mixture.documents.join(sources, F.col("source").eqNullSafe(F.col("of")))
+    # A text without words starts where the next one does, and keys can be NULL or repeat.
+    same = (F.col("number") == F.col("in")) & (F.col("start") == F.col("from")) & F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("size") > 0)
+    return docs.join(taken, same, "left").select(
         "doc_id", "source", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken")
     )
 

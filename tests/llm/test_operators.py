@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from ftegrid.llm import fingerprints, licenses, packing, sharding, url_rules
+from ftegrid.llm import fingerprints, licenses, packing, queries, sharding, url_rules
 from ftegrid.llm.components import connected_components
 from ftegrid.llm.embedding_duplicates import near_duplicate_vectors
 from ftegrid.llm.mixing import mix_sources, shuffled_index, word_count
@@ -371,3 +371,14 @@ def test_url_rules_of_four_tokens(spark):
     rows = [(tokens, "block")] * 40 + [([t for t in tokens if t != left], "allow") for left in tokens for _ in range(40)]
     rules = url_rules.mined_rules(spark.createDataFrame(rows, "_tokens array<string>, verdict string")).collect()
     assert [(r["tokens"], r["confidence"]) for r in rules if r["verdict"] == "block"] == [(tokens, 1.0)]
+
+
+def test_taken_words_of_texts_without_a_key(spark, tmp_path):
+    rows = [(None if i % 2 else i, "w " * (i * 37 % 800), None, "ab"[i % 3 == 0]) for i in range(600)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, url string, source string")
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    got = queries.mixed_documents(spark, str(tmp_path)).collect()
+    assert len(got) == len(rows) and all(r["taken"] <= 3 * r["size"] for r in got)
+    for source in "ab":
+        of = [r for r in got if r["source"] == source]
+        assert sum(r["taken"] for r in of) == pytest.approx(of[0]["target"], rel=0.02)
