@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ftegrid.session import stored
+
 PART_BITS = 8
 
 
@@ -44,3 +46,19 @@ def running_total(df: DataFrame, groups: list[str], part: Column, order: list[Co
         .withColumn(name, F.col("_earlier") + F.coalesce(F.sum("_value").over(inside), F.lit(0)))
         .select(*df.columns, name)
     )
+
+
+def numbered(df: DataFrame, order: list[Column], name: str) -> DataFrame:
+    """Add ``name``: the 0-based place (BIGINT) of every row in the given order of all rows.
+
+    The rows are sorted in ranges, one task each, and stored with their place
+    inside the range.  Only the number of rows of each range is summed up.
+    """
+    sorted_rows = df.repartitionByRange(*order).sortWithinPartitions(*order)
+    placed = stored(sorted_rows.withColumn("_at", F.monotonically_increasing_id()), "ordered")
+    sizes = placed.groupBy(F.shiftright("_at", 33).alias("_range")).agg(F.count(F.lit(1)).alias("_rows"))
+    before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = sizes.select("_range", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_before"))
+    # One row per range, so the table to broadcast is as small as the number of partitions.
+    joined = placed.join(F.broadcast(earlier), F.shiftright("_at", 33) == F.col("_range"))
+    return joined.select(*df.columns, (F.col("_before") + F.col("_at").bitwiseAND(2**33 - 1)).alias(name))

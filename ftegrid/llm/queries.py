@@ -9,7 +9,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ftegrid.llm.divergence import source_divergence
 from ftegrid.llm.embedding_duplicates import near_duplicate_vectors
+from ftegrid.llm.importance import resample
+from ftegrid.llm.language import fit_languages
 from ftegrid.llm.licenses import scan_licenses
 from ftegrid.llm.mixing import mix_sources, word_count
 from ftegrid.llm.near_duplicates import near_duplicates
@@ -101,3 +104,21 @@ def license_notices(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """Near-duplicate groups of all embeddings."""
     return near_duplicate_vectors(_table(spark, folder, "embeddings"))
+
+
+def resampled_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's weight for a mixture like the benchmark texts, and the rank of those drawn."""
+    return resample(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def diverging_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """Distances between the sources of each language, and the terms that set each source apart."""
+    return source_divergence(_table(spark, folder, "documents"))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Language of every document, learned from the three quarters of the documents that are not held out."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text", "lang")
+    held = F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(4)) == 2
+    model = fit_languages(docs.where(~held))
+    return model.predict(docs.select("doc_id", "text", held.alias("held_out"))).select("doc_id", "held_out", "lang_pred", "score")
