@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,6 +20,9 @@ RECOMMENDED_CONF = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
+# Folders written by ``stored`` in this process.
+_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def build_session(master: str | None = None, app_name: str = "ftegrid", **conf: str) -> SparkSession:
     """Create or get a session with the recommended settings plus ``conf``."""
@@ -58,9 +62,18 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     """``df`` written once as Parquet under the shared folder and read back.
 
     Cuts the lineage: later steps read the files, also after an executor was
-    lost, and never compute ``df`` again.  The folder is left for the
-    housekeeping of the shared folder, since lazy plans may still read it.
+    lost, and never compute ``df`` again.  The folder stays until ``discard``
+    or the housekeeping of the shared folder, since lazy plans may still read it.
     """
-    path = f"{run_dir(df.sparkSession, label)}/rows"
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    folder = run_dir(df.sparkSession, label)
+    df.write.parquet(f"{folder}/rows")
+    table = df.sparkSession.read.schema(df.schema).parquet(f"{folder}/rows")
+    _folders[table] = folder
+    return table
+
+
+def discard(table: DataFrame) -> None:
+    """Delete the files of a table that ``stored`` returned, once no plan reads it any more."""
+    spark = table.sparkSession
+    folder = spark._jvm.org.apache.hadoop.fs.Path(_folders.pop(table))
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
