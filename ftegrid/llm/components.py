@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ftegrid.session import stored
+from ftegrid.session import discard, stored
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -19,11 +19,19 @@ def connected_components(links: DataFrame) -> DataFrame:
     keep the components and only aggregate with ``min`` and a join on the id,
     so an id with very many links is reduced before the shuffle.  The table of
     links never grows, and the number of rounds follows the logarithm of the
-    longest path.  Every round is stored, which keeps the plans short.
+    longest path.  Every round is stored, which keeps the plans short, and so
+    is the result; what it replaces is deleted.
     """
     edges = stored(_downward(links), "links")
     while not _are_stars(edges):
-        edges = stored(_small_star(_large_star(edges)), "links")
+        before, edges = edges, stored(_small_star(_large_star(edges)), "links")
+        discard(before)
+    found = stored(_ids_with_component(edges), "components")
+    discard(edges)
+    return found
+
+
+def _ids_with_component(edges: DataFrame) -> DataFrame:
     return edges.select(F.col("a").alias("id"), F.col("b").alias("component")).unionByName(
         edges.select(F.col("b").alias("id"), F.col("b").alias("component")).distinct()
     )

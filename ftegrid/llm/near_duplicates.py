@@ -1,15 +1,16 @@
 """Near-duplicate documents by chosen-path set similarity search.
 
 A document is the set of its word shingles.  A number of independent trees
-branch the documents by minwise shingles: documents share a child node when
-the minimum picked at that node is the same for both.  A small node is
-compared exhaustively; a large one branches again.  Two similar documents
-meet in most trees, unrelated ones part at the first step.  Every pair found
-is confirmed on the full shingle sets, so no link is false.
-
-Large groups of similar documents never part, and never need to: every node
-first links its documents to one pivot, and a node whose documents are all
-connected has nothing left to find.  Equal sets are merged before the search.
+branch the documents by minwise shingles: a node chooses which minima count,
+and documents go on together while theirs are equal.  Small nodes are compared
+exhaustively, large ones branch again.  Two similar documents meet in most
+trees, unrelated ones part soon.  Every pair found is confirmed on the full
+shingle sets, so no link is false.
+
+Large groups of similar documents never part, and never need to.  What counts
+is which documents are connected, so each node first offers the few pairs that
+would connect it best.  Only documents that stay apart are compared with all
+others.  Equal sets are merged before the search.
 """
 
 from __future__ import annotations
@@ -25,25 +26,21 @@ from xxhash import xxh3_128_digest
 
 from ftegrid.llm.components import connected_components
 from ftegrid.llm.shingles import hash_functions, jaccard_at_least, minhash, shingle_hashes
-from ftegrid.session import stored
+from ftegrid.session import discard, stored
 
 SIMILARITY_PERCENT = 75
-TREES = 16
+TREES = 20
 MINIMA = 64
-# A pair at the threshold shares 12 of 16 first nodes on average, and fewer
-# than 4 once in 300,000 pairs.
-LEAST_SHARED = 4
-SMALL_NODE = 128
-# Strays and members of a large node meet in blocks of about this many of each.
-BLOCK = 256
-LEVELS = 5
-# A pair at the threshold is compared with this chance at least, even if all the
-# nodes that it shares are large and branch LEVELS times.
-RECALL = 0.995
-# Rounds that try the most promising partners of each document, that many at
-# most, before all others, in a quarter of the nodes each.  They connect a dense
-# group after few comparisons.
-PARTNERS = (4,)
+# The whole collection is a large node, and so are most below it.  Every path
+# starts with this many minima, one after the other, before nodes are looked at.
+DEPTH = 3
+# A node of up to this many documents is compared exhaustively.
+SMALL_NODE = 2048
+# Larger nodes are compared in blocks of about this many documents a side.
+BLOCK = 512
+# Children of a large node in which a pair at the threshold meets, on average.
+WIDTH = 2.5
+LEVELS = 3
 # Documents that may have a duplicate get a longer sketch.  Its share of equal
 # minima has a standard deviation of 0.027 at similarity 0.75; pairs this far
 # below it are not worth a look at the full sets.
@@ -62,46 +59,42 @@ def near_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id", pe
     key are placed each by its own text.  A row without a key is never
     linked: its component is NULL and it is kept.
     """
-    source = docs.select(F.col(key).cast("bigint").alias("id"), F.col(text).cast("binary").alias("text"))
-    sets = stored(source.mapInPandas(_signatures, "id bigint, n_shingles bigint, digest binary, minima binary"), "shingles")
-    unique = stored(
-        sets.where("id is not null and n_shingles > 0")
-        .groupBy("digest").agg(F.min("id").alias("id"), F.first("minima").alias("minima")),
-        "unique-sets",
+    source = docs.select(F.col(key).cast("bigint").alias("key"), F.col(text).cast("binary").alias("text"))
+    sets = stored(source.mapInPandas(_signatures, "key bigint, n_shingles bigint, digest binary, minima binary"), "shingles")
+    unique = (
+        sets.where("key is not null and n_shingles > 0").groupBy("digest").agg(F.min("key").alias("key"), F.first("minima").alias("minima"))
     )
-    nodes = _shared_nodes(unique.select("id", F.explode(_roots()).alias("node")))
-    near = nodes.groupBy("id").count().where(F.col("count") >= LEAST_SHARED).select("id")
-    nodes = stored(nodes.join(near, "id"), "nodes")
-    hashed = source.join(near, "id").mapInPandas(_full_sets, "id bigint, hashes binary, sketch binary")
-    full = stored(hashed.join(unique.select("id", "minima"), "id"), "full-sets")
-
-    pivots = nodes.where("id <> pivot").select(F.col("id").alias("a"), F.col("pivot").alias("b")).distinct()
-    found = connected_components(_confirmed(pivots, full, percent))
-    for wave, most in enumerate(PARTNERS):
-        members = _open_members(nodes.where(F.pmod("node", F.lit(4)) == wave).select("id", "node"), full, found)
-        block = F.pmod(F.xxhash64("id", F.lit(wave)), F.ceil(F.col("size") / SMALL_NODE))
-        more = stored(_confirmed(_compared(members.withColumn("block", block), percent, most), full, percent), "links")
-        if more.isEmpty():
-            break
-        found = _joined(found, more)
-    rest = stored(_remaining_links(nodes, full, found, percent), "links")
-    if not rest.isEmpty():
-        found = _joined(found, rest)
-    owner = (
-        unique.join(found, "id", "left")
-        .select("digest", F.coalesce("component", "id").alias("component_id"))
-    )
-    placed = sets.join(owner, "digest", "left")
-    component = F.coalesce("component_id", "id")
-    return placed.select(
-        F.col("id").alias(key), "n_shingles", F.when(F.col("id").isNotNull(), component).alias("component_id"),
-        F.coalesce(F.col("id") == component, F.lit(True)).alias("kept"),
+    # Keys can repeat, so the search goes by a number for each distinct set.
+    unique = stored(unique.withColumn("id", F.monotonically_increasing_id()), "unique-sets")
+    nodes = stored(_shared(unique.select("id", F.explode(_first_nodes()).alias("node"))), "nodes")
+    near = unique.select("id", "key", "digest").join(nodes.select("id").distinct(), "id")
+    full = stored(source.join(near, "key").mapInPandas(_full_sets, "id bigint, hashes binary, sketch binary"), "full-sets")
+
+    found = _search(nodes, full, unique, percent)
+    placed = unique.join(found, "id", "left").select("digest", "key", F.coalesce("component", "id").alias("component"))
+    lowest = placed.groupBy("component").agg(F.min("key").alias("component_id"))
+    owner = placed.join(lowest, "component").select("digest", "component_id")
+    component = F.coalesce("component_id", "key")
+    return sets.join(owner, "digest", "left").select(
+        F.col("key").alias(key), "n_shingles", F.when(F.col("key").isNotNull(), component).alias("component_id"),
+        F.coalesce(F.col("key") == component, F.lit(True)).alias("kept"),
     )
 
 
-def _joined(found: DataFrame, links: DataFrame) -> DataFrame:
-    """The components after further links.  The known ones enter as one link per document, not with all their links."""
-    return connected_components(found.select(F.col("id").alias("a"), F.col("component").alias("b")).union(links))
+def missed_share(percent: int, branched: int = 0) -> float:
+    """The share of pairs at the threshold that never meet in a node that is compared.
+
+    With ``branched``, all nodes that they share are large and branch that
+    often.  Given the number of shared minima, nodes part them independently.
+    """
+    missed = 0.0
+    for same in range(MINIMA + 1):
+        lost = 0.0
+        for _ in range(branched):
+            lost = (1 - _odds(percent) * (1 - lost)) ** same
+        chance = comb(MINIMA, same) * (percent / 100) ** same * (1 - percent / 100) ** (MINIMA - same)
+        missed += chance * (1 - (same / MINIMA) ** DEPTH * (1 - lost)) ** TREES
+    return missed
 
 
 def _signatures(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -112,83 +105,50 @@ def _signatures(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             hashes = shingle_hashes(text)
             rows.append((len(hashes), xxh3_128_digest(hashes.tobytes()), minhash(hashes, functions).tobytes()))
         out = pd.DataFrame(rows, columns=["n_shingles", "digest", "minima"])
-        yield out.assign(id=batch["id"].astype("Int64").to_numpy())[["id", "n_shingles", "digest", "minima"]]
+        yield out.assign(key=batch["key"].astype("Int64").to_numpy())[["key", "n_shingles", "digest", "minima"]]
 
 
 def _minimum(i: Column) -> Column:
     return F.substring("minima", i * 4 + 1, F.lit(4))
 
 
-def _roots() -> Column:
-    """The first node of a document in each tree."""
-    return F.transform(F.sequence(F.lit(0), F.lit(TREES - 1)), lambda i: F.xxhash64(i, _minimum(i)))
+def _first_nodes() -> Column:
+    """The node of a document in each tree after ``DEPTH`` minima, each chosen by the node above."""
+    nodes = F.transform(F.sequence(F.lit(0), F.lit(TREES - 1)), lambda tree: F.xxhash64(tree))
+    for _ in range(DEPTH):
+        nodes = F.transform(nodes, lambda node: F.xxhash64(node, _minimum(F.pmod(node, F.lit(MINIMA)).cast("int"))))
+    return nodes
 
 
 def _odds(percent: int) -> float:
-    """The chance to pick a minimum with which a pair at the threshold keeps one shared child on average."""
-    return min(1.0, 100 / (percent * MINIMA))
-
-
-def _first_odds(percent: int) -> float:
-    """The chance to pick a minimum at first nodes, which branch more widely to reach ``RECALL``.
-
-    At very low thresholds even picking every minimum falls short of it.
-    """
-    odds = _odds(percent)
-    while odds < 1 and missed_share(percent, odds) > 1 - RECALL:
-        odds = min(1.0, 1.05 * odds)
-    return odds
-
+    """The chance to pick a minimum with which a pair at the threshold shares ``WIDTH`` children on average."""
+    return min(1.0, 100 * WIDTH / (percent * MINIMA))
 
-def missed_share(percent: int, first_odds: float) -> float:
-    """The share of pairs at the threshold that are never compared when all their shared nodes are large.
 
-    A node can pick no minimum that the pair shares, and then loses it.  Given
-    the number of shared minima, nodes do so independently of each other.
-    """
-    missed = 0.0
-    for same in range(MINIMA + 1):
-        lost = 0.0
-        for odds in [_odds(percent)] * (LEVELS - 1) + [first_odds]:
-            lost = (1 - odds * (1 - lost)) ** same
-        trees = sum(comb(same, n) * comb(MINIMA - same, TREES - n) * lost**n for n in range(TREES + 1)) / comb(MINIMA, TREES)
-        missed += comb(MINIMA, same) * (percent / 100) ** same * (1 - percent / 100) ** (MINIMA - same) * trees
-    return missed
-
-
-def _children(odds: float) -> Column:
-    """The next nodes below ``node``, which picks each minimum with a chance of ``odds``.
-
-    The choice depends on the node alone, so similar documents follow the same
-    picks.
-    """
+def _children(percent: int) -> Column:
+    """The next nodes below ``node``.  The choice depends on the node alone, so similar documents follow the same picks."""
     picks = F.filter(
         F.sequence(F.lit(0), F.lit(MINIMA - 1)),
-        lambda i: F.pmod(F.xxhash64(F.col("node"), i), F.lit(1_000_000)) < round(1_000_000 * odds),
+        lambda i: F.pmod(F.xxhash64(F.col("node"), i), F.lit(1_000_000)) < round(1_000_000 * _odds(percent)),
     )
     return F.transform(picks, lambda i: F.xxhash64(F.col("node"), i, _minimum(i)))
 
 
-def _shared_nodes(members: DataFrame) -> DataFrame:
-    """The members of nodes that hold several documents, with the node's size and pivot.
-
-    The pivot has the lowest hash of all members, so a group of similar
-    documents has the same pivot in most trees.
-    """
-    sizes = (
-        members.groupBy("node")
-        .agg(F.count(F.lit(1)).alias("size"), F.min(F.struct(F.xxhash64("id"), "id"))["id"].alias("pivot"))
-        .where("size > 1")
-    )
-    return members.join(sizes, "node")
+def _shared(members: DataFrame) -> DataFrame:
+    """The members of nodes that hold several documents."""
+    sizes = members.groupBy("node").count().where("count > 1").select("node")
+    return members.join(sizes, "node").select("id", "node")
 
 
 def _full_sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     functions = hash_functions(SKETCH, seed=13)
     for batch in batches:
-        sets = [shingle_hashes(t) for t in batch["text"]]
-        sketches = [minhash(s, functions).astype(np.uint16).tobytes() for s in sets]
-        yield pd.DataFrame({"id": batch["id"], "hashes": [s.tobytes() for s in sets], "sketch": sketches})
+        rows = []
+        for number, text, digest in zip(batch["id"], batch["text"], batch["digest"], strict=True):
+            hashes = shingle_hashes(text)
+            if xxh3_128_digest(hashes.tobytes()) == digest:
+                rows.append((number, hashes.tobytes(), minhash(hashes, functions).astype(np.uint16).tobytes()))
+        yield pd.DataFrame(rows, columns=["id", "hashes", "sketch"])
 
 
 def _confirmed(pairs: DataFrame, full: DataFrame, percent: int) -> DataFrame:
@@ -205,121 +165,123 @@ def _confirmed(pairs: DataFrame, full: DataFrame, percent: int) -> DataFrame:
     return pairs.join(one, "a").join(other, "b").mapInPandas(check, "a bigint, b bigint")
 
 
+def _search(nodes: DataFrame, full: DataFrame, unique: DataFrame, percent: int) -> DataFrame:
+    """Columns ``id`` and ``component`` of all documents linked to another.
+
+    A quarter of the nodes, then all of them, offer the pairs that would connect
+    them best.  After that every alike pair that is still apart is examined in
+    small nodes and in those with few strays.  The others branch, and pairs
+    that meet again there are not examined twice.
+    """
+    tried = []
+    found = connected_components(nodes.select(F.col("id").alias("a"), F.col("id").alias("b")).limit(0))
+    for level in range(LEVELS + 1):
+        for part in ([F.pmod("node", F.lit(4)) == 0, F.lit(True)]):
+            members = _open_members(nodes.where(part), full, found)
+            dealt = members.withColumn("block", F.pmod(F.xxhash64("id"), F.ceil(F.col("size") / BLOCK)))
+            found = _joined(found, _confirmed(_compared(dealt, percent, best=True), full, percent))
+        members = stored(_open_members(nodes, full, found), "open-nodes")
+        few = (F.col("size") <= SMALL_NODE) | (F.col("strays") <= BLOCK)
+        ended = members if level == LEVELS else members.where(few)
+        pairs = _compared(met_in_blocks(ended), percent)
+        for earlier in tried:
+            pairs = pairs.join(earlier, ["a", "b"], "left_anti")
+        tried.append(stored(pairs, "pairs"))
+        found = _joined(found, _confirmed(tried[-1], full, percent))
+        large = members.where(~few)
+        if level == LEVELS or large.isEmpty():
+            return found
+        branched = large.join(unique.select("id", "minima"), "id").select("id", F.explode(_children(percent)).alias("node"))
+        nodes = stored(_shared(branched), "nodes")
+        discard(members)
+
+
+def _joined(found: DataFrame, links: DataFrame) -> DataFrame:
+    """The components after further links.  The known ones enter as one link per document, not with all their links."""
+    merged = connected_components(found.select(F.col("id").alias("a"), F.col("component").alias("b")).union(links))
+    discard(found)
+    return merged
+
+
 def _open_members(members: DataFrame, full: DataFrame, found: DataFrame) -> DataFrame:
     """The members of nodes whose documents are not all connected yet.
 
-    Adds the document's component, minima and sketch, the node's size, its largest
+    Adds the document's component and sketch, the node's size, its largest
     component ``main`` and the number of ``strays`` outside that.
     """
-    known = full.join(found, "id", "left").select("id", "minima", "sketch", F.coalesce("component", "id").alias("component"))
-    parts = members.join(known.select("id", "component"), "id").groupBy("node", "component").count()
+    placed = members.join(found, "id", "left").select("id", "node", F.coalesce("component", "id").alias("component"))
+    parts = placed.groupBy("node", "component").count()
     nodes = parts.groupBy("node").agg(
         F.sum("count").alias("size"), F.max(F.struct("count", "component")).alias("largest"), F.count(F.lit(1)).alias("parts")
     )
     nodes = nodes.where("parts > 1").select(
         "node", "size", F.col("largest.component").alias("main"), (F.col("size") - F.col("largest.count")).alias("strays")
     )
-    return members.join(nodes, "node").join(known, "id")
+    return placed.join(nodes, "node").join(full.select("id", "sketch"), "id")
+
+
+def met_in_blocks(members: DataFrame) -> DataFrame:
+    """The members of each node with a ``block``, so that each document outside the main component meets all others in one.
+
+    A small node is one block.  In a larger one, members are dealt into rows and
+    strays into columns, and every row meets every column in a block of its own.
+    """
+    small = members.where(F.col("size") <= SMALL_NODE).withColumn("block", F.lit(0).cast("bigint"))
+    large = members.where(F.col("size") > SMALL_NODE)
+    rows, columns = F.ceil(F.col("size") / BLOCK), F.ceil(F.col("strays") / BLOCK)
 
+    def numbers(count: Column) -> Column:
+        return F.sequence(F.lit(0).cast("bigint"), count - 1)
 
-def _compared(members: DataFrame, percent: int, most: int | None = None) -> DataFrame:
+    own = large.withColumn("block", F.explode(F.transform(numbers(columns), lambda c: F.pmod(F.xxhash64("id"), rows) * columns + c)))
+    strays = large.where("component <> main")
+    strays = strays.withColumn("block", F.explode(F.transform(numbers(rows), lambda r: r * columns + F.pmod(F.xxhash64("id"), columns))))
+    return small.unionByName(own).unionByName(strays)
+
+
+def _compared(members: DataFrame, percent: int, best: bool = False) -> DataFrame:
     """Pairs of unconnected documents within a node's block whose sketches are alike.
 
-    With ``most``, each document outside the node's main component is paired
-    with that many of its most similar documents only.
+    With ``best``, only the most similar pairs that would connect the block.
     """
     least = percent / 100 - SLACK
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             out = [np.empty((0, 2), np.int64)]
-            for main, docs in zip(batch["main"], batch["docs"], strict=True):
+            for docs in batch["docs"]:
                 ids = np.array([d["id"] for d in docs], np.int64)
                 parts = np.array([d["component"] for d in docs], np.int64)
                 sketches = np.frombuffer(b"".join(d["sketch"] for d in docs), np.uint16).reshape(len(ids), -1)
-                shared = (sketches[:, None] == sketches).mean(axis=2)
-                shared[parts[:, None] == parts] = 0
-                if most:
-                    shared[parts == main] = 0
-                if most and len(ids) > most:
-                    shared[shared < np.partition(shared, -most, axis=1)[:, -most, None]] = 0
-                a, b = np.nonzero(shared >= least)
+                alike = np.array([(sketches == own).mean(axis=1) for own in sketches])
+                if best:
+                    a, b = connecting_pairs(alike, parts, least)
+                else:
+                    a, b = np.nonzero((alike >= least) & (parts[:, None] > parts))
                 out.append(np.stack([np.maximum(ids[a], ids[b]), np.minimum(ids[a], ids[b])], axis=1))
             yield pd.DataFrame(np.unique(np.concatenate(out), axis=0), columns=["a", "b"])
 
-    grouped = members.groupBy("node", "block", "main").agg(F.collect_list(F.struct("id", "component", "sketch")).alias("docs"))
-    return grouped.select("main", "docs").mapInPandas(compare, "a bigint, b bigint").distinct()
-
-
-def _remaining_links(nodes: DataFrame, full: DataFrame, found: DataFrame, percent: int) -> DataFrame:
-    """Links between documents that share a node and are not connected: every alike pair is examined.
-
-    Small nodes are compared exhaustively, and large nodes branch until they
-    are small.  A large node with few strays is one group of similar documents
-    that branching would not part; there each stray is compared with all.
-    """
-    pairs, links = None, None
-    members = nodes.select("id", "node")
-    for level in range(LEVELS + 1):
-        members = stored(_open_members(members, full, found), "open-nodes")
-        small = _compared(members.where(F.col("size") <= SMALL_NODE).withColumn("block", F.lit(0)), percent)
-        pairs = small if pairs is None else pairs.union(small)
-        large = members.where(F.col("size") > SMALL_NODE)
-        grouped = large if level == LEVELS else large.where(F.col("strays") <= SMALL_NODE)
-        if not grouped.isEmpty():
-            near = _stray_links(grouped, full, percent)
-            links = near if links is None else links.union(near)
-        branching = large.where(F.col("strays") > SMALL_NODE)
-        if level == LEVELS or branching.isEmpty():
-            break
-        odds = _odds(percent) if level else _first_odds(percent)
-        members = branching.select("id", F.explode(_children(odds)).alias("node"))
-    confirmed = _confirmed(pairs.distinct(), full, percent)
-    return confirmed if links is None else confirmed.union(links)
-
-
-def _stray_links(members: DataFrame, full: DataFrame, percent: int) -> DataFrame:
-    """Links of the documents outside a node's main component, each compared with the whole node.
-
-    One link to a component is enough.
-    """
-    least = percent / 100 - SLACK
-
-    def compare(block: pd.DataFrame) -> pd.DataFrame:
-        sketches = np.frombuffer(b"".join(block["sketch"]), np.uint16).reshape(len(block), -1)
-        ids, parts = block["id"].to_numpy(), block["component"].to_numpy()
-        sets = [np.frombuffer(h, np.uint64) for h in block["hashes"]]
-        own = ~block["stray"].to_numpy()
-        links = []
-        for i in np.flatnonzero(~own):
-            shared = (sketches == sketches[i]).mean(axis=1)
-            linked = {parts[i]}
-            for j in np.argsort(-shared, kind="stable"):
-                if shared[j] < least:
-                    break
-                if own[j] and parts[j] not in linked and jaccard_at_least(sets[i], sets[j], percent):
-                    linked.add(parts[j])
-                    links.append((ids[i], ids[j]))
-        return pd.DataFrame(links, columns=["a", "b"], dtype=np.int64)
-
-    met = met_in_blocks(members.join(full.select("id", "hashes"), "id"))
-    return met.groupBy("node", "row", "column").applyInPandas(compare, "a bigint, b bigint").distinct()
+    grouped = members.groupBy("node", "block").agg(F.collect_list(F.struct("id", "component", "sketch")).alias("docs"))
+    return grouped.select("docs").mapInPandas(compare, "a bigint, b bigint").distinct()
 
 
-def met_in_blocks(members: DataFrame) -> DataFrame:
-    """Every member of a node, and again as ``stray`` when outside the main component, for each block it is in.
+def connecting_pairs(alike: np.ndarray, parts: np.ndarray, least: float) -> tuple[np.ndarray, np.ndarray]:
+    """The pairs of a maximum spanning forest over components, of likeness ``least`` or more.
 
-    Members are dealt into rows and strays into columns.  Every row meets every
-    column in a block of its own, so no block grows with the node.
+    The tree grows by the document most alike to any in it.  Documents of one
+    component count as connected.
     """
-
-    def blocks(number: str) -> Column:
-        return F.sequence(F.lit(0).cast("bigint"), F.ceil(F.col(number) / BLOCK) - 1)
-
-    def part(number: str) -> Column:
-        return F.pmod(F.xxhash64("id"), F.ceil(F.col(number) / BLOCK))
-
-    own = members.withColumns({"stray": F.lit(False), "row": part("size"), "column": F.explode(blocks("strays"))})
-    strays = members.where("component <> main")
-    strays = strays.withColumns({"stray": F.lit(True), "row": F.explode(blocks("size")), "column": part("strays")})
-    return own.unionByName(strays).select("node", "row", "column", "stray", "id", "component", "sketch", "hashes")
+    weights = np.where(parts[:, None] == parts, 2.0, alike)
+    highest, to = weights[0].copy(), np.zeros(len(parts), np.int64)
+    outside = np.ones(len(parts), bool)
+    outside[0] = False
+    pairs = []
+    for _ in range(len(parts) - 1):
+        new = int(np.where(outside, highest, -1).argmax())
+        if least <= highest[new] <= 1:
+            pairs.append((to[new], new))
+        outside[new] = False
+        closer = weights[new] > highest
+        highest[closer], to[closer] = weights[new][closer], new
+    a, b = np.array(pairs, np.int64).reshape(-1, 2).T
+    return a, b

@@ -14,7 +14,7 @@ from ftegrid.llm import fingerprints, licenses, packing, queries, sharding, url_
 from ftegrid.llm.components import connected_components
 from ftegrid.llm.embedding_duplicates import near_duplicate_vectors
 from ftegrid.llm.mixing import mix_sources, shuffled_index, word_count
-from ftegrid.llm.near_duplicates import BLOCK, met_in_blocks, near_duplicates
+from ftegrid.llm.near_duplicates import BLOCK, connecting_pairs, met_in_blocks, missed_share, near_duplicates
 from ftegrid.llm.numbering import leading_bits, running_total
 from ftegrid.llm.quality import fit_quality
 from ftegrid.llm.toxicity import fit_toxicity
@@ -98,13 +98,25 @@ def test_near_copies_within_a_passage_shared_by_hundreds(spark):
 
 
 def test_strays_meet_all_members_in_bounded_blocks(spark):
-    columns = ["id", "id AS component", "0L AS node", "0L AS main", "3000L AS size", "2999L AS strays", "'' AS sketch", "'' AS hashes"]
-    met = met_in_blocks(spark.range(3000).selectExpr(*columns)).collect()
-    blocks = defaultdict(lambda: ([], []))
-    for r in met:
-        blocks[r["row"], r["column"]][r["stray"]].append(r["id"])
-    assert max(len(own) + len(strays) for own, strays in blocks.values()) <= 3 * BLOCK
-    assert len({(s, o) for own, strays in blocks.values() for s in strays for o in own}) == 2999 * 3000
+    columns = ["id", "IF(id < 1500, 0, id) AS component", "0L AS node", "0L AS main", "3000L AS size", "1500L AS strays", "'' AS sketch"]
+    blocks = defaultdict(set)
+    for r in met_in_blocks(spark.range(3000).selectExpr(*columns)).collect():
+        blocks[r["block"]].add(r["id"])
+    assert max(map(len, blocks.values())) <= 3 * BLOCK
+    met = {(a, b) for ids in blocks.values() for a in ids if a >= 1500 for b in ids if a != b}
+    assert len(met) == 1500 * 2999
+
+
+def test_share_of_missed_pairs():
+    assert missed_share(75) < 0.0005 and missed_share(75, branched=3) < 0.001
+
+
+def test_connecting_pairs_span_all_components():
+    alike = np.array([[1, 0.9, 0.8, 0.1, 0.7], [0.9, 1, 0.95, 0, 0.6], [0.8, 0.95, 1, 0, 0.2], [0.1, 0, 0, 1, 0.3], [0.7, 0.6, 0.2, 0.3, 1]])
+    a, b = connecting_pairs(alike, np.arange(5), 0.65)
+    assert {frozenset(p) for p in zip(a.tolist(), b.tolist(), strict=True)} == {frozenset(p) for p in [(0, 1), (1, 2), (0, 4)]}
+    a, b = connecting_pairs(alike, np.array([0, 0, 0, 3, 3]), 0.65)
+    assert [{*p} for p in zip(a.tolist(), b.tolist(), strict=True)] == [{0, 4}]
 
 
 def test_near_duplicate_vectors_match_brute_force(spark):
