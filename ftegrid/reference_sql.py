@@ -473,6 +473,8 @@ SELECT cal_date, day_number, source_db, person_id, school_id, fte, DATE '2027-01
 FROM fte_snapshots WHERE extract_date = DATE '2027-01-03'
 """
 
+TARGET_RESTORE = f"SELECT * FROM ({REPLACE_SNAPSHOT}) WHERE extract_date <> DATE '2027-01-03'"
+
 SNAPSHOT_RETENTION = """
 SELECT * FROM fte_snapshots WHERE extract_date IN
   (SELECT DISTINCT extract_date FROM fte_snapshots ORDER BY extract_date DESC LIMIT 3)

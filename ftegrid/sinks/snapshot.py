@@ -1,19 +1,13 @@
-"""The daily FTE target: a catalog table partitioned by ``extract_date``.
+"""The daily FTE target: a versioned table with one snapshot per ``extract_date``.
 
-Every nightly run owns one partition (its extract date).  Changes to a date
-are made by writing the new rows to a fresh folder first and then pointing
-the partition at it with one catalog statement (``ALTER TABLE ... PARTITION
-... SET LOCATION``, or ``ADD PARTITION`` the first time).  So:
+Every nightly run owns one extract date.  All changes go through
+``ftegrid.sinks.versions``: new rows are written first and take effect with one
+catalog statement, over as many dates as the change concerns.  So:
 
-* a failure while computing or writing leaves the target untouched (the
-  rows are staged before anything changes);
-* readers of the table see a date either wholly old or wholly new;
-* a rerun with the same run date replaces the same partition again, so it
-  ends as one clean run would.
-
-Folders superseded by a swap are left in place (a reader may still be
-scanning them); they live under the staging root and can be removed by a
-housekeeping job once no reader uses them.
+* a failure or stop at any point leaves the target as it was or as it should be;
+* a rerun with the same run date replaces the same snapshot again, so it ends
+  as one clean run would;
+* earlier states can be restored until ``versions.clean_up`` frees them.
 
 Values are checked against the target's declared types before anything is
 written: ``fte`` must fit ``DECIMAL(3,2)`` and ``source_db`` ``VARCHAR(40)``,
@@ -23,12 +17,12 @@ else the job raises.
 from __future__ import annotations
 
 import datetime as dt
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ftegrid.functions.schedule import as_target_fte, as_target_tenant
+from ftegrid.sinks import versions
 
 TARGET_COLUMNS = ("cal_date", "day_number", "source_db", "person_id", "school_id", "fte", "extract_date")
 TARGET_TYPES = {
@@ -55,11 +49,8 @@ def _date_text(d: str | dt.date | dt.datetime) -> str:
 
 
 def create_target(spark: SparkSession, table: str, location: str) -> None:
-    """Declare the target once (kept as it is when it already exists)."""
-    spark.sql(
-        f"CREATE TABLE IF NOT EXISTS {table} ({TARGET_DDL}) USING parquet "
-        f"PARTITIONED BY (extract_date) LOCATION '{location}'"
-    )
+    """Declare the target once (kept as it is when it already exists), with all its rows under ``location``."""
+    versions.create(spark, table, TARGET_DDL, location)
 
 
 def conform(rows: DataFrame) -> DataFrame:
@@ -87,128 +78,62 @@ def conform(rows: DataFrame) -> DataFrame:
 
 def append_rows(rows: DataFrame, table: str) -> None:
     """Append rows by column name; nothing stored is removed or deduplicated."""
-    conform(rows).write.insertInto(table)
+    spark = rows.sparkSession
+    versions.change(spark, table, set(), versions.write(spark, table, conform(rows)))
 
 
 def insert_select(spark: SparkSession, table: str, query: str, **frames: DataFrame) -> None:
-    """``INSERT INTO table (listed columns) <query>``: values go to columns by the list.
+    """Append the result of a query, whose columns are taken in the order of the target's.
 
     ``query`` may name DataFrames passed as keyword arguments in braces, e.g.
     ``SELECT ... FROM {banded}``.
     """
-    cols = ", ".join(TARGET_COLUMNS)
-    spark.sql(f"INSERT INTO {table} ({cols}) {query}", **frames)
+    append_rows(spark.sql(query, **frames).toDF(*TARGET_COLUMNS), table)
 
 
 def read_target(spark: SparkSession, table: str) -> DataFrame:
-    spark.catalog.refreshTable(table)
     return spark.table(table).select(*TARGET_COLUMNS)
 
 
-def _partitions(spark: SparkSession, table: str) -> set[str]:
-    rows = spark.sql(f"SHOW PARTITIONS {table}").collect()
-    return {r[0].split("=", 1)[1] for r in rows}
-
-
-def stage_rows(rows: DataFrame, staging_root: str, run_date: str) -> str:
-    """Write the rows of one date (without the partition column) into a new folder; return it."""
-    folder = f"{staging_root.rstrip('/')}/extract_date={run_date}-{uuid.uuid4().hex[:12]}"
-    conform(rows).drop("extract_date").write.mode("errorifexists").parquet(folder)
-    return folder
-
+def _stored(spark: SparkSession, table: str) -> set[versions.Piece]:
+    return versions.pieces(spark, table, versions.current(spark, table))
 
-def _point_at(spark: SparkSession, table: str, day: str, folder: str) -> None:
-    spec = f"PARTITION (extract_date = DATE '{day}')"
-    if day in _partitions(spark, table):
-        spark.sql(f"ALTER TABLE {table} {spec} SET LOCATION '{folder}'")
-    else:
-        spark.sql(f"ALTER TABLE {table} ADD {spec} LOCATION '{folder}'")
-    spark.catalog.refreshTable(table)
 
-
-def swap_partition(spark: SparkSession, table: str, run_date: str, folder: str) -> None:
-    """Point the partition of ``run_date`` at ``folder`` in one catalog statement."""
-    _point_at(spark, table, run_date, folder)
-
-
-def replace_snapshot(
-    spark: SparkSession, table: str, rows: DataFrame, run_date: str | dt.date, staging_root: str
-) -> None:
+def replace_snapshot(spark: SparkSession, table: str, rows: DataFrame, run_date: str | dt.date) -> None:
     """Replace every row of ``run_date`` with ``rows`` (all stamped with that date), atomically.
 
     An empty ``rows`` still clears the date.  Rows stamped with another date
     make the job fail before anything changes.
     """
     day = _date_text(run_date)
-    checked = rows.withColumn(
-        "extract_date",
-        F.when(
-            F.col("extract_date") == F.lit(day).cast("date"), F.col("extract_date")
-        ).otherwise(F.raise_error(F.lit(f"row not stamped with extract date {day}")).cast("date")),
-    )
-    folder = stage_rows(checked, staging_root, day)
-    swap_partition(spark, table, day, folder)
+    stamped = F.col("extract_date") == F.lit(day).cast("date")
+    wrong = F.raise_error(F.lit(f"row not stamped with extract date {day}")).cast("date")
+    fresh = versions.write(spark, table, conform(rows.withColumn("extract_date", F.when(stamped, F.col("extract_date")).otherwise(wrong))))
+    versions.change(spark, table, {p for p in _stored(spark, table) if p[0] == day}, fresh)
 
 
-def delete_where(
-    spark: SparkSession, table: str, predicate: str, staging_root: str
-) -> None:
-    """Remove the rows for which ``predicate`` (SQL over the target's columns) is true.
+def delete_where(spark: SparkSession, table: str, predicate: str) -> None:
+    """Remove the rows for which ``predicate`` (SQL over the target's columns) is true, as one change.
 
     Rows where it is false or NULL stay.  Only dates that hold a matching row
-    are rewritten, all of them before the first one is swapped in.  When a
-    swap fails, the dates swapped before it are pointed back at their old
-    rows, so the error leaves the target as it was.
+    are rewritten.
     """
     target = read_target(spark, table)
     hit = F.coalesce(F.expr(predicate), F.lit(False))
-    touched = [
-        _date_text(r[0])
-        for r in target.where(hit).select("extract_date").distinct().collect()
-    ]
-    staged = []
-    for day in touched:
-        of_day = target.where(F.col("extract_date") == F.lit(day).cast("date"))
-        kept = of_day.where(~hit)
-        staged.append((day, _location(spark, table, day), stage_rows(kept, staging_root, day)))
-    swapped = []
-    try:
-        for day, old, folder in staged:
-            swapped.append((day, old))
-            swap_partition(spark, table, day, folder)
-    except Exception:
-        for day, old in swapped:
-            _point_at(spark, table, day, old)
-        raise
-
-
-def _location(spark: SparkSession, table: str, day: str) -> str:
-    """The folder that holds the rows of one date."""
-    described = spark.sql(f"DESCRIBE TABLE EXTENDED {table} PARTITION (extract_date = DATE '{day}')").collect()
-    places = [r.data_type for r in described if r.col_name == "Location"]
-    return places[0]
-
-
-def drop_dates(spark: SparkSession, table: str, dates: list[str], staging_root: str) -> None:
-    """Remove all rows of whole extract dates in one catalog statement.
-
-    The dates then get new, empty folders under ``staging_root``.  Rows that
-    are appended to such a date later never meet the files of the old ones.
-    """
-    if not dates:
-        return
-    parts = [f"PARTITION (extract_date = DATE '{d}')" for d in dates]
-    spark.sql(f"ALTER TABLE {table} DROP IF EXISTS {', '.join(parts)}")
-    fresh = [f"{p} LOCATION '{staging_root.rstrip('/')}/emptied-{uuid.uuid4().hex[:12]}'" for p in parts]
-    spark.sql(f"ALTER TABLE {table} ADD {' '.join(fresh)}")
-    spark.catalog.refreshTable(table)
-
-
-def keep_latest(spark: SparkSession, table: str, k: int, staging_root: str) -> None:
-    """Keep the k latest extract dates that hold rows and remove the older ones."""
-    held = read_target(spark, table).select("extract_date").distinct().collect()
-    dates = sorted((_date_text(r[0]) for r in held), reverse=True)
-    drop_dates(spark, table, dates[k:], staging_root)
+    touched = {_date_text(r[0]) for r in target.where(hit).select("extract_date").distinct().collect()}
+    if touched:
+        kept = target.where(F.col("extract_date").isin([dt.date.fromisoformat(d) for d in touched]) & ~hit)
+        fresh = versions.write(spark, table, kept)
+        versions.change(spark, table, {p for p in _stored(spark, table) if p[0] in touched}, fresh)
+
+
+def keep_latest(spark: SparkSession, table: str, k: int) -> None:
+    """Keep the k latest extract dates that hold rows and remove the older ones, as one change."""
+    stored = _stored(spark, table)
+    kept = sorted({day for day, _ in stored})[-k:] if k else []
+    old = {p for p in stored if p[0] not in kept}
+    if old:
+        versions.change(spark, table, old, set())
 
 
 def create_from_frame(rows: DataFrame, table: str, location: str) -> None:

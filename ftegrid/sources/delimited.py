@@ -6,20 +6,20 @@ written:
 * NULL is an empty, unquoted field; an empty string is written quoted (``""``)
   and read back as an empty string, not NULL;
 * quotes inside values are doubled (RFC 4180), and values with the
-  separator, quotes or line breaks are quoted; leading and trailing blanks
-  are kept;
+  separator or quotes are quoted; leading and trailing blanks are kept;
+* a value holds no line break unless both sides say ``multi_line``, so that
+  large files can be cut at line ends and read in parallel;
 * timestamps carry microseconds (``yyyy-MM-dd HH:mm:ss.SSSSSS``), doubles
   their shortest exact decimal form.
 
-Every part file starts with the header, so a folder of parts reads back in
-parallel, one split per file.
+Every part file starts with the header, so a folder of parts reads back in parallel.
 """
 
 from __future__ import annotations
 
 import re
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
@@ -40,8 +40,11 @@ _COMMON = {
 }
 
 
-def write_delimited(df: DataFrame, path: str, sep: str = ";", mode: str = "errorifexists") -> None:
-    """Write ``df`` as a folder of separated text files, each with a header line."""
+def write_delimited(df: DataFrame, path: str, sep: str = ";", mode: str = "errorifexists", multi_line: bool = False) -> None:
+    """Write ``df`` as a folder of separated text files, each with a header line.
+
+    A line break inside a value fails the job unless ``multi_line`` allows it.
+    """
     guarded = []
     for field in df.schema.fields:
         c = F.col(field.name)
@@ -50,6 +53,8 @@ def write_delimited(df: DataFrame, path: str, sep: str = ";", mode: str = "error
                 c == F.lit(_EMPTY_MARK),
                 F.raise_error(F.lit(f"value of {field.name} equals the reserved empty-field mark")),
             ).otherwise(c)
+            if not multi_line:
+                c = F.when(c.rlike("[\r\n]"), F.raise_error(F.lit(f"line break in a value of {field.name}"))).otherwise(c)
         guarded.append(c.alias(field.name))
     writer = df.select(*guarded).write.mode(mode).options(**{**_COMMON, "sep": sep, "emptyValue": '""'})
     writer.csv(path)
@@ -66,42 +71,46 @@ def _restore_empty(df: DataFrame) -> DataFrame:
 
 
 def read_delimited(
-    spark: SparkSession,
-    path: str,
-    schema: StructType | str | None = None,
-    sep: str = ";",
-    known_types: dict[str, str] | None = None,
+    spark: SparkSession, path: str, schema: StructType | str | None = None, sep: str = ";", multi_line: bool = False
 ) -> DataFrame:
     """Read separated text with a header line.
 
     With ``schema`` the header must name the schema's columns (checked, not
-    bound by position).  Without it, types are inferred from the values (a
-    full pass over the files; give a schema for large inputs) with zone-less
-    timestamps; ``known_types`` then widens columns whose type is known
-    elsewhere, e.g. ids that happen to fit in 32 bits but are 64-bit keys.
+    bound by position).  Without it, each column's type follows from its values
+    (``inferred_types``), which takes one more pass over the files.  Files whose
+    values hold line breaks need ``multi_line`` and are read in one task each.
     """
-    reader = spark.read.options(**{**_COMMON, "sep": sep, "multiLine": "true", "emptyValue": _EMPTY_MARK})
+    reader = spark.read.options(**{**_COMMON, "sep": sep, "multiLine": str(multi_line).lower(), "emptyValue": _EMPTY_MARK})
     if schema is not None:
-        df = reader.schema(schema).option("enforceSchema", "false").csv(path)
-    else:
-        previous = spark.conf.get("spark.sql.timestampType", None)
-        spark.conf.set("spark.sql.timestampType", "TIMESTAMP_NTZ")
-        try:
-            df = reader.option("inferSchema", "true").csv(path)
-        finally:
-            if previous is None:
-                spark.conf.unset("spark.sql.timestampType")
-            else:
-                spark.conf.set("spark.sql.timestampType", previous)
-    df = _restore_empty(df)
-    if known_types:
-        df = df.select(
-            *[
-                F.col(c).cast(known_types[c]).alias(c) if c in known_types else F.col(c)
-                for c in df.columns
-            ]
-        )
-    return df
+        return _restore_empty(reader.schema(schema).option("enforceSchema", "false").csv(path))
+    text = _restore_empty(reader.csv(path))
+    types = inferred_types(text)
+    return text.select(*[F.col(f"`{c}`").cast(types[c]).alias(c) for c in text.columns])
+
+
+_WHOLE, _TIME, _TEXT = 1, 2, 4
+
+
+def inferred_types(text: DataFrame) -> dict[str, str]:
+    """The narrowest type that holds all non-empty values of each text column without changing any.
+
+    * whole numbers of up to 64 bits: BIGINT.  ``007`` or ``+7`` are text, as
+      they would not read back the same;
+    * ``yyyy-MM-dd HH:mm:ss.SSSSSS``: a zone-less timestamp;
+    * anything else, mixtures and columns without a value: STRING.
+
+    Each value is one of these kinds, and a column has all kinds of its values.
+    """
+
+    def kinds(c: str) -> Column:
+        value = F.col(f"`{c}`")
+        whole = value.rlike(r"^(0|-?[1-9][0-9]*)$") & value.try_cast("bigint").isNotNull()
+        time = value.rlike(r"^\d{4}-\d\d-\d\d \d\d:\d\d:\d\d\.\d{6}$") & value.try_cast("timestamp_ntz").isNotNull()
+        kind = F.when(whole, _WHOLE).when(time, _TIME).when(value != "", _TEXT)
+        return F.bit_or(kind).alias(c)
+
+    found = text.agg(*[kinds(c) for c in text.columns]).first()
+    return {c: {_WHOLE: "bigint", _TIME: "timestamp_ntz"}.get(kind, "string") for c, kind in zip(text.columns, found, strict=True)}
 
 
 # Header names of the hours-to-FTE band file, mapped to our column names.

@@ -28,23 +28,44 @@ def test_round_trip_keeps_nulls_blanks_and_separators(spark):
     schema = "id bigint, s string, h double, d date, ts timestamp_ntz"
     df = spark.createDataFrame(rows, schema)
     path = fresh("out")
-    delimited.write_delimited(df.repartition(3), path)
-    back = delimited.read_delimited(spark, path, schema=df.schema)
+    delimited.write_delimited(df.repartition(3), path, multi_line=True)
+    back = delimited.read_delimited(spark, path, schema=df.schema, multi_line=True)
     assert sorted(back.collect(), key=lambda r: r.id) == sorted(df.collect(), key=lambda r: r.id)
 
 
-def test_inferred_types_with_known_widening(spark):
-    df = spark.createDataFrame(
-        [(7000001, 3, "KC_B ", dt.datetime(2025, 3, 1, 12, 30, 0, 5)), (7000002, None, None, None)],
-        "detail_id bigint, day_number int, source_db string, loaded_at timestamp_ntz",
-    )
+def test_types_follow_from_all_values(spark):
+    when = "2025-03-01 12:30:00.000005"
+    rows = [
+        ("7", "0", when, "1.5", "2026-01-02", "true", "007", "1", "99999999999999999999", None, "KC_B "),
+        ("-9223372036854775808", None, None, None, None, None, None, when, "1", None, None),
+        (None, "3", "2020-02-29 00:00:00.000000", "2", "3", "1", "8", None, None, None, " kc"),
+    ]
+    names = ["id", "day", "loaded", "decimal", "date", "flag", "code", "mixed", "large", "none", "tenant"]
+    df = spark.createDataFrame(rows, ", ".join(f"{n} string" for n in names))
     path = fresh("detail")
-    delimited.write_delimited(df, path)
-    back = delimited.read_delimited(spark, path, known_types={"detail_id": "bigint"})
-    assert back.schema.simpleString() == (
-        "struct<detail_id:bigint,day_number:int,source_db:string,loaded_at:timestamp_ntz>"
-    )
-    assert sorted(back.collect()) == sorted(df.collect())
+    delimited.write_delimited(df.repartition(3), path)
+    back = delimited.read_delimited(spark, path)
+    assert dict(back.dtypes) == {**dict.fromkeys(names, "string"), "id": "bigint", "day": "bigint", "loaded": "timestamp_ntz"}
+    assert {r.id for r in back.collect()} == {7, -(2**63), None}
+    assert {r.loaded for r in back.collect()} == {dt.datetime(2025, 3, 1, 12, 30, 0, 5), dt.datetime(2020, 2, 29), None}
+    assert {r.tenant for r in back.collect()} == {"KC_B ", " kc", None}
+
+
+def test_large_files_are_cut_at_line_ends(spark):
+    path = fresh("large")
+    delimited.write_delimited(spark.range(200_000).coalesce(1), path)
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "200k")
+    try:
+        back = delimited.read_delimited(spark, path)
+        assert back.rdd.getNumPartitions() > 3 and back.agg({"id": "sum"}).first()[0] == sum(range(200_000))
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+
+
+def test_line_breaks_must_be_allowed(spark):
+    with pytest.raises(Exception, match="line break"):
+        delimited.write_delimited(spark.createDataFrame([("a\nb",)], "s string"), fresh("broken"))
 
 
 def write_text(text: str) -> str:

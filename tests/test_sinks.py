@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ftegrid.functions.schedule import as_target_fte
 from ftegrid.plans import nightly
-from ftegrid.sinks import snapshot
+from ftegrid.sinks import snapshot, versions
 from ftegrid.sinks.tables import read_clean, read_quarantine, write_split
 from tests.golden import golden_tables
 
@@ -26,7 +26,7 @@ def target(spark):
     root = tempfile.mkdtemp(prefix="ftegrid-target-")
     table = f"t_{uuid.uuid4().hex[:10]}"
     snapshot.create_target(spark, table, os.path.join(root, "table"))
-    return spark, table, os.path.join(root, "staging")
+    return spark, table
 
 
 def counts(spark, table):
@@ -35,45 +35,45 @@ def counts(spark, table):
 
 
 def test_rerun_next_day_and_empty_rerun(target):
-    spark, table, staging = target
+    spark, table = target
     t = golden_tables(spark)
-    nightly.load_daily(spark, t, table, staging, DAY1)
-    nightly.load_daily(spark, t, table, staging, DAY1)
+    nightly.load_daily(spark, t, table, DAY1)
+    nightly.load_daily(spark, t, table, DAY1)
     assert counts(spark, table) == {"2024-02-01": 9}
-    nightly.load_daily(spark, t, table, staging, DAY2)
+    nightly.load_daily(spark, t, table, DAY2)
     assert counts(spark, table) == {"2024-02-01": 9, "2024-02-02": 9}
     empty = t.replace(schedule=t.schedule.where(F.lit(False)))
-    nightly.load_daily(spark, empty, table, staging, DAY1)
+    nightly.load_daily(spark, empty, table, DAY1)
     assert counts(spark, table) == {"2024-02-02": 9}
 
 
 def test_failed_rerun_leaves_target_unchanged(target):
-    spark, table, staging = target
+    spark, table = target
     t = golden_tables(spark)
-    nightly.load_daily(spark, t, table, staging, DAY1)
+    nightly.load_daily(spark, t, table, DAY1)
     before = sorted(snapshot.read_target(spark, table).collect())
     broken = t.replace(
         fte_bands=spark.createDataFrame([("0", "12", "0,5")], "min_hours string, max_hours string, fte string")
     )
     with pytest.raises(Exception):
-        nightly.load_daily(spark, broken, table, staging, DAY1)
+        nightly.load_daily(spark, broken, table, DAY1)
     assert sorted(snapshot.read_target(spark, table).collect()) == before
 
 
 def test_values_that_do_not_fit_are_rejected(target):
-    spark, table, staging = target
+    spark, table = target
     row = (dt.date(2024, 1, 1), 1, "A", 1, 1, 10.0, dt.date(2024, 2, 1))
     schema = "cal_date date, day_number int, source_db string, person_id int, school_id int, fte double, extract_date date"
     with pytest.raises(Exception):
         snapshot.append_rows(spark.createDataFrame([row], schema), table)
     long_tenant = (dt.date(2024, 1, 1), 1, "X" * 41, 1, 1, 0.5, dt.date(2024, 2, 1))
     with pytest.raises(Exception):
-        snapshot.replace_snapshot(spark, table, spark.createDataFrame([long_tenant], schema), "2024-02-01", staging)
+        snapshot.replace_snapshot(spark, table, spark.createDataFrame([long_tenant], schema), "2024-02-01")
     assert counts(spark, table) == {}
 
 
 def test_delete_keeps_rows_where_predicate_is_null(target):
-    spark, table, staging = target
+    spark, table = target
     schema = "cal_date date, day_number int, source_db string, person_id int, school_id int, fte double, extract_date date"
     rows = [
         (dt.date(2024, 1, 1), 1, "A", 1, 1, 0.5, dt.date(2024, 2, 1)),
@@ -82,13 +82,13 @@ def test_delete_keeps_rows_where_predicate_is_null(target):
         (dt.date(2024, 1, 2), 2, "A", 1, 1, 0.5, dt.date(2024, 2, 2)),
     ]
     snapshot.append_rows(spark.createDataFrame(rows, schema), table)
-    snapshot.delete_where(spark, table, "person_id = 1", staging)
+    snapshot.delete_where(spark, table, "person_id = 1")
     left = sorted((r.person_id or -1, r.extract_date.day) for r in snapshot.read_target(spark, table).collect())
     assert left == [(-1, 1), (2, 1)]
 
 
 def test_append_matches_columns_by_name(target):
-    spark, table, _ = target
+    spark, table = target
     rows = spark.createDataFrame(
         [(dt.date(2024, 2, 1), 0.5, 7, "A", 1, dt.date(2024, 1, 1), 3)],
         "EXTRACT_DATE date, Fte double, School_Id int, SOURCE_DB string, person_id int, cal_date date, day_number int",
@@ -99,11 +99,11 @@ def test_append_matches_columns_by_name(target):
 
 
 def test_retention_and_create_from_frame(target):
-    spark, table, staging = target
+    spark, table = target
     t = golden_tables(spark)
     for day in ("2024-02-01", "2024-02-02", "2024-02-03"):
-        nightly.load_daily(spark, t, table, staging, f"{day} 06:00:00")
-    snapshot.keep_latest(spark, table, 2, staging)
+        nightly.load_daily(spark, t, table, f"{day} 06:00:00")
+    snapshot.keep_latest(spark, table, 2)
     assert sorted(counts(spark, table)) == ["2024-02-02", "2024-02-03"]
     name = f"copy_{uuid.uuid4().hex[:8]}"
     where = tempfile.mkdtemp(prefix="ftegrid-copy-")
@@ -172,39 +172,87 @@ def test_current_table_resumes_and_ignores_repeated_batches(spark):
 
 
 def load_three_days(target):
-    spark, table, staging = target
+    spark, table = target
     t = golden_tables(spark)
     for day in ("2024-02-01", "2024-02-02", "2024-02-03"):
-        nightly.load_daily(spark, t, table, staging, f"{day} 06:00:00")
-    return spark, table, staging
+        nightly.load_daily(spark, t, table, f"{day} 06:00:00")
+    return spark, table
 
 
 def test_retention_ignores_emptied_dates_and_old_rows_stay_gone(target):
-    spark, table, staging = load_three_days(target)
+    spark, table = load_three_days(target)
     rows = snapshot.read_target(spark, table).where("extract_date = DATE '2024-02-01'").limit(1).collect()
-    snapshot.delete_where(spark, table, "extract_date = DATE '2024-02-03'", staging)
-    snapshot.keep_latest(spark, table, 2, staging)
+    snapshot.delete_where(spark, table, "extract_date = DATE '2024-02-03'")
+    snapshot.keep_latest(spark, table, 2)
     assert counts(spark, table) == {"2024-02-01": 9, "2024-02-02": 9}
-    snapshot.keep_latest(spark, table, 1, staging)
+    snapshot.keep_latest(spark, table, 1)
     snapshot.append_rows(spark.createDataFrame(rows, snapshot.read_target(spark, table).schema), table)
     assert counts(spark, table) == {"2024-02-01": 1, "2024-02-02": 9}
 
 
-def test_failed_delete_over_two_dates_changes_nothing(target, monkeypatch):
-    spark, table, staging = load_three_days(target)
-    before = snapshot.read_target(spark, table).collect()
-    swap, calls = snapshot.swap_partition, []
+def stop(*args):
+    raise RuntimeError("stopped")
 
-    def failing(*args):
-        calls.append(args)
-        if len(calls) == 2:
-            raise RuntimeError("stopped")
-        swap(*args)
 
-    monkeypatch.setattr(snapshot, "swap_partition", failing)
-    with pytest.raises(RuntimeError):
-        snapshot.delete_where(spark, table, "extract_date > DATE '2024-02-01'", staging)
-    assert sorted(snapshot.read_target(spark, table).collect()) == sorted(before)
+@pytest.mark.parametrize("step", ["_declare", "_switch"])
+def test_stopped_changes_over_several_dates_change_nothing(target, monkeypatch, step):
+    spark, table = load_three_days(target)
+    before = sorted(snapshot.read_target(spark, table).collect())
+    with monkeypatch.context() as patched:
+        patched.setattr(versions, step, stop)
+        for change in (lambda: snapshot.delete_where(spark, table, "extract_date > DATE '2024-02-01'"), lambda: snapshot.keep_latest(spark, table, 1)):
+            with pytest.raises(RuntimeError):
+                change()
+    assert sorted(snapshot.read_target(spark, table).collect()) == before
+    snapshot.keep_latest(spark, table, 1)
+    snapshot.append_rows(spark.createDataFrame(before[:1], snapshot.read_target(spark, table).schema), table)
+    assert counts(spark, table) == {"2024-02-01": 1, "2024-02-03": 9}
+
+
+def stored_folders(spark, table):
+    root = versions._root(spark, table)
+    return {(day.split("=")[1], batch) for batch in versions._subfolders(spark, root) for day in versions._subfolders(spark, f"{root}/{batch}")}
+
+
+def test_clean_up_frees_all_but_current_rows(target, monkeypatch):
+    spark, table = load_three_days(target)
+    nightly.load_daily(spark, golden_tables(spark), table, DAY1)
+    snapshot.delete_where(spark, table, "extract_date = DATE '2024-02-03'")
+    with monkeypatch.context() as patched, pytest.raises(RuntimeError):
+        patched.setattr(versions, "_switch", stop)
+        nightly.load_daily(spark, golden_tables(spark), table, DAY2)
+    before, held = sorted(snapshot.read_target(spark, table).collect()), stored_folders(spark, table)
+    assert versions.clean_up(spark, table, dt.timedelta(hours=1)) == [] and stored_folders(spark, table) == held
+    # Stopped after the old versions are gone, before any folder is.
+    with monkeypatch.context() as patched, pytest.raises(RuntimeError):
+        patched.setattr(versions, "_subfolders", stop)
+        versions.clean_up(spark, table)
+    for _ in range(2):
+        assert versions.clean_up(spark, table) == []
+        assert stored_folders(spark, table) == versions.pieces(spark, table, versions.current(spark, table))
+        assert sorted(snapshot.read_target(spark, table).collect()) == before
+    with pytest.raises(ValueError, match="cleaned up"):
+        versions.restore(spark, table, 1)
+    nightly.load_daily(spark, golden_tables(spark), table, DAY2)
+    assert counts(spark, table) == {"2024-02-01": 9, "2024-02-02": 9}
+
+
+def test_clean_up_only_reports_folders_of_other_runs(target, monkeypatch):
+    spark, table = load_three_days(target)
+    monkeypatch.setattr(versions, "_written", set())
+    snapshot.keep_latest(spark, table, 1)
+    assert len(versions.clean_up(spark, table)) == 2 and len(stored_folders(spark, table)) == 3
+
+
+def test_restore_and_its_undoing(target):
+    spark, table = load_three_days(target)
+    full = versions.current(spark, table)
+    snapshot.keep_latest(spark, table, 1)
+    less = versions.current(spark, table)
+    versions.restore(spark, table, full)
+    assert len(counts(spark, table)) == 3
+    versions.restore(spark, table, less)
+    assert counts(spark, table) == {"2024-02-03": 9}
 
 
 @pytest.mark.parametrize("fte, fits", [(0.125, False), (0.333, False), (12.0, False), (0.2, True), (0.75, True), (None, True)])
