@@ -22,7 +22,7 @@ from ftegrid.operators.extract import SLOT_COLUMNS
 from ftegrid.operators.extract import schedule_extract as _schedule_extract
 from ftegrid.operators.sizing import expand_copies
 from ftegrid.plans import daily_fte as plan
-from ftegrid.plans import forecast, nightly, presence, reports, sql_chain
+from ftegrid.plans import claims, forecast, nightly, presence, reports, sql_chain
 from ftegrid.session import run_dir
 from ftegrid.sinks import current, snapshot
 from ftegrid.sinks.tables import read_quarantine, write_split
@@ -470,6 +470,11 @@ def child_day_fte(spark: SparkSession, folder: str) -> DataFrame:
     return presence.child_day_fte(_t(spark, folder))
 
 
+def funding_claim_adjustments(spark: SparkSession, folder: str) -> DataFrame:
+    """What to claim or pay back per child and month, as schedules arrived or were corrected after the claim."""
+    return claims.funding_claim_adjustments(_t(spark, folder))
+
+
 def school_peak_presence(spark: SparkSession, folder: str) -> DataFrame:
     """The most children present at the same time per school and day, to staff to the required ratio."""
     return presence.school_peak_presence(_t(spark, folder))

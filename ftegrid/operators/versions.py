@@ -68,6 +68,23 @@ def latest_by(df: DataFrame, keys: list[str], order: list[Column], columns: tupl
     return best.select(*[F.col("_best")[c].alias(c) for c in columns])
 
 
+def known_versions(df: DataFrame, keys: list[str], order: list[Column], columns: tuple[str, ...]) -> DataFrame:
+    """Every version of each key that was the latest known for a while, with that time span.
+
+    A version is the latest known from ``loaded_at`` until ``known_until``, the
+    load time of the version that replaced it; NULL if none did.  So one pass
+    over the staged rows answers what was known at any moment (``known_at``).
+    """
+    at_load = latest_by(df, [*keys, "loaded_at"], order, columns)
+    by_load = Window.partitionBy(*keys).orderBy("loaded_at")
+    return at_load.withColumn("known_until", F.lead("loaded_at").over(by_load))
+
+
+def known_at(moment: Column) -> Column:
+    """Whether a row of ``known_versions`` was the latest known from rows loaded before ``moment``."""
+    return (F.col("loaded_at") < moment) & (F.col("known_until").isNull() | (F.col("known_until") >= moment))
+
+
 def schedule_current(schedule: DataFrame) -> DataFrame:
     """Latest staged version of each (schedule_key_id, source_db)."""
     return latest_by(schedule, ["schedule_key_id", "source_db"], schedule_order(), SCHEDULE_COLUMNS)

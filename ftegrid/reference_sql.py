@@ -632,6 +632,64 @@ v AS (
 SELECT h.*, v.fte FROM h LEFT JOIN v USING (hours)
 """
 
+# Every month twice: from the rows loaded before its claim, and from all rows.  A row counts
+# if no later one of its key was loaded in time.
+FUNDING_CLAIM_ADJUSTMENTS = f"""
+WITH states AS (
+  SELECT DISTINCT CAST(date_trunc('month', cal_date) AS DATE) AS month, last_day(cal_date) AS month_end, state,
+    CASE state WHEN 'claimed' THEN date_trunc('month', cal_date) + INTERVAL 1 MONTH ELSE TIMESTAMP '9999-01-01' END AS until
+  FROM day_calendar, (VALUES ('claimed'), ('actual')) x(state)
+),
+s AS (
+  SELECT * REPLACE (upper(trim(source_db)) AS source_db), row_number() OVER (PARTITION BY schedule_key_id, upper(trim(source_db))
+    ORDER BY loaded_at, end_applies_to NULLS LAST, start_applies_to NULLS FIRST, schedule_id, child_school_id) AS n FROM schedule
+),
+d AS (
+  SELECT * REPLACE (upper(trim(source_db)) AS source_db), row_number() OVER (PARTITION BY detail_id ORDER BY loaded_at,
+    out_minute NULLS FIRST, in_minute NULLS FIRST, day_number, schedule_key_id, upper(trim(source_db))) AS n FROM schedule_detail
+),
+v AS (
+  SELECT m.*, s.* FROM states m JOIN s ON s.loaded_at < m.until AND s.start_applies_to <= m.month_end AND s.end_applies_to >= m.month
+  WHERE s.start_applies_to <= s.end_applies_to AND NOT EXISTS (FROM s l WHERE l.schedule_key_id = s.schedule_key_id
+    AND l.source_db = s.source_db AND l.n > s.n AND l.loaded_at < m.until)
+),
+k AS (
+  SELECT v.*, c.cal_date, c.day_name FROM v JOIN day_calendar c ON c.cal_date BETWEEN greatest(v.month, v.start_applies_to)
+    AND least(v.month_end, v.end_applies_to)
+  QUALIFY row_number() OVER (PARTITION BY state, child_school_id, source_db, cal_date ORDER BY start_applies_to DESC, schedule_key_id DESC) = 1
+),
+x AS (
+  SELECT u.*, d.day_number, d.in_minute, d.out_minute FROM (SELECT DISTINCT month, state, until, schedule_key_id, source_db FROM k) u
+  JOIN d ON d.schedule_key_id = u.schedule_key_id AND d.source_db = u.source_db AND d.loaded_at < u.until
+  WHERE 0 <= d.in_minute AND d.in_minute < d.out_minute AND d.out_minute <= 1440
+    AND NOT EXISTS (FROM d l WHERE l.detail_id = d.detail_id AND l.n > d.n AND l.loaded_at < u.until)
+),
+r AS (
+  SELECT *, max(out_minute) OVER (PARTITION BY month, state, schedule_key_id, source_db, day_number ORDER BY in_minute, out_minute
+    ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS reach FROM x
+),
+h AS (
+  SELECT month, state, schedule_key_id, source_db, day_number,
+    CAST(sum(greatest(0, out_minute - greatest(in_minute, coalesce(reach, 0)))) AS DOUBLE) / 60 AS hours
+  FROM r GROUP BY month, state, schedule_key_id, source_db, day_number
+),
+f AS (
+  SELECT hours, CAST(b.fte AS DECIMAL(3,2)) AS fte
+  FROM (SELECT DISTINCT hours FROM h) JOIN fte_bands b ON hours BETWEEN b.min_hours AND b.max_hours
+  QUALIFY row_number() OVER (PARTITION BY hours ORDER BY b.min_hours, b.max_hours, b.fte) = 1
+),
+sums AS (
+  SELECT k.source_db, k.child_school_id, k.month, CAST(coalesce(sum(fte) FILTER (k.state = 'claimed'), 0) AS DECIMAL(18,2)) AS claimed_fte,
+    CAST(coalesce(sum(fte) FILTER (k.state = 'actual'), 0) AS DECIMAL(18,2)) AS actual_fte
+  FROM k JOIN h x USING (month, state, schedule_key_id, source_db) JOIN f USING (hours) WHERE {LABEL_MATCH}
+    AND EXISTS (FROM child_school p JOIN schools USING (school_id) WHERE p.child_school_id = k.child_school_id)
+    AND EXISTS (FROM type_codes t WHERE t.type_id = k.child_school_id AND upper(trim(t.source_db)) = k.source_db)
+    AND EXISTS (FROM enrollment e WHERE e.child_school_id = k.child_school_id AND upper(trim(e.source_db)) = k.source_db)
+  GROUP BY k.source_db, k.child_school_id, k.month
+)
+SELECT *, CAST(actual_fte - claimed_fte AS DECIMAL(18,2)) AS adjustment FROM sums WHERE actual_fte <> claimed_fte
+"""
+
 # Between two neighbouring arrival or departure minutes the persons present don't change.
 SCHOOL_PEAK_PRESENCE = f"""
 WITH p AS MATERIALIZED ({PLANNED_DAYS}),

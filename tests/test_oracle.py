@@ -71,6 +71,7 @@ CHECKED = [
     "is_empty",
     "fte_by_type_month",
     "child_day_fte",
+    "funding_claim_adjustments",
     "school_peak_presence",
     "school_capacity_report",
 ]
