@@ -63,9 +63,15 @@ def fit_index(units: np.ndarray, codewords: int, cosine: float, recall: float =
     noise /= np.maximum(np.linalg.norm(noise, axis=1, keepdims=True), 1e-12)
     neighbours = cosine * units + np.sqrt(1 - cosine**2) * noise
     home = index.cells(neighbours, 1)
-    most = min(64, len(index.codebooks[0]) * len(index.codebooks[1]))
-    seen = index.cells(units, most) == home
-    rank = np.where(seen.any(axis=1), seen.argmax(axis=1) + 1, most)
+    rank = np.zeros(len(units), np.int64)
+    tried, every = 0, len(index.codebooks[0]) * len(index.codebooks[1])
+    while tried < every and (rank == 0).mean() > 1 - recall:
+        tried = min(max(32, 4 * tried), every)
+        for rows in np.array_split(np.flatnonzero(rank == 0), 1 + len(units) * tried // 1_000_000):
+            if len(rows):
+                seen = index.cells(units[rows], tried) == home[rows]
+                rank[rows] = np.where(seen.any(axis=1), seen.argmax(axis=1) + 1, 0)
+    rank[rank == 0] = every
     index.visits = int(np.quantile(rank, recall, method="higher"))
     return index
 

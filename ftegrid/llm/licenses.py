@@ -32,6 +32,12 @@ TEMPLATES = {
     "this program is free software you can redistribute it under the terms of the gnu general public license": "gpl",
     "this work is licensed under the gnu general public license version 3": "gpl",
     "this work is licensed under a creative commons attribution 4 0 international license": "cc-by",
+    "this work is licensed under a creative commons attribution sharealike 4 0 international license": "cc-by-sa",
+    "this work is licensed under a creative commons attribution noderivatives 4 0 international license": "cc-by-nd",
+    "this work is licensed under a creative commons attribution noncommercial 4 0 international license": "cc-by-nc",
+    "this work is licensed under a creative commons attribution noncommercial sharealike 4 0 international license": "cc-by-nc-sa",
+    "this work is licensed under a creative commons attribution noncommercial noderivatives 4 0 international license": "cc-by-nc-nd",
+    "permission is hereby granted free of charge to any person obtaining a copy of the font software": "ofl",
     "this source code form is subject to the terms of the mozilla public license": "mpl",
 }
 # What follows the opening words in full license texts and file headers.
@@ -80,7 +86,12 @@ class NoticeFinder:
                 self.index[word].append((frozenset(words), needed, label, stride))
 
     def blocks(self, words: list[bytes], distinct: set[bytes]) -> list[tuple[str, int, float]]:
-        """Label, first word and contained share of each block that reaches the threshold."""
+        """Label, first word and contained share of each block that reaches the threshold.
+
+        Some notices are others with a few words more.  Where all words that a
+        block shares with one template are also in another, only the template
+        that shares more of them counts, or the one it fills better.
+        """
         rare = distinct.intersection(self.index)
         rare = {w for w in rare if any(len(t & distinct) >= needed for t, needed, *_ in self.index[w])}
         if not rare:
@@ -89,11 +100,16 @@ class NoticeFinder:
         for i, word in enumerate(words):
             if word in rare:
                 pairs.update((k * t[3], t) for t in self.index[word] for k in (i // t[3] - 1, i // t[3]) if k >= 0)
-        found: dict[tuple[str, int], float] = {}
+        near = defaultdict(list)
         for start, (template, needed, label, stride) in pairs:
-            shared = len(template.intersection(words[start : start + 2 * stride]))
-            if shared >= needed:
-                found[label, start] = max(found.get((label, start), 0.0), shared / len(template))
+            shared = template.intersection(words[start : start + 2 * stride])
+            if len(shared) >= needed:
+                near[start].append((shared, label, len(shared) / len(template)))
+        found: dict[tuple[str, int], float] = {}
+        for start, alike in near.items():
+            for shared, label, share in alike:
+                if not any(shared <= more and (len(shared), share) < (len(more), better) for more, _, better in alike):
+                    found[label, start] = max(found.get((label, start), 0.0), share)
         return sorted((label, start, share) for (label, start), share in found.items())
 
 

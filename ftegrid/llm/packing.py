@@ -17,32 +17,33 @@ from ftegrid.session import stored
 
 BUCKETS = 12
 BATCH_TOKENS = 16_384
-# Lengths up to this one are counted exactly, longer ones in steps of 1/256 to 1/128.
-EXACT_LENGTH = 256
-
-
-def rounded_length(length: Column) -> Column:
-    """``length`` rounded up to one of at most 128 values per doubling."""
-    step = F.greatest(F.lit(1), F.pow(F.lit(2.0), F.floor(F.log2(F.greatest(length, F.lit(1)) / EXACT_LENGTH)) + 1))
-    return (F.ceil(length / step) * step).cast("bigint")
 
 
 def bucket_bounds(lengths: np.ndarray, counts: np.ndarray, buckets: int = BUCKETS) -> list[int]:
-    """Upper bounds of at most ``buckets`` length ranges with the least padding; ``lengths`` ascend."""
-    if not len(lengths):
-        return []
-    total = np.concatenate([[0], np.cumsum(counts, dtype=np.float64)])
-    size = len(lengths)
-    best = np.concatenate([[0.0], np.full(size, np.inf)])  # padded tokens of the first i lengths
-    choices = []
+    """Upper bounds of at most ``buckets`` length ranges with the least padding; ``lengths`` ascend.
+
+    With i lengths in use and the last range after the first j, the cost is
+    ``best[j] + (total[i] - total[j]) * lengths[i - 1]``.  For each j that is a
+    line over the length, so the lower hull of the lines gives every minimum.
+    """
+    size, total = len(lengths), [0, *np.cumsum(counts, dtype=np.int64).tolist()]
+    best, choices = [0] + [None] * size, []
     for _ in range(min(buckets, size)):
-        nxt, choice = best.copy(), np.full(size + 1, -1)
-        for i in range(1, size + 1):
-            cost = best[:i] + (total[i] - total[:i]) * lengths[i - 1]
-            j = int(np.argmin(cost))
-            if cost[j] < nxt[i]:
-                nxt[i], choice[i] = cost[j], j
-        best = nxt
+        fresh, choice, hull, at = [0], [-1], [], 0
+        for i, length in enumerate(lengths.tolist(), 1):
+            if best[i - 1] is not None:
+                line = (total[i - 1], best[i - 1], i - 1)
+                while len(hull) > 1 and _above(hull[-2], hull[-1], line):
+                    hull.pop()
+                hull.append(line)
+            at = min(at, len(hull) - 1)
+            while at + 1 < len(hull) and hull[at + 1][1] - hull[at + 1][0] * length <= hull[at][1] - hull[at][0] * length:
+                at += 1
+            cost = hull[at][1] + (total[i] - hull[at][0]) * length
+            better = best[i] is None or cost < best[i]
+            fresh.append(cost if better else best[i])
+            choice.append(hull[at][2] if better else -1)
+        best = fresh
         choices.append(choice)
     bounds, i = [], size
     for choice in reversed(choices):
@@ -52,6 +53,11 @@ def bucket_bounds(lengths: np.ndarray, counts: np.ndarray, buckets: int = BUCKET
     return bounds[::-1]
 
 
+def _above(one: tuple, middle: tuple, last: tuple) -> bool:
+    """Whether the middle line is nowhere lower than both others.  Lines fall ever more steeply."""
+    return (last[1] - one[1]) * (middle[0] - one[0]) <= (middle[1] - one[1]) * (last[0] - one[0])
+
+
 def pack_by_length(rows: DataFrame, key: str, length: str, buckets: int = BUCKETS, budget: int = BATCH_TOKENS, seed: int = 0) -> DataFrame:
     """``rows`` with ``padded_length``, ``batch`` and ``place``.
 
@@ -61,10 +67,13 @@ def pack_by_length(rows: DataFrame, key: str, length: str, buckets: int = BUCKET
     batch of a bucket is smaller.  Documents are shuffled by a seeded hash.
 
     Lengths of NULL count as 0, and documents of length 0 share batches of
-    padded length 1 at least.  ``rows`` should hold narrow columns only.
+    padded length 1 at least.  Columns of ``rows`` with the names of the results
+    are replaced.  ``rows`` should hold narrow columns only.  The histogram of
+    lengths, a row for each distinct one, is brought to the driver.
     """
+    columns = [c for c in rows.columns if c not in ("padded_length", "batch", "place")]
     size = F.greatest(F.coalesce(F.col(length), F.lit(0)), F.lit(1))
-    ranked = stored(rows.withColumns({"_up": rounded_length(size), "_rank": F.xxhash64(key, F.lit(seed))}), "lengths")
+    ranked = stored(rows.withColumns({"_up": size.cast("bigint"), "_rank": F.xxhash64(key, F.lit(seed))}), "lengths")
     histogram = ranked.groupBy("_up").count().orderBy("_up").toPandas()
     bounds = bucket_bounds(histogram["_up"].to_numpy(), histogram["count"].to_numpy(), buckets)
     bucket = F.element_at(F.filter(F.array(*[F.lit(b).cast("bigint") for b in bounds or [1]]), lambda b: b >= F.col("_up")), 1)
@@ -73,5 +82,5 @@ def pack_by_length(rows: DataFrame, key: str, length: str, buckets: int = BUCKET
     numbered = running_total(placed, ["padded_length"], leading_bits(F.col("_rank")), order, F.lit(1), "_number")
     fits = F.greatest(F.lit(1), F.floor(F.lit(budget) / F.col("padded_length")))
     return numbered.select(
-        *rows.columns, "padded_length", F.floor(F.col("_number") / fits).alias("batch"), (F.col("_number") % fits).alias("place")
+        *columns, "padded_length", F.floor(F.col("_number") / fits).alias("batch"), (F.col("_number") % fits).alias("place")
     )

@@ -65,7 +65,7 @@ def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
     # A text without words starts where the next one does, and keys can be NULL or repeat.
     same = (F.col("number") == F.col("in")) & (F.col("start") == F.col("from")) & F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("size") > 0)
     return docs.join(taken, same, "left").select(
-        "doc_id", "source", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken")
+        "doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken"), "source"
     )
 
 
@@ -76,7 +76,7 @@ def sharded_documents(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", "source", (F.octet_length(text) + 16).cast("bigint").alias("size"), F.crc32(text).alias("text_crc32")
     )
     placed = interleaved_shards(docs, "doc_id", "source")
-    return placed.select("doc_id", "source", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+    return placed.select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"), "source")
 
 
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:

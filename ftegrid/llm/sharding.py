@@ -22,7 +22,8 @@ def interleaved_shards(rows: DataFrame, key: str, source: str, shards: int = SHA
 
     Row counts of two shards differ by one at most, and every source is spread
     over them in proportion.  NULL is a source of its own.  Rows that repeat a
-    key keep separate slots.  ``rows`` should hold narrow columns only; they
+    key keep separate slots, and columns with the names of the results are
+    replaced.  ``rows`` should hold narrow columns only; they
     are stored twice.
     """
     order = [F.col("_rank"), *[F.col(c) for c in rows.columns]]
@@ -33,7 +34,8 @@ def interleaved_shards(rows: DataFrame, key: str, source: str, shards: int = SHA
     spread = stored(placed.join(sizes, F.col(source).eqNullSafe(F.col("_of"))).withColumn("_fraction", fraction), "fractions")
     part = F.floor(F.col("_fraction") * (1 << PART_BITS))
     numbered = running_total(spread, [], part, [F.col("_fraction"), *order], F.lit(1), "_number")
-    return numbered.select(*rows.columns, *_cut(F.col("_number"), ranked.count(), shards))
+    columns = [c for c in rows.columns if c not in ("shard", "slot")]
+    return numbered.select(*columns, *_cut(F.col("_number"), ranked.count(), shards))
 
 
 def _cut(number: Column, count: int, shards: int) -> tuple[Column, Column]:

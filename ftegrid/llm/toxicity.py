@@ -37,7 +37,6 @@ LEAST_SHARE = 0.05
 # The tenths of the sample in the order in which each class fills them: the trees
 # (5 to 7) and the calibration (8 and 9) get the first document each.
 TENTHS = (5, 8, 0, 6, 1, 2, 9, 3, 7, 4)
-LEXICON_TERMS = 20_000
 STEMS = (4, 5)
 NEAR_CHARACTERS = 40
 
@@ -171,4 +170,4 @@ def _marking_terms(sample: DataFrame, least: int = 3, ratio: float = 20.0) -> fr
         F.sum("label").alias("toxic"), F.sum(1 - F.col("label")).alias("clean")
     )
     marking = counts.where((F.col("toxic") >= least) & (F.col("toxic") / toxic >= ratio * (F.col("clean") + 0.5) / clean))
-    return frozenset(r["term"] for r in marking.orderBy(F.desc("toxic"), "term").limit(LEXICON_TERMS).select("term").collect())
+    return frozenset(r["term"] for r in marking.select("term").collect())

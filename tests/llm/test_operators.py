@@ -293,9 +293,13 @@ def test_license_blocks_match_brute_force(spark):
         expected = set()
         for start in range(0, max(1, len(words)), licenses.STRIDE):
             block = set(words[start : start + 2 * licenses.STRIDE])
+            shared = []
             for notice, label in licenses.TEMPLATES.items():
                 template = set(notice.encode().split())
                 if len(template & block) >= licenses.CONTAINMENT * len(template):
+                    shared.append((template & block, template, label))
+            for own, template, label in shared:
+                if not any(own < more or (own == more and len(other) < len(template)) for more, other, _ in shared):
                     expected.add((label, start))
         assert {(b["label"], b["first_word"]) for b in row["found"]["blocks"]} == expected
     found = {r["doc_id"]: r["found"] for r in got}[len(texts) - 2]
@@ -394,3 +398,79 @@ def test_taken_words_of_texts_without_a_key(spark, tmp_path):
     for source in "ab":
         of = [r for r in got if r["source"] == source]
         assert sum(r["taken"] for r in of) == pytest.approx(of[0]["target"], rel=0.02)
+
+
+CLASHING = (
+    "doc_id bigint, text string, lang string, source string, n_chars int, score string, key string, row string, doc string, "
+    "length string, batch string, place string, padded_length string, times string"
+)
+
+
+def clashing_docs(spark, texts):
+    own = [f"own {i}" for i in range(len(CLASHING.split(",")) - 5)]
+    return spark.createDataFrame([(i, t, "en", s, len(t or ""), *own) for i, t, s in texts], CLASHING)
+
+
+def test_every_stage_keeps_columns_and_survives_odd_texts(spark, labelled, tmp_path):
+    rng = random.Random(12)
+    labelled[1].write.parquet(str(tmp_path / "labels.parquet"))
+    texts = [(i, r["text"], rng.choice("ab")) for i, r in enumerate(labelled[0].where("doc_id < 300").collect())]
+    texts += [(1000, None, "a"), (1001, "", None), (1002, prose(rng, 30_000), "b"), (None, texts[0][1], "a"), texts[1], texts[1]]
+    docs = clashing_docs(spark, texts)
+    for name, stage in corpus_pipeline.STAGES:
+        for given in (docs, docs.limit(0)):
+            got = stage(spark, given, str(tmp_path))
+            assert set(docs.columns) <= set(got.columns), name
+            rows = got.collect()
+            if name != "packing":
+                assert got.columns == docs.columns, name
+                assert all(r["score"] == "own 0" and r["times"] == "own 8" for r in rows), name
+            if given is docs:
+                assert any(len((r["text"] or "").split()) > 2_000 for r in rows), name
+
+
+def test_pipeline_as_a_whole(spark, labelled, tmp_path):
+    docs = labelled[0].where("doc_id < 900")
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    labelled[1].write.parquet(str(tmp_path / "labels.parquet"))
+    marks = {r["doc_id"]: (r["quality"], r["toxic"]) for r in labelled[1].collect()}
+    kept = {r["doc_id"] for r in corpus_pipeline.run(spark, str(tmp_path)).collect()}
+    clean = {i for i in range(900) if marks[i] == (1, 0)}
+    assert len(kept & clean) > 0.9 * len(clean) and len(kept - clean) < 0.1 * (900 - len(clean))
+
+
+def test_copies_are_spread_over_batches(spark):
+    texts = [(i, f"w{i // 3} " * 20, "a") for i in range(300)]
+    batches = defaultdict(set)
+    for r in corpus_pipeline.pack(spark, clashing_docs(spark, texts).repartition(4), "").collect():
+        batches[r["text"]].add(r["batch"])
+    assert len({b for found in batches.values() for b in found}) == 1
+    many = packing.pack_by_length(spark.range(6000).selectExpr("id", "20 AS n"), "id", "n", budget=400).collect()
+    by_id = {r["id"]: r["batch"] for r in many}
+    assert sum(by_id[i] == by_id[i + 1] == by_id[i + 2] for i in range(0, 6000, 3)) < 10
+
+
+@pytest.mark.parametrize(
+    ("notice", "label"),
+    [
+        ("This work is licensed under a Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International License.", "cc-by-nc-nd"),
+        ("This work is licensed under a Creative Commons Attribution 4.0 International License.", "cc-by"),
+        ("Permission is hereby granted, free of charge, to any person obtaining a copy of the Font Software", "ofl"),
+        ("Permission is hereby granted, free of charge, to any person obtaining a copy of this software", "mit"),
+    ],
+)
+def test_similar_licenses_are_told_apart(notice, label):
+    finder = licenses.NoticeFinder(licenses.TEMPLATES | licenses.BODIES, {})
+    words = licenses.notice_words(notice.encode())
+    assert {found for found, *_ in finder.blocks(words, set(words))} == {label}
+
+
+def test_bucket_bounds_of_many_lengths():
+    rng = np.random.RandomState(2)
+    lengths, counts = np.sort(rng.choice(100_000, 300, replace=False)) + 1, rng.randint(1, 10**6, 300)
+    total = [0, *np.cumsum(counts).tolist()]
+    best = [0] + [float("inf")] * 300
+    for _ in range(5):
+        best = [0] + [min(best[i], *(best[j] + (total[i] - total[j]) * int(lengths[i - 1]) for j in range(i))) for i in range(1, 301)]
+    bounds = np.array(packing.bucket_bounds(lengths, counts, 5))
+    assert int((counts * bounds[np.searchsorted(bounds, lengths)]).sum()) == best[-1]
