@@ -183,7 +183,8 @@ def _search(nodes: DataFrame, full: DataFrame, unique: DataFrame, percent: int)
         members = stored(_open_members(nodes, full, found), "open-nodes")
         few = (F.col("size") <= SMALL_NODE) | (F.col("strays") <= BLOCK)
         ended = members if level == LEVELS else members.where(few)
-        pairs = _compared(met_in_blocks(ended), percent)
+        own_nodes = ended.groupBy("id").agg(F.collect_set("node").alias("nodes"))
+        pairs = _compared(met_in_blocks(ended.join(own_nodes, "id")), percent)
         for earlier in tried:
             pairs = pairs.join(earlier, ["a", "b"], "left_anti")
         tried.append(stored(pairs, "pairs"))
@@ -243,13 +244,15 @@ def _compared(members: DataFrame, percent: int, best: bool = False) -> DataFrame
     """Pairs of unconnected documents within a node's block whose sketches are alike.
 
     With ``best``, only the most similar pairs that would connect the block.
+    Else ``members`` come with all their ``nodes``, and a pair is found only in
+    the lowest node that both share.
     """
     least = percent / 100 - SLACK
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             out = [np.empty((0, 2), np.int64)]
-            for docs in batch["docs"]:
+            for node, docs in zip(batch["node"], batch["docs"], strict=True):
                 ids = np.array([d["id"] for d in docs], np.int64)
                 parts = np.array([d["component"] for d in docs], np.int64)
                 sketches = np.frombuffer(b"".join(d["sketch"] for d in docs), np.uint16).reshape(len(ids), -1)
@@ -258,11 +261,15 @@ def _compared(members: DataFrame, percent: int, best: bool = False) -> DataFrame
                     a, b = connecting_pairs(alike, parts, least)
                 else:
                     a, b = np.nonzero((alike >= least) & (parts[:, None] > parts))
+                    lower = [{n for n in d["nodes"] if n < node} for d in docs]
+                    first = np.array([lower[i].isdisjoint(lower[j]) for i, j in zip(a, b, strict=True)], bool)
+                    a, b = a[first], b[first]
                 out.append(np.stack([np.maximum(ids[a], ids[b]), np.minimum(ids[a], ids[b])], axis=1))
             yield pd.DataFrame(np.unique(np.concatenate(out), axis=0), columns=["a", "b"])
 
-    grouped = members.groupBy("node", "block").agg(F.collect_list(F.struct("id", "component", "sketch")).alias("docs"))
-    return grouped.select("docs").mapInPandas(compare, "a bigint, b bigint").distinct()
+    columns = ["id", "component", "sketch"] if best else ["id", "component", "sketch", "nodes"]
+    grouped = members.groupBy("node", "block").agg(F.collect_list(F.struct(*columns)).alias("docs"))
+    return grouped.select("node", "docs").mapInPandas(compare, "a bigint, b bigint").distinct()
 
 
 def connecting_pairs(alike: np.ndarray, parts: np.ndarray, least: float) -> tuple[np.ndarray, np.ndarray]:
