@@ -13,11 +13,12 @@ are cut at a fixed height, and each block of ids is a task of its own.
 
 from __future__ import annotations
 
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -60,7 +61,7 @@ def source_divergence(docs: DataFrame, least_docs: int = 3, top: int = 200, text
     ids = stored(numbered(kept, [F.col("lang"), F.col("total").desc(), F.col("term")], "id"), "terms")
     ids = ids.withColumn("block", F.shiftright("id", LEVELS))
 
-    used = counts.where("term <> ''").select("lang", "source", "term", "n").join(ids, ["lang", "term"])
+    used = stored(counts.select("lang", "source", "term", "n").join(ids, ["lang", "term"]), "kept-counts")
     sizes = used.groupBy("lang", "source").agg(F.sum("n").alias("size"))
     whole = ids.groupBy("lang").agg(F.sum("total").alias("whole"), F.count(F.lit(1)).alias("vocabulary"))
     groups = counts.select("lang", "source").distinct().join(sizes, ["lang", "source"], "left").join(whole, "lang", "left").na.fill(0)
@@ -72,7 +73,7 @@ def source_divergence(docs: DataFrame, least_docs: int = 3, top: int = 200, text
     priced = used.groupBy(*by).cogroup(blocks.groupBy(*by)).applyInPandas(
         lambda key, found, members: _price(key[0], found, members, top), "lang string, source string, part string, item string, value bigint"
     )
-    summed = priced.groupBy("lang", "source", "part", "item").agg(F.sum("value").alias("value"))
+    summed = stored(priced.groupBy("lang", "source", "part", "item").agg(F.sum("value").alias("value")), "distances")
     first = Window.partitionBy("lang", "source", "part").orderBy(F.col("value").desc(), "item")
     ranked = summed.withColumn("rank", F.row_number().over(first))
     pairs = ranked.where("part = 'pair'")
@@ -85,27 +86,25 @@ def _term_counts(docs: DataFrame, text: str, lang: str, source: str) -> DataFram
     Every group also has a row for the empty term, which stands for the group itself.
     """
 
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            groups: dict = defaultdict(lambda: ({b"": 0}, {b"": 0}))
-            for of_lang, of_source, value in zip(batch["lang"], batch["source"], batch["text"], strict=True):
+            groups: dict = defaultdict(lambda: (Counter({b"": 0}), Counter({b"": 0})))
+            for of_lang, of_source, value in zip(*(column.to_pylist() for column in batch.columns), strict=True):
                 occurrences, holders = groups[of_lang, of_source]
                 found = terms(value)
-                for term in found:
-                    occurrences[term] = occurrences.get(term, 0) + 1
-                for term in set(found):
-                    holders[term] = holders.get(term, 0) + 1
+                occurrences.update(found)
+                holders.update(set(found))
             for (of_lang, of_source), (occurrences, holders) in groups.items():
-                yield pd.DataFrame({
-                    "lang": of_lang, "source": of_source, "term": [t.decode() for t in occurrences],
-                    "n": list(occurrences.values()), "docs": [holders[t] for t in occurrences],
-                })
+                found = pa.array(occurrences, pa.binary()).cast(pa.string())
+                numbers = [pa.array(n, pa.int64()) for n in (occurrences.values(), map(holders.__getitem__, occurrences))]
+                group = [pa.repeat(pa.scalar(name, pa.string()), len(found)) for name in (of_lang, of_source)]
+                yield pa.RecordBatch.from_arrays([*group, found, *numbers], ["lang", "source", "term", "n", "docs"])
 
     named = docs.select(
         F.coalesce(F.col(lang).cast("string"), F.lit("")).alias("lang"), F.coalesce(F.col(source).cast("string"), F.lit("")).alias("source"),
         F.col(text).cast("binary").alias("text"),
     )
-    parts = named.mapInPandas(count, "lang string, source string, term string, n bigint, docs bigint")
+    parts = named.mapInArrow(count, "lang string, source string, term string, n bigint, docs bigint")
     return parts.groupBy("lang", "source", "term").agg(F.sum("n").alias("n"), F.sum("docs").alias("docs"))
 
 
@@ -142,16 +141,11 @@ def leaf_pairs(levels: list[tuple[np.ndarray, np.ndarray]], root: int, other: in
         a, b = np.concatenate([left[a], right[a]]), np.concatenate([left[b], right[b]])
         size = int(b.max()) + 1
         pairs, where = np.unique(a * size + b, return_inverse=True)
-        a, b, times = pairs // size, pairs % size, _sums(where, np.concatenate([times, times]), len(pairs))
+        a, b = pairs // size, pairs % size
+        times = np.bincount(where, np.concatenate([times, times]), len(pairs)).astype(np.int64)
     return a, b, times
 
 
-def _sums(where: np.ndarray, values: np.ndarray, size: int) -> np.ndarray:
-    out = np.zeros(size, np.int64)
-    np.add.at(out, where, values)
-    return out
-
-
 def _price(lang: str, found: pd.DataFrame, members: pd.DataFrame, top: int) -> pd.DataFrame:
     """What one block of term ids adds to the distance of every pair of sources, and its best terms of each source."""
     members = members.sort_values("source", ignore_index=True)
