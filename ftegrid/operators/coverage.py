@@ -12,7 +12,7 @@ covered-day count; one grouped by month splits each slot at month boundaries
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ftegrid.functions.schedule import DAY_LABELS, day_number_of_label
@@ -68,3 +68,33 @@ def split_by_month(df: DataFrame, lo: str, hi: str) -> DataFrame:
     return months.withColumn("_a", F.greatest(F.col(lo), F.col("month"))).withColumn(
         "_b", F.least(F.col(hi), F.last_day("month"))
     )
+
+
+def month_bitmaps(calendar: DataFrame, labels: tuple[str, ...] | None = DAY_LABELS) -> DataFrame:
+    """(day_number, month, bits): the calendar dates of a month as an integer, bit 0 for its first day.
+
+    A row holds the dates whose label names the weekday.  Without ``labels`` it
+    holds all dates and there is no ``day_number``.  A date that the calendar
+    repeats has its bit in one more row for each time.
+    """
+    keys = ["month", *(["day_number"] if labels else [])]
+    dates = calendar.select(
+        "cal_date", F.trunc("cal_date", "month").alias("month"), *([day_number_of_label("day_name", labels).alias("day_number")] if labels else [])
+    ).dropna()
+    times = dates.groupBy("cal_date", *keys).agg(F.count(F.lit(1)).alias("_n"))
+    layers = times.withColumn("_layer", F.explode(F.sequence(F.lit(1).cast("bigint"), "_n")))
+    return layers.groupBy(*keys, "_layer").agg(F.bit_or(F.expr("1L << (day(cal_date) - 1)")).alias("bits")).drop("_layer")
+
+
+def day_bits(first: str | Column, last: str | Column) -> Column:
+    """The days from ``first`` to ``last``, two dates of one month, as a bitmap."""
+    one = F.lit(1).cast("bigint")
+    upto = F.call_function("shiftleft", one, F.dayofmonth(last)) - 1
+    return upto.bitwiseAND(F.bitwise_not(F.call_function("shiftleft", one, F.dayofmonth(first) - 1) - 1))
+
+
+def months_with_bits(df: DataFrame, bitmaps: DataFrame, lo: str, hi: str) -> DataFrame:
+    """One row per month of [lo, hi] with ``bits``: the days that ``bitmaps`` has in the interval; none without any."""
+    keys = [c for c in bitmaps.columns if c != "bits"]
+    pieces = split_by_month(df, lo, hi).join(broadcast_if_small(bitmaps), keys)
+    return pieces.withColumn("bits", F.col("bits").bitwiseAND(day_bits("_a", "_b"))).where("bits <> 0").drop("_a", "_b")

@@ -15,10 +15,10 @@ from pyspark.sql import functions as F
 
 from ftegrid.functions.schedule import as_target_fte
 from ftegrid.operators.bands import band_join
-from ftegrid.operators.coverage import label_day_counts, matched_days, split_by_month
+from ftegrid.operators.coverage import label_day_counts, matched_days, month_bitmaps, months_with_bits, split_by_month
 from ftegrid.operators.expand import parallelism, weekly_expand
 from ftegrid.operators.ordered import PART, carry_over, range_ordered, with_carry
-from ftegrid.plans.daily_fte import DEFAULT_RUN_TS, daily_fte_weighted, slots_of
+from ftegrid.plans.daily_fte import DEFAULT_RUN_TS, slots_of
 from ftegrid.operators.sizing import COPIES
 from ftegrid.sources.tables import Tables
 
@@ -35,10 +35,6 @@ def weighted_fte_sum(fte: str = "fte", copies: str = COPIES) -> F.Column:
     return (cents.cast("decimal(20,0)") / F.lit(100)).cast(TOTAL)
 
 
-def _weighted_fte() -> F.Column:
-    return weighted_fte_sum()
-
-
 def _clipped_valid(slots: DataFrame, calendar: DataFrame) -> DataFrame:
     """Slots that can match a calendar date, with their interval cut to the calendar's span."""
     lo = F.greatest("start_applies_to", calendar.select(F.min("cal_date")).scalar())
@@ -164,10 +160,6 @@ def school_capacity_report(t: Tables, capacity: DataFrame, run_ts: str | dt.date
     )
 
 
-def _month(c: str) -> F.Column:
-    return F.trunc(F.col(c), "month")
-
-
 def _covered(t: Tables, run_ts: str | dt.datetime, banded: bool = True) -> DataFrame:
     """Slots (banded or not) that can land on the calendar, with clipped bounds ``_lo``/``_hi``."""
     slots = slots_of(t, run_ts)
@@ -191,25 +183,35 @@ def _from_cents(c: str) -> F.Column:
     return (F.col(c).cast("decimal(20,0)") / F.lit(100)).cast(TOTAL)
 
 
+def _slot_month_bits(t: Tables, run_ts: str | dt.datetime) -> DataFrame:
+    """Banded slots once per month, with their days of the month as a bitmap ``bits`` and the sum ``_c`` of their FTE in cents."""
+    pieces = months_with_bits(_covered(t, run_ts), month_bitmaps(t.day_calendar), "_lo", "_hi")
+    return pieces.withColumn("_c", _cents() * F.bit_count("bits"))
+
+
+def _bitmap_days(bits: str = "bits") -> F.Column:
+    return F.bit_count(F.bit_or(bits)).cast("bigint")
+
+
 def fte_by_tenant_month(t: Tables, run_ts: str | dt.datetime = DEFAULT_RUN_TS) -> DataFrame:
-    """Monthly FTE per tenant with distinct days, persons and the average per day."""
-    rows = daily_fte_weighted(t, run_ts).withColumn("month", _month("cal_date"))
-    agg = rows.groupBy("source_db", "month").agg(
-        _weighted_fte().alias("total_fte"),
-        F.count_distinct("cal_date").alias("days"),
-        F.count_distinct("person_id").alias("persons"),
+    """Monthly FTE per tenant with distinct days, persons and the average per day.
+
+    Persons are merged first, so the distinct count reads one row per person
+    and month.
+    """
+    persons = _slot_month_bits(t, run_ts).groupBy("source_db", "month", "person_id").agg(F.sum("_c").alias("_c"), F.bit_or("bits").alias("bits"))
+    agg = persons.groupBy("source_db", "month").agg(
+        F.sum("_c").alias("_c"), _bitmap_days().alias("days"), F.count("person_id").alias("persons")
     )
-    return agg.withColumn("avg_daily_fte", F.col("total_fte").cast("double") / F.col("days"))
+    total = _from_cents("_c")
+    return agg.select("source_db", "month", total.alias("total_fte"), "days", "persons", (total.cast("double") / F.col("days")).alias("avg_daily_fte"))
 
 
 def monthly_fte_per_child(t: Tables, run_ts: str | dt.datetime = DEFAULT_RUN_TS) -> DataFrame:
-    """FTE, attended days and rows per child (person), school and month."""
-    rows = daily_fte_weighted(t, run_ts).withColumn("month", _month("cal_date"))
-    return rows.groupBy("person_id", "school_id", "month").agg(
-        _weighted_fte().alias("total_fte"),
-        F.count_distinct("cal_date").alias("days"),
-        F.sum(COPIES).cast("bigint").alias("rows"),
-    )
+    """FTE, attended days and rows per child (person), school and month, without a row per day."""
+    return _slot_month_bits(t, run_ts).groupBy("person_id", "school_id", "month").agg(
+        F.sum("_c").alias("_c"), _bitmap_days().alias("days"), F.sum(F.bit_count("bits") * F.col(COPIES)).cast("bigint").alias("rows")
+    ).select("person_id", "school_id", "month", _from_cents("_c").alias("total_fte"), "days", "rows")
 
 
 def weekly_hours_per_child(t: Tables, run_ts: str | dt.datetime = DEFAULT_RUN_TS) -> DataFrame:
@@ -321,13 +323,11 @@ def fte_by_type_month(t: Tables, run_ts: str | dt.datetime = DEFAULT_RUN_TS) ->
         ["child_school_id", "source_db"],
     ).join(labels, ["child_school_id", "source_db"])
     shared = from_types.withColumn(COPIES, F.expr(f"{COPIES} div _all * _n"))
-    dated = weekly_expand(band_join(shared, t.fte_bands), t.day_calendar, calendar_cols=("cal_date",))
-    rows = dated.select(
-        "source_db", "type_name", _month("cal_date").alias("month"), "person_id",
-        as_target_fte("fte").alias("fte"), COPIES,
-    )
-    return rows.groupBy("source_db", "type_name", "month").agg(
-        _weighted_fte().alias("total_fte"),
-        F.sum(COPIES).cast("bigint").alias("rows"),
-        F.count_distinct("person_id").alias("persons"),
+    slots = _clipped_valid(band_join(shared, t.fte_bands), t.day_calendar)
+    pieces = months_with_bits(slots, month_bitmaps(t.day_calendar), "_lo", "_hi").withColumn("_days", F.bit_count("bits"))
+    label = ["source_db", "type_name", "month"]
+    persons = pieces.groupBy(*label, "person_id").agg(
+        F.sum(_cents() * F.col("_days")).alias("_c"), F.sum(F.col(COPIES) * F.col("_days")).alias("rows")
     )
+    totals = persons.groupBy(*label).agg(F.sum("_c").alias("_c"), F.sum("rows").cast("bigint").alias("rows"), F.count("person_id").alias("persons"))
+    return totals.select(*label, _from_cents("_c").alias("total_fte"), "rows", "persons")
