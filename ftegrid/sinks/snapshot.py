@@ -171,6 +171,29 @@ def snapshot_trend(target: DataFrame) -> DataFrame:
     )
 
 
+def snapshot_alerts(target: DataFrame, run_date: str) -> DataFrame:
+    """Schools whose part of a snapshot is much smaller or larger than it usually is.
+
+    ``usual_rows`` is the median row count over all earlier extract dates, 0
+    where the school has none; NULL without earlier dates.  ``alert`` is
+    ``lost`` for half of that or less, ``multiplied`` for twice or more.
+    Later extract dates make no difference.
+    """
+    school, day = ["source_db", "school_id"], F.lit(run_date).cast("date")
+    sizes = target.where(F.col("extract_date") <= day).groupBy(*school, "extract_date").agg(F.count(F.lit(1)).alias("n"))
+    dates = target.where(F.col("extract_date") < day).select(F.count_distinct("extract_date").cast("int")).scalar()
+    is_run = F.col("extract_date") == day
+    seen = sizes.groupBy(*school).agg(
+        F.coalesce(F.sum(F.when(is_run, F.col("n"))), F.lit(0)).alias("rows"), F.collect_list(F.when(~is_run, F.col("n"))).alias("_seen")
+    ).withColumn("_dates", dates)
+    missing = F.array_repeat(F.lit(0).cast("bigint"), F.col("_dates") - F.size("_seen"))
+    counts = seen.withColumn("_counts", F.array_sort(F.concat(missing, "_seen")))
+    low, high = (F.get("_counts", F.floor(middle / 2).cast("int")) for middle in (F.col("_dates") - 1, F.col("_dates")))
+    usual = counts.withColumn("usual_rows", F.when(F.col("_dates") > 0, ((low + high) / 2).cast("double")))
+    alert = F.when(F.col("rows") <= F.col("usual_rows") / 2, "lost").when(F.col("rows") >= F.col("usual_rows") * 2, "multiplied")
+    return usual.select(*school, "rows", "usual_rows", F.when(F.col("usual_rows") > 0, alert).alias("alert"))
+
+
 def verify_load(expected: DataFrame, stored: DataFrame) -> DataFrame:
     """Row values expected more often than stored ('missing') or stored more often ('extra')."""
     both = expected.select(*TARGET_COLUMNS, F.lit(1).alias("_d")).unionByName(

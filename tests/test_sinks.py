@@ -271,3 +271,12 @@ def test_one_outcome_may_have_no_rows(spark, reason):
     write_split(spark.createDataFrame([(1, reason)], "id int, reason string"), root)
     assert read_clean(spark, root, "id int").count() == (reason is None)
     assert read_quarantine(spark, root, "id int").count() == (reason is not None)
+
+
+def test_alerts_against_the_median_of_earlier_snapshots(spark):
+    sizes = {(1, 1): 10, (1, 2): 12, (1, 3): 4, (2, 1): 5, (2, 3): 5, (3, 2): 4, (3, 3): 9, (4, 4): 7}  # made up: school, day -> rows
+    rows = [("A", school, dt.date(2024, 2, day)) for (school, day), n in sizes.items() for _ in range(n)]
+    target = spark.createDataFrame(rows, "source_db string, school_id int, extract_date date")
+    got = {r.school_id: (r.rows, r.usual_rows, r.alert) for r in snapshot.snapshot_alerts(target, "2024-02-03").collect()}
+    assert got == {1: (4, 11.0, "lost"), 2: (5, 2.5, "multiplied"), 3: (9, 2.0, "multiplied")}
+    assert {r.usual_rows for r in snapshot.snapshot_alerts(target, "2024-02-01").collect()} == {None}
