@@ -185,7 +185,10 @@ def _from_cents(c: str) -> F.Column:
 
 def _slot_month_bits(t: Tables, run_ts: str | dt.datetime) -> DataFrame:
     """Banded slots once per month, with their days of the month as a bitmap ``bits`` and the sum ``_c`` of their FTE in cents."""
-    pieces = months_with_bits(_covered(t, run_ts), month_bitmaps(t.day_calendar), "_lo", "_hi")
+    slots = _covered(t, run_ts).select("source_db", "school_id", "person_id", "day_number", "fte", COPIES, "_lo", "_hi")
+    # A few small partitions of slots would make all their months in a few tasks.
+    spread = slots.repartition(parallelism(slots))
+    pieces = months_with_bits(spread, month_bitmaps(t.day_calendar), "_lo", "_hi")
     return pieces.withColumn("_c", _cents() * F.bit_count("bits"))
 
 
