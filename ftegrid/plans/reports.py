@@ -17,7 +17,6 @@ from ftegrid.functions.schedule import as_target_fte
 from ftegrid.operators.bands import band_join
 from ftegrid.operators.coverage import label_day_counts, matched_days, month_bitmaps, months_with_bits, split_by_month
 from ftegrid.operators.expand import parallelism, weekly_expand
-from ftegrid.operators.ordered import PART, carry_over, range_ordered, with_carry
 from ftegrid.plans.daily_fte import DEFAULT_RUN_TS, slots_of
 from ftegrid.operators.sizing import COPIES
 from ftegrid.sources.tables import Tables
@@ -57,61 +56,36 @@ def school_day_totals(t: Tables, run_ts: str | dt.datetime = DEFAULT_RUN_TS) ->
     Equal to grouping the daily rows, but the work follows the number of
     slots and of output rows rather than the number of daily rows:
 
-    1. every banded slot adds +(fte x copies, copies) on its first day and
-       takes it back the day after its last, per (tenant, school, weekday);
-    2. for the distinct persons, a person's slots on one weekday are taken
-       in start order (a range-partitioned ordered scan) and each adds only
-       the days it covers beyond those already covered (+1 person at the
-       first new day, -1 after its end); these pieces are disjoint and
-       together cover the union of the slots;
+    1. every banded slot adds its FTE and rows on its first day and takes them
+       back the day after its last; these events are summed per (tenant, school,
+       weekday, person, day);
+    2. a running count per person tells when the person comes (from no row to
+       some) and goes; then the events of all persons are summed;
     3. a running sum over the event days gives levels that hold between
        consecutive events; each segment with rows is expanded onto the
-       calendar dates of its weekday label (the weekly expansion, applied to
-       segments instead of slots).
-
-    Skew: the per-person scan is range-partitioned, events are summed
-    per (tenant, school, weekday, day) map-side before their shuffle, so the
-    running-sum window sees at most two rows per calendar day and key however
-    many slots a school has, and the segments are dealt round-robin before
-    the expansion.  Each calendar date has one label, so a (school, date)
-    comes from one weekday's segments.  Sums are exact (whole hundredths in
-    integers).
+       calendar dates of its weekday label.
+
+    Skew: both sums start before their shuffle, and neither running count sees
+    more than one row per calendar day and key, however many slots a person or
+    school has.  Sums are exact (whole hundredths in integers).
     """
     banded = band_join(slots_of(t, run_ts), t.fte_bands)
     key = ["source_db", "school_id", "day_number"]
     person = [*key, "person_id"]
-    cents = (as_target_fte("fte") * 100).cast("bigint") * F.col(COPIES)
-    valid = _clipped_valid(banded, t.day_calendar).select(*person, "_lo", "_hi", COPIES, cents.alias("_cents"))
-    # Each person's slots in start order; the latest end so far comes from a
-    # range-partitioned ordered scan, so a person with very many slots is spread out.
-    ranged = range_ordered(valid, person, [F.col("_lo").asc(), F.col("_hi").asc()])
-    per_person = Window.partitionBy(*person, PART).orderBy("_lo", "_hi")
-    local = ranged.withColumn("_reach_l", F.max("_hi").over(per_person.rowsBetween(Window.unboundedPreceding, -1)))
-    valid = with_carry(local, carry_over(ranged, person, {"_reach_c": (F.max("_hi"), "max")}), person)
-    reach = F.greatest(F.col("_reach_l"), F.col("_reach_c"))
-    fresh_from = F.when(reach.isNull(), F.col("_lo")).otherwise(F.greatest("_lo", F.date_add(reach, 1)))
-    adds_days = F.col("person_id").isNotNull() & (reach.isNull() | (F.col("_hi") > reach))
-
-    def event(at, d_cents, d_rows, d_persons):
-        return F.struct(
-            at.alias("at"),
-            d_cents.cast("bigint").alias("d_cents"),
-            d_rows.cast("bigint").alias("d_rows"),
-            d_persons.cast("bigint").alias("d_persons"),
-        )
-
-    after_end = F.date_add("_hi", 1)
-    with_reach = valid.select(*key, "_lo", "_hi", F.col(COPIES), "_cents",
-                              fresh_from.alias("_from"), adds_days.alias("_adds"))
-    all_events = F.array(
-        event(F.col("_lo"), F.col("_cents"), F.col(COPIES), F.lit(0)),
-        event(after_end, -F.col("_cents"), -F.col(COPIES), F.lit(0)),
-        F.when(F.col("_adds"), event(F.col("_from"), F.lit(0), F.lit(0), F.lit(1))),
-        F.when(F.col("_adds"), event(after_end, F.lit(0), F.lit(0), F.lit(-1))),
+    valid = _clipped_valid(banded, t.day_calendar).select(*person, "_lo", "_hi", F.col(COPIES).alias("_rows"), _cents().alias("_cents"))
+    bounds = F.array(
+        F.struct(F.col("_lo").alias("at"), F.col("_cents").alias("d_cents"), F.col("_rows").alias("d_rows")),
+        F.struct(F.date_add("_hi", 1).alias("at"), (-F.col("_cents")).alias("d_cents"), (-F.col("_rows")).alias("d_rows")),
+    )
+    moves = (
+        valid.select(*person, F.explode(bounds).alias("e")).groupBy(*person, "e.at")
+        .agg(F.sum("e.d_cents").alias("d_cents"), F.sum("e.d_rows").alias("d_rows"))
     )
+    held = F.sum("d_rows").over(Window.partitionBy(*person).orderBy("at").rowsBetween(Window.unboundedPreceding, 0))
+    comes_or_goes = (F.col("_held") > 0).cast("int") - (F.col("_held") > F.col("d_rows")).cast("int")
     events = (
-        with_reach.select(*key, F.explode(F.filter(all_events, lambda e: e.isNotNull())).alias("e"))
-        .select(*key, "e.*")
+        moves.withColumn("_held", held)
+        .withColumn("d_persons", F.when(F.col("person_id").isNotNull(), comes_or_goes).otherwise(0))
         .groupBy(*key, "at")
         .agg(F.sum("d_cents").alias("d_cents"), F.sum("d_rows").alias("d_rows"), F.sum("d_persons").alias("d_persons"))
     )
@@ -221,10 +195,11 @@ def weekly_hours_per_child(t: Tables, run_ts: str | dt.datetime = DEFAULT_RUN_TS
     """Scheduled hours, slots and days per person and Monday-started week, before banding."""
     dated = weekly_expand(slots_of(t, run_ts), t.day_calendar)
     weeks = dated.withColumn("week_start", F.date_sub(F.col("cal_date"), F.weekday("cal_date")))
+    # The days of a week as a bitmap, so that days are merged before the shuffle.
     return weeks.groupBy("person_id", "week_start").agg(
         F.sum(F.col("hours") * F.col(COPIES)).cast("double").alias("hours"),
         F.sum(COPIES).cast("bigint").alias("slots"),
-        F.count_distinct("cal_date").alias("days"),
+        F.bit_count(F.bit_or(F.expr("1 << weekday(cal_date)"))).cast("bigint").alias("days"),
     )
 
 
