@@ -43,8 +43,8 @@ def dated_banded(t: Tables, run_ts: str | dt.datetime = DEFAULT_RUN_TS, **extra)
     return weekly_expand(banded, t.day_calendar)
 
 
-def shape_target(dated: DataFrame, run_ts: str | dt.datetime) -> DataFrame:
-    """The target's seven typed columns; ``copies`` is kept when present."""
+def shape_target(dated: DataFrame, run_ts: str | dt.datetime, *extra: str) -> DataFrame:
+    """The target's seven typed columns, then ``extra`` ones; ``copies`` is kept when present."""
     cols = [
         F.col("cal_date"),
         F.col("day_number"),
@@ -53,6 +53,7 @@ def shape_target(dated: DataFrame, run_ts: str | dt.datetime) -> DataFrame:
         F.col("school_id"),
         as_target_fte("fte").alias("fte"),
         F.to_date(run_timestamp(run_ts)).alias("extract_date"),
+        *extra,
     ]
     if COPIES in dated.columns:
         cols.append(F.col(COPIES))
