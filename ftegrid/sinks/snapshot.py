@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ftegrid.functions.schedule import as_target_fte, as_target_tenant
+from ftegrid.operators.sizing import COPIES, counted, expand_copies
 from ftegrid.sinks import versions
 
 TARGET_COLUMNS = ("cal_date", "day_number", "source_db", "person_id", "school_id", "fte", "extract_date")
@@ -112,6 +113,32 @@ def replace_snapshot(spark: SparkSession, table: str, rows: DataFrame, run_date:
     versions.change(spark, table, {p for p in _stored(spark, table) if p[0] == day}, fresh)
 
 
+def apply_changes(spark: SparkSession, table: str, changes: DataFrame, run_date: str | dt.date) -> None:
+    """Add rows to the snapshot of ``run_date`` and take others back, as one change.
+
+    ``changes`` has each row once, with ``copies``: how many to add, or to take
+    back if negative.  Rows that are only added leave the stored ones alone;
+    otherwise the snapshot is written anew.  Fails, changing nothing, if a row
+    to take back is not stored that often.
+    """
+    day = _date_text(run_date)
+    added, gone = changes.where(F.col(COPIES) > 0), changes.where(F.col(COPIES) < 0)
+    rows, replaced = expand_copies(added), set()
+    if not gone.isEmpty():
+        held = read_target(spark, table).where(F.col("extract_date") == F.lit(day).cast("date"))
+        lost = gone.select(*[F.col(c).alias(f"_{c}") for c in TARGET_COLUMNS])
+        same = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in TARGET_COLUMNS]
+        counts = counted(held.join(lost, same, "left_semi"), *TARGET_COLUMNS).unionByName(gone)
+        left = counts.groupBy(*TARGET_COLUMNS).agg(F.sum(COPIES).alias(COPIES))
+        missing = F.raise_error(F.lit("a row to take back is not in the target")).cast("bigint")
+        left = left.withColumn(COPIES, F.when(F.col(COPIES) >= 0, F.col(COPIES)).otherwise(missing)).where(F.col(COPIES) != 0)
+        rows = rows.unionByName(held.join(lost, same, "left_anti")).unionByName(expand_copies(left))
+        replaced = {p for p in _stored(spark, table) if p[0] == day}
+    elif added.isEmpty():
+        return
+    versions.change(spark, table, replaced, versions.write(spark, table, conform(rows)))
+
+
 def delete_where(spark: SparkSession, table: str, predicate: str) -> None:
     """Remove the rows for which ``predicate`` (SQL over the target's columns) is true, as one change.
 
