@@ -22,7 +22,7 @@ from ftegrid.operators.extract import SLOT_COLUMNS
 from ftegrid.operators.extract import schedule_extract as _schedule_extract
 from ftegrid.operators.sizing import expand_copies
 from ftegrid.plans import daily_fte as plan
-from ftegrid.plans import claims, forecast, nightly, presence, reports, sql_chain
+from ftegrid.plans import bridge, claims, forecast, nightly, places, presence, reports, sql_chain
 from ftegrid.session import run_dir
 from ftegrid.sinks import current, snapshot
 from ftegrid.sinks.tables import read_quarantine, write_split
@@ -483,3 +483,13 @@ def school_peak_presence(spark: SparkSession, folder: str) -> DataFrame:
 def school_capacity_report(spark: SparkSession, folder: str, run_ts: str = RUN_TS) -> DataFrame:
     """Daily FTE per school against its places, for over-booking alerts."""
     return reports.school_capacity_report(_t(spark, folder), read_table(spark, folder, CAPACITY), run_ts)
+
+
+def free_place_periods(spark: SparkSession, folder: str, wanted: float = 1) -> DataFrame:
+    """The periods in which a school has ``wanted`` places free, to offer contracts without over-booking."""
+    return places.free_place_periods(_t(spark, folder), read_table(spark, folder, CAPACITY), wanted)
+
+
+def fte_year_bridge(spark: SparkSession, folder: str) -> DataFrame:
+    """Why a school's monthly FTE differs from a year earlier: who joined, left, moved or changed their hours."""
+    return bridge.fte_year_bridge(_t(spark, folder))

@@ -722,3 +722,50 @@ SELECT f.source_db, f.school_id, f.cal_date, f.total_fte, c.places,
   CAST(c.places - f.total_fte AS DECIMAL(18,2)) AS free_places, f.total_fte > c.places AS overbooked
 FROM ({FTE_BY_SCHOOL_DAY}) f LEFT JOIN c USING (source_db, school_id, cal_date)
 """
+
+# A day takes part in a run if no day without enough places lies between it and the run's first day.
+FREE_PLACE_PERIODS = f"""
+WITH c AS (
+  SELECT * REPLACE (upper(trim(source_db)) AS source_db) FROM school_capacity
+  QUALIFY row_number() OVER (PARTITION BY upper(trim(source_db)), school_id, cal_date ORDER BY loaded_at DESC, places DESC NULLS LAST) = 1
+),
+taken AS (SELECT source_db, school_id, cal_date, sum(fte) AS fte FROM ({CHILD_DAY_FTE}) GROUP BY ALL),
+days AS (
+  SELECT source_db, school_id, cal_date, places - coalesce(fte, 0) AS free
+  FROM c LEFT JOIN taken USING (source_db, school_id, cal_date) WHERE places IS DISTINCT FROM 0
+),
+runs AS (
+  SELECT *, row_number() OVER (PARTITION BY source_db, school_id ORDER BY cal_date)
+    - row_number() OVER (PARTITION BY source_db, school_id, coalesce(free >= 1, false) ORDER BY cal_date) AS run
+  FROM days
+)
+SELECT source_db, CAST(school_id AS BIGINT) AS school_id, min(cal_date) AS first_day, max(cal_date) AS last_day,
+  count(*) AS open_days, CAST(min(free) AS DECIMAL(18,2)) AS free_places
+FROM runs WHERE free >= 1 GROUP BY source_db, school_id, run
+"""
+
+FTE_YEAR_BRIDGE = f"""
+WITH parts AS MATERIALIZED (
+  SELECT source_db, school_id, person_id, CAST(date_trunc('month', cal_date) AS DATE) AS month, sum(fte) AS fte
+  FROM ({CHILD_DAY_FTE}) WHERE fte IS NOT NULL GROUP BY ALL
+),
+months AS (SELECT DISTINCT CAST(date_trunc('month', cal_date) AS DATE) AS month FROM day_calendar),
+compared AS (SELECT month, CAST(month - INTERVAL 1 YEAR AS DATE) AS earlier FROM months WHERE month - INTERVAL 1 YEAR IN (FROM months)),
+later AS (SELECT p.*, earlier FROM parts p JOIN compared USING (month)),
+earlier AS (SELECT p.* REPLACE (c.month AS month), c.earlier FROM parts p JOIN compared c ON c.earlier = p.month),
+both_years AS (
+  SELECT source_db, school_id, person_id, month, l.fte AS now, e.fte AS before,
+    EXISTS (FROM earlier x WHERE x.person_id = coalesce(l.person_id, e.person_id) AND x.month = coalesce(l.month, e.month)) AS was,
+    EXISTS (FROM later x WHERE x.person_id = coalesce(l.person_id, e.person_id) AND x.month = coalesce(l.month, e.month)) AS still
+  FROM later l FULL JOIN earlier e USING (source_db, school_id, person_id, month)
+)
+SELECT source_db, school_id, month,
+  CAST(coalesce(sum(before), 0) AS DECIMAL(18,2)) AS previous_fte,
+  CAST(coalesce(sum(now) FILTER (before IS NULL AND NOT was), 0) AS DECIMAL(18,2)) AS joined_fte,
+  CAST(coalesce(sum(now) FILTER (before IS NULL AND was), 0) AS DECIMAL(18,2)) AS moved_in_fte,
+  CAST(coalesce(sum(now - before), 0) AS DECIMAL(18,2)) AS changed_fte,
+  CAST(coalesce(sum(before) FILTER (now IS NULL AND still), 0) AS DECIMAL(18,2)) AS moved_out_fte,
+  CAST(coalesce(sum(before) FILTER (now IS NULL AND NOT still), 0) AS DECIMAL(18,2)) AS left_fte,
+  CAST(coalesce(sum(now), 0) AS DECIMAL(18,2)) AS current_fte
+FROM both_years GROUP BY source_db, school_id, month
+"""

@@ -74,6 +74,8 @@ CHECKED = [
     "funding_claim_adjustments",
     "school_peak_presence",
     "school_capacity_report",
+    "free_place_periods",
+    "fte_year_bridge",
 ]
 
 
