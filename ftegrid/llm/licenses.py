@@ -5,7 +5,8 @@ reordered are found by an exact set-similarity join between blocks of text
 and templates: every block that holds at least a given share of a template's
 distinct words is found.  Template words are ordered by their frequency in
 the whole corpus, rarest first.  A block can only reach the share if it holds
-one of the template's first few words, so only such blocks are compared.
+one of the template's first few words, and if from there on both still have
+enough words to share, so only such blocks are compared.
 """
 
 from __future__ import annotations
@@ -77,13 +78,29 @@ class NoticeFinder:
     """Finds blocks that contain enough of a template, given how frequent words are."""
 
     def __init__(self, templates: dict[str, str], frequency: dict[bytes, int], containment: float = CONTAINMENT) -> None:
-        self.index: dict[bytes, list[tuple[frozenset[bytes], int, str, int]]] = defaultdict(list)
+        def rarity(word: bytes) -> tuple[int, bytes]:
+            return frequency.get(word, 0), word
+
+        # By word: the templates that have it among their first words, each with the word's position.
+        self.index: dict[bytes, list[tuple[int, tuple[frozenset[bytes], int, str, int]]]] = defaultdict(list)
         for notice, label in templates.items():
             stride = max(STRIDE, len(notice_words(notice.encode())))
-            words = sorted(set(notice_words(notice.encode())), key=lambda w: (frequency.get(w, 0), w))
+            words = sorted(set(notice_words(notice.encode())), key=rarity)
             needed = ceil(containment * len(words) - 1e-9)
-            for word in words[: len(words) - needed + 1]:
-                self.index[word].append((frozenset(words), needed, label, stride))
+            for i, word in enumerate(words[: len(words) - needed + 1]):
+                self.index[word].append((i, (frozenset(words), needed, label, stride)))
+        known = sorted({w for notice in templates for w in notice_words(notice.encode())}, key=rarity)
+        self.rank = {word: i for i, word in enumerate(known)}
+
+    def alike(self, block: list[bytes], stride: int) -> set[tuple[frozenset[bytes], int, str, int]]:
+        """Templates that the block can contain to the needed share, by its length and the positions of common words."""
+        ordered = sorted(self.rank.keys() & block, key=self.rank.__getitem__)
+        return {
+            t
+            for j, word in enumerate(ordered)
+            for i, t in self.index.get(word, ())
+            if t[3] == stride and min(len(t[0]) - i, len(ordered) - j) >= t[1]
+        }
 
     def blocks(self, words: list[bytes], distinct: set[bytes]) -> list[tuple[str, int, float]]:
         """Label, first word and contained share of each block that reaches the threshold.
@@ -93,18 +110,20 @@ class NoticeFinder:
         that shares more of them counts, or the one it fills better.
         """
         rare = distinct.intersection(self.index)
-        rare = {w for w in rare if any(len(t & distinct) >= needed for t, needed, *_ in self.index[w])}
+        rare = {w for w in rare if any(len(t & distinct) >= needed for _, (t, needed, *_) in self.index[w])}
         if not rare:
             return []
-        pairs = set()
+        spans = set()
         for i, word in enumerate(words):
             if word in rare:
-                pairs.update((k * t[3], t) for t in self.index[word] for k in (i // t[3] - 1, i // t[3]) if k >= 0)
+                spans.update((k * t[3], t[3]) for _, t in self.index[word] for k in (i // t[3] - 1, i // t[3]) if k >= 0)
         near = defaultdict(list)
-        for start, (template, needed, label, stride) in pairs:
-            shared = template.intersection(words[start : start + 2 * stride])
-            if len(shared) >= needed:
-                near[start].append((shared, label, len(shared) / len(template)))
+        for start, stride in spans:
+            block = words[start : start + 2 * stride]
+            for template, needed, label, _ in self.alike(block, stride):
+                shared = template.intersection(block)
+                if len(shared) >= needed:
+                    near[start].append((shared, label, len(shared) / len(template)))
         found: dict[tuple[str, int], float] = {}
         for start, alike in near.items():
             for shared, label, share in alike:
