@@ -97,8 +97,9 @@ def judge_urls(pages: DataFrame, url: str = "url", rules: tuple[FixedRule, ...]
     patterns = stored(judged.groupBy("_tokens", F.col("_fixed.verdict").alias("verdict")).count(), "url-patterns")
     mined = mined_rules(judged.where("_fixed is not null").select("_tokens", "_fixed.verdict"))
     found = match_rules(patterns.where("verdict is null and size(_tokens) > 0").select("_tokens"), mined)
-    open_tokens = F.when(F.col("_fixed").isNull(), F.col("_tokens"))
-    joined = judged.withColumn("_open", open_tokens).join(found.withColumnRenamed("_tokens", "_open"), "_open", "left")
+    # Pages that a fixed rule judges, often most of them, take no part in the join.
+    settled = judged.where("_fixed is not null")
+    joined = judged.where("_fixed is null").join(found, "_tokens", "left").unionByName(settled, allowMissingColumns=True)
     return joined.select(
         *kept, "host", "path", F.col("_fixed.rule").alias("rule"),
         F.coalesce("_fixed.verdict", "_mined.verdict", F.lit(DEFAULT)).alias("verdict"),
