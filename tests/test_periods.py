@@ -8,6 +8,7 @@ import re
 from pyspark.sql import functions as F
 
 from ftegrid.operators.intervals import cut_at_bounds, effective_schedule_day
+from ftegrid.plans.presence import child_day_fte
 from tests.golden import d, golden_tables
 
 
@@ -35,3 +36,7 @@ def test_the_version_in_force_is_found_before_the_days_are_made(spark):
     assert not exchanges_after(days, "explode(sequence(")
     on = days.where((F.col("child_school_id") == 10) & (F.col("cal_date") == dt.date(2024, 1, 13)))
     assert [tuple(r) for r in on.collect()] == [(10, "A", dt.date(2024, 1, 13), 7, 1)]
+
+
+def test_the_fte_of_a_child_is_worked_out_before_the_days_are_made(spark):
+    assert not exchanges_after(child_day_fte(golden_tables(spark)), "explode(sequence(")
