@@ -8,7 +8,7 @@ import re
 from pyspark.sql import functions as F
 
 from ftegrid.operators.intervals import cut_at_bounds, effective_schedule_day
-from ftegrid.plans.presence import child_day_fte
+from ftegrid.plans.presence import child_day_fte, school_peak_presence
 from tests.golden import d, golden_tables
 
 
@@ -40,3 +40,10 @@ def test_the_version_in_force_is_found_before_the_days_are_made(spark):
 
 def test_the_fte_of_a_child_is_worked_out_before_the_days_are_made(spark):
     assert not exchanges_after(child_day_fte(golden_tables(spark)), "explode(sequence(")
+
+
+def test_the_peak_is_found_before_the_days_are_made(spark):
+    t = golden_tables(spark)
+    assert not exchanges_after(school_peak_presence(t), "explode(sequence(")
+    monday = school_peak_presence(t).where("cal_date = DATE '2024-01-01'").collect()
+    assert [tuple(r) for r in monday] == [("A", 1, dt.date(2024, 1, 1), 1, 1, 480, 540)]
