@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ftegrid.operators.coverage import month_bitmaps, months_with_bits
+from ftegrid.operators.expand import parallelism
 from ftegrid.operators.sizing import broadcast_if_small
-from ftegrid.plans.presence import child_day_fte
+from ftegrid.plans.presence import child_weekday_fte
 from ftegrid.sources.tables import Tables
 
 SCHOOL = ["source_db", "school_id"]
@@ -22,8 +24,12 @@ def fte_year_bridge(t: Tables) -> DataFrame:
 
         previous + joined + moved_in + changed - moved_out - left = current
     """
-    held = child_day_fte(t).where("fte IS NOT NULL")
-    parts = held.groupBy(*SCHOOL, "person_id", F.trunc("cal_date", "month").alias("_of")).agg(F.sum("fte").alias("_part"))
+    held = child_weekday_fte(t).where("fte IS NOT NULL").select(*SCHOOL, "person_id", "day_number", "first_day", "last_day", "fte")
+    # Dealt by person while there is one row per weekday: the groups by person and month below stay where they are.
+    dealt = held.repartition(parallelism(held), "person_id")
+    dated = months_with_bits(dealt, month_bitmaps(t.day_calendar), "first_day", "last_day")
+    cents = F.sum((F.col("fte") * 100).cast("bigint") * F.bit_count("bits"))
+    parts = dated.groupBy(*SCHOOL, "person_id", F.col("month").alias("_of")).agg((cents.cast("decimal(16,0)") / 100).cast("decimal(18,2)").alias("_part"))
     # A part is the later figure of its own month and the earlier one of the same month next year.
     uses = F.array(
         F.struct(F.col("_of").alias("month"), F.col("_part").alias("now"), F.lit(None).cast("decimal(18,2)").alias("before")),

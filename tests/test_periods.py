@@ -8,6 +8,7 @@ import re
 from pyspark.sql import functions as F
 
 from ftegrid.operators.intervals import cut_at_bounds, effective_schedule_day
+from ftegrid.plans.bridge import fte_year_bridge
 from ftegrid.plans.presence import child_day_fte, school_peak_presence
 from tests.golden import d, golden_tables
 
@@ -47,3 +48,7 @@ def test_the_peak_is_found_before_the_days_are_made(spark):
     assert not exchanges_after(school_peak_presence(t), "explode(sequence(")
     monday = school_peak_presence(t).where("cal_date = DATE '2024-01-01'").collect()
     assert [tuple(r) for r in monday] == [("A", 1, dt.date(2024, 1, 1), 1, 1, 480, 540)]
+
+
+def test_persons_are_dealt_before_their_months_are_made(spark):
+    assert not [e for e in exchanges_after(fte_year_bridge(golden_tables(spark)), "explode(sequence(") if "person_id" in e]
