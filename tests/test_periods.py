@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from ftegrid.operators.intervals import cut_at_bounds, effective_schedule_day
 from ftegrid.plans.bridge import fte_year_bridge
+from ftegrid.plans.places import taken_places
 from ftegrid.plans.presence import child_day_fte, school_peak_presence
 from tests.golden import d, golden_tables
 
@@ -52,3 +53,10 @@ def test_the_peak_is_found_before_the_days_are_made(spark):
 
 def test_persons_are_dealt_before_their_months_are_made(spark):
     assert not [e for e in exchanges_after(fte_year_bridge(golden_tables(spark)), "explode(sequence(") if "person_id" in e]
+
+
+def test_taken_places_are_summed_before_the_days_are_made(spark):
+    t = golden_tables(spark)
+    assert not exchanges_after(taken_places(t), "explode(sequence(")
+    got = taken_places(t).where("cal_date <= DATE '2024-01-03'").orderBy("cal_date").collect()
+    assert [(r["cal_date"].day, str(r["_taken"])) for r in got] == [(1, "1.00"), (2, "0.25"), (3, "0.50")]
