@@ -128,7 +128,8 @@ def school_capacity_report(t: Tables, capacity: DataFrame, run_ts: str | dt.date
     """
     key = ["source_db", "school_id", "cal_date"]
     last = capacity.groupBy(*key).agg(F.max(F.struct("loaded_at", "places"))["places"].cast("int").alias("places"))
-    return fte_by_school_day(t, run_ts).join(last, key, "left").select(
+    # The file of a plan for years packs so well that its size would pass for one to broadcast.
+    return fte_by_school_day(t, run_ts).join(last.hint("merge"), key, "left").select(
         *key, "total_fte", "places", (F.col("places") - F.col("total_fte")).cast(TOTAL).alias("free_places"),
         (F.col("total_fte") > F.col("places")).alias("overbooked"),
     )

@@ -11,6 +11,7 @@ from ftegrid.operators.intervals import cut_at_bounds, effective_schedule_day
 from ftegrid.plans.bridge import fte_year_bridge
 from ftegrid.plans.places import taken_places
 from ftegrid.plans.presence import child_day_fte, school_peak_presence
+from ftegrid.plans.reports import school_capacity_report
 from tests.golden import d, golden_tables
 
 
@@ -60,3 +61,10 @@ def test_taken_places_are_summed_before_the_days_are_made(spark):
     assert not exchanges_after(taken_places(t), "explode(sequence(")
     got = taken_places(t).where("cal_date <= DATE '2024-01-03'").orderBy("cal_date").collect()
     assert [(r["cal_date"].day, str(r["_taken"])) for r in got] == [(1, "1.00"), (2, "0.25"), (3, "0.50")]
+
+
+def test_reported_places_are_never_broadcast(spark):
+    capacity = spark.createDataFrame([(1, "A", d(1), 5, dt.datetime(2023, 12, 1))], "school_id bigint, source_db string, cal_date date, places int, loaded_at timestamp_ntz")
+    report = school_capacity_report(golden_tables(spark), capacity)
+    plan = report._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"\w+Join", plan)[0] == "SortMergeJoin"
