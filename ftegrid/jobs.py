@@ -365,7 +365,7 @@ def verify_load(spark: SparkSession, folder: str, run_ts: str = RUN_TS) -> DataF
     """Differences between the rows computed for the run date and those stored for it."""
     t = _t(spark, folder)
     stored = t.fte_snapshots.where(F.col("extract_date") == F.lit(_target_date(run_ts)).cast("date"))
-    return snapshot.verify_load(plan.daily_fte(t, run_ts), stored)
+    return snapshot.verify_load(plan.target_slots(t, run_ts), stored, t.day_calendar)
 
 
 def snapshot_diff(spark: SparkSession, folder: str) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from ftegrid.functions.schedule import as_target_fte, run_timestamp
 from ftegrid.operators.bands import band_join
-from ftegrid.operators.expand import weekly_expand
+from ftegrid.operators.expand import clipped_bounds, weekly_expand
 from ftegrid.operators.extract import SLOT_COLUMNS, extract_slots
 from ftegrid.operators.sizing import COPIES, expand_copies
 from ftegrid.sources.tables import Tables
@@ -78,6 +78,15 @@ def daily_fte(t: Tables, run_ts: str | dt.datetime = DEFAULT_RUN_TS) -> DataFram
     return shape_target(weekly_expand(banded, t.day_calendar), run_ts).select(*TARGET_COLUMNS)
 
 
+def target_slots(t: Tables, run_ts: str | dt.datetime = DEFAULT_RUN_TS) -> DataFrame:
+    """The weekly slots behind the daily rows: the target's columns for ``cal_date`` from ``first_day`` to ``last_day``, and ``copies``."""
+    banded = band_join(slots_of(t, run_ts), t.fte_bands, "hours", "fte")
+    first, last = clipped_bounds(t.day_calendar, "start_applies_to", "end_applies_to")
+    placed = banded.where("start_applies_to <= end_applies_to AND day_number BETWEEN 1 AND 7")
+    dated = placed.withColumns({"first_day": first, "last_day": last}).where("first_day <= last_day")
+    return shape_target(dated.withColumn("cal_date", F.col("first_day")), run_ts, "first_day", "last_day").drop("cal_date")
+
+
 def weekly_expand_slots(t: Tables, run_ts: str | dt.datetime = DEFAULT_RUN_TS) -> DataFrame:
     """The 12 slot columns plus cal_date, day_of_week and day_name, one row per match."""
     dated = weekly_expand(expand_copies(slots_of(t, run_ts)), t.day_calendar)

@@ -21,8 +21,10 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ftegrid.functions.schedule import as_target_fte, as_target_tenant
-from ftegrid.operators.sizing import COPIES, counted, expand_copies
+from ftegrid.functions.schedule import as_target_fte, as_target_tenant, day_number_of_label
+from ftegrid.operators.expand import weekly_expand
+from ftegrid.operators.intervals import cut_at_bounds
+from ftegrid.operators.sizing import COPIES, broadcast_if_small, counted, expand_copies
 from ftegrid.sinks import versions
 
 TARGET_COLUMNS = ("cal_date", "day_number", "source_db", "person_id", "school_id", "fte", "extract_date")
@@ -221,13 +223,32 @@ def snapshot_alerts(target: DataFrame, run_date: str) -> DataFrame:
     return usual.select(*school, "rows", "usual_rows", F.when(F.col("usual_rows") > 0, alert).alias("alert"))
 
 
-def verify_load(expected: DataFrame, stored: DataFrame) -> DataFrame:
-    """Row values expected more often than stored ('missing') or stored more often ('extra')."""
-    both = expected.select(*TARGET_COLUMNS, F.lit(1).alias("_d")).unionByName(
-        stored.select(*TARGET_COLUMNS, F.lit(-1).alias("_d"))
+def verify_load(slots: DataFrame, stored: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Daily rows expected more often than stored ('missing') or stored more often ('extra').
+
+    ``slots`` are the weekly slots from which the expected rows follow: the
+    target's columns without ``cal_date``, with ``first_day``, ``last_day`` and
+    ``copies``.  A stored row counts as a slot of one day.  So both sides are
+    compared per period, and the rows per day are made last and never shuffled.
+    """
+    value = [c for c in TARGET_COLUMNS if c != "cal_date"]
+    held = counted(stored.select(*TARGET_COLUMNS), *TARGET_COLUMNS, name="_stored")
+    both = slots.select(*value, "first_day", "last_day", F.col(COPIES).cast("bigint").alias("_expected"), F.lit(0).cast("bigint").alias("_stored")).unionByName(
+        held.select(*value, F.col("cal_date").alias("first_day"), F.col("cal_date").alias("last_day"), F.lit(0).cast("bigint").alias("_expected"), "_stored")
     )
-    counts = both.groupBy(*TARGET_COLUMNS).agg(F.sum("_d").alias("_delta")).where(F.col("_delta") != 0)
-    return counts.select(
+    periods = cut_at_bounds(both, value, "first_day", "last_day").groupBy(*value, "first_day", "last_day").agg(
+        F.sum("_expected").alias("_expected"), F.sum("_stored").alias("_stored")
+    )
+    dates = calendar.groupBy("cal_date", "day_name").agg(F.count(F.lit(1)).alias("_times"))
+    planned = weekly_expand(periods.where("_stored = 0"), dates, "first_day", "last_day", calendar_cols=("cal_date", "_times"))
+    # A day with stored rows is a period of its own, and may be one that the calendar doesn't have.
+    labelled = dates.select(F.col("cal_date").alias("_date"), day_number_of_label("day_name").alias("_day"), "_times").where("_day IS NOT NULL")
+    on_day = (F.col("first_day") == F.col("_date")) & (F.col("day_number") == F.col("_day"))
+    kept = periods.where("_stored > 0").join(broadcast_if_small(labelled), on_day, "left").withColumn("cal_date", F.col("first_day"))
+    columns = [*TARGET_COLUMNS, "_expected", "_stored", "_times"]
+    delta = F.col("_expected") * F.coalesce("_times", F.lit(0)) - F.col("_stored")
+    rows = planned.select(*columns).unionByName(kept.select(*columns)).withColumn("_delta", delta).where("_delta <> 0")
+    return rows.select(
         F.when(F.col("_delta") > 0, F.lit("missing")).otherwise(F.lit("extra")).alias("side"),
         *TARGET_COLUMNS,
         F.abs("_delta").cast("bigint").alias("n"),

@@ -12,7 +12,9 @@ from ftegrid.plans.bridge import fte_year_bridge
 from ftegrid.plans.places import taken_places
 from ftegrid.plans.presence import child_day_fte, school_peak_presence
 from ftegrid.plans.reports import school_capacity_report
-from tests.golden import d, golden_tables
+from ftegrid.plans.daily_fte import daily_fte, target_slots
+from ftegrid.sinks.snapshot import verify_load
+from tests.golden import RUN_TS, d, golden_tables
 
 
 def exchanges_after(df, step: str) -> list[str]:
@@ -68,3 +70,15 @@ def test_reported_places_are_never_broadcast(spark):
     report = school_capacity_report(golden_tables(spark), capacity)
     plan = report._jdf.queryExecution().executedPlan().toString()
     assert re.search(r"\w+Join", plan)[0] == "SortMergeJoin"
+
+
+def test_a_load_is_verified_before_the_days_are_made(spark):
+    t = golden_tables(spark)
+    rows = daily_fte(t, RUN_TS)
+    # Made up: two rows are lost, one is stored twice and one lies on a date that the calendar lacks.
+    stored = rows.where("person_id <> 102 OR fte <> 0.25").union(rows.where("cal_date = DATE '2024-01-13'"))
+    stored = stored.union(rows.where("cal_date = DATE '2024-01-13'").withColumn("cal_date", F.lit(d(20))))
+    found = verify_load(target_slots(t, RUN_TS), stored, t.day_calendar)
+    assert not exchanges_after(found, "explode(sequence(")
+    got = sorted((r["side"], r["cal_date"].day, r["person_id"], r["n"]) for r in found.collect())
+    assert got == [("extra", 13, 100, 1), ("extra", 20, 100, 1), ("missing", 7, 102, 2)]
