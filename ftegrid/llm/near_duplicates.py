@@ -10,7 +10,9 @@ shingle sets, so no link is false.
 Large groups of similar documents never part, and never need to.  What counts
 is which documents are connected, so each node first offers the few pairs that
 would connect it best.  Only documents that stay apart are compared with all
-others.  Equal sets are merged before the search.
+others.  These comparisons happen inside a node, on the full sets, and give
+only the links that connect it: many documents just below the threshold make
+no table of pairs.  Equal sets are merged before the search.
 """
 
 from __future__ import annotations
@@ -46,6 +48,8 @@ LEVELS = 3
 # below it are not worth a look at the full sets.
 SKETCH = 256
 SLACK = 0.1
+# Full sets are compared in groups of up to twice this many shingles, or two documents.
+PART = 2_000_000
 
 
 def near_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id", percent: int = SIMILARITY_PERCENT) -> DataFrame:
@@ -68,7 +72,7 @@ def near_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id", pe
     unique = stored(unique.withColumn("id", F.monotonically_increasing_id()), "unique-sets")
     nodes = stored(_shared(unique.select("id", F.explode(_first_nodes()).alias("node"))), "nodes")
     near = unique.select("id", "key", "digest").join(nodes.select("id").distinct(), "id")
-    full = stored(source.join(near, "key").mapInPandas(_full_sets, "id bigint, hashes binary, sketch binary"), "full-sets")
+    full = stored(source.join(near, "key").mapInPandas(_full_sets, "id bigint, hashes binary, sketch binary, shingles bigint"), "full-sets")
 
     found = _search(nodes, full, unique, percent)
     placed = unique.join(found, "id", "left").select("digest", "key", F.coalesce("component", "id").alias("component"))
@@ -147,8 +151,8 @@ def _full_sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for number, text, digest in zip(batch["id"], batch["text"], batch["digest"], strict=True):
             hashes = shingle_hashes(text)
             if xxh3_128_digest(hashes.tobytes()) == digest:
-                rows.append((number, hashes.tobytes(), minhash(hashes, functions).astype(np.uint16).tobytes()))
-        yield pd.DataFrame(rows, columns=["id", "hashes", "sketch"])
+                rows.append((number, hashes.tobytes(), minhash(hashes, functions).astype(np.uint16).tobytes(), len(hashes)))
+        yield pd.DataFrame(rows, columns=["id", "hashes", "sketch", "shingles"])
 
 
 def _confirmed(pairs: DataFrame, full: DataFrame, percent: int) -> DataFrame:
@@ -173,22 +177,22 @@ def _search(nodes: DataFrame, full: DataFrame, unique: DataFrame, percent: int)
     small nodes and in those with few strays.  The others branch, and pairs
     that meet again there are not examined twice.
     """
-    tried = []
+    visited = nodes.select("id", "node", F.lit(0).alias("level")).limit(0)
     found = connected_components(nodes.select(F.col("id").alias("a"), F.col("id").alias("b")).limit(0))
     for level in range(LEVELS + 1):
         for part in ([F.pmod("node", F.lit(4)) == 0, F.lit(True)]):
             members = _open_members(nodes.where(part), full, found)
             dealt = members.withColumn("block", F.pmod(F.xxhash64("id"), F.ceil(F.col("size") / BLOCK)))
-            found = _joined(found, _confirmed(_compared(dealt, percent, best=True), full, percent))
+            found = _joined(found, _confirmed(_best_pairs(dealt, percent), full, percent))
         members = stored(_open_members(nodes, full, found), "open-nodes")
         few = (F.col("size") <= SMALL_NODE) | (F.col("strays") <= BLOCK)
         ended = members if level == LEVELS else members.where(few)
-        own_nodes = ended.groupBy("id").agg(F.collect_set("node").alias("nodes"))
-        pairs = _compared(met_in_blocks(ended.join(own_nodes, "id")), percent)
-        for earlier in tried:
-            pairs = pairs.join(earlier, ["a", "b"], "left_anti")
-        tried.append(stored(pairs, "pairs"))
-        found = _joined(found, _confirmed(tried[-1], full, percent))
+        visited = stored(visited.union(ended.select("id", "node", F.lit(level))), "visited-nodes")
+        own_nodes = visited.groupBy("id").agg(
+            F.collect_set(F.when(F.col("level") == level, F.col("node"))).alias("nodes"),
+            F.collect_set(F.when(F.col("level") < level, F.col("node"))).alias("earlier"),
+        )
+        found = _joined(found, _links(met_in_blocks(ended.join(own_nodes, "id")), full, percent))
         large = members.where(~few)
         if level == LEVELS or large.isEmpty():
             return found
@@ -218,7 +222,7 @@ def _open_members(members: DataFrame, full: DataFrame, found: DataFrame) -> Data
     nodes = nodes.where("parts > 1").select(
         "node", "size", F.col("largest.component").alias("main"), (F.col("size") - F.col("largest.count")).alias("strays")
     )
-    return placed.join(nodes, "node").join(full.select("id", "sketch"), "id")
+    return placed.join(nodes, "node").join(full.select("id", "sketch", "shingles"), "id")
 
 
 def met_in_blocks(members: DataFrame) -> DataFrame:
@@ -240,36 +244,102 @@ def met_in_blocks(members: DataFrame) -> DataFrame:
     return small.unionByName(own).unionByName(strays)
 
 
-def _compared(members: DataFrame, percent: int, best: bool = False) -> DataFrame:
-    """Pairs of unconnected documents within a node's block whose sketches are alike.
+def _likeness(docs: list[dict]) -> np.ndarray:
+    """The share of equal minima in the sketches of every two documents."""
+    sketches = np.frombuffer(b"".join(d["sketch"] for d in docs), np.uint16).reshape(len(docs), -1)
+    return np.array([(sketches == own).mean(axis=1) for own in sketches])
 
-    With ``best``, only the most similar pairs that would connect the block.
-    Else ``members`` come with all their ``nodes``, and a pair is found only in
-    the lowest node that both share.
-    """
+
+def _best_pairs(members: DataFrame, percent: int) -> DataFrame:
+    """The most similar pairs that would connect each node's block, judged by sketches."""
     least = percent / 100 - SLACK
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             out = [np.empty((0, 2), np.int64)]
-            for node, docs in zip(batch["node"], batch["docs"], strict=True):
+            for docs in batch["docs"]:
                 ids = np.array([d["id"] for d in docs], np.int64)
-                parts = np.array([d["component"] for d in docs], np.int64)
-                sketches = np.frombuffer(b"".join(d["sketch"] for d in docs), np.uint16).reshape(len(ids), -1)
-                alike = np.array([(sketches == own).mean(axis=1) for own in sketches])
-                if best:
-                    a, b = connecting_pairs(alike, parts, least)
-                else:
-                    a, b = np.nonzero((alike >= least) & (parts[:, None] > parts))
-                    lower = [{n for n in d["nodes"] if n < node} for d in docs]
-                    first = np.array([lower[i].isdisjoint(lower[j]) for i, j in zip(a, b, strict=True)], bool)
-                    a, b = a[first], b[first]
+                a, b = connecting_pairs(_likeness(docs), np.array([d["component"] for d in docs], np.int64), least)
                 out.append(np.stack([np.maximum(ids[a], ids[b]), np.minimum(ids[a], ids[b])], axis=1))
             yield pd.DataFrame(np.unique(np.concatenate(out), axis=0), columns=["a", "b"])
 
-    columns = ["id", "component", "sketch"] if best else ["id", "component", "sketch", "nodes"]
-    grouped = members.groupBy("node", "block").agg(F.collect_list(F.struct(*columns)).alias("docs"))
-    return grouped.select("node", "docs").mapInPandas(compare, "a bigint, b bigint").distinct()
+    grouped = members.groupBy("node", "block").agg(F.collect_list(F.struct("id", "component", "sketch")).alias("docs"))
+    return grouped.select("docs").mapInPandas(compare, "a bigint, b bigint").distinct()
+
+
+def _alike(node: int, docs: list[dict], least: float) -> np.ndarray:
+    """Which pairs of unconnected documents have alike sketches and meet in ``node`` first of all nodes that they share."""
+    parts = np.array([d["component"] for d in docs], np.int64)
+    alike = (_likeness(docs) >= least) & (parts[:, None] != parts)
+    before = [{n for n in d["nodes"] if n < node}.union(d["earlier"]) for d in docs]
+    for i, j in zip(*np.nonzero(np.triu(alike)), strict=True):
+        alike[i, j] = alike[j, i] = before[i].isdisjoint(before[j])
+    return alike
+
+
+def _links(members: DataFrame, full: DataFrame, percent: int) -> DataFrame:
+    """Links (a, b) that connect the documents of each node's block as all links between them would.
+
+    Sketches tell which documents have an alike one in their block.  Only these
+    come together again with their full sets.  A block with very large sets is
+    cut into parts, and every two parts are compared in a group of their own.
+    """
+    least = percent / 100 - SLACK
+    columns = ["id", "component", "sketch", "nodes", "earlier"]
+
+    def choose(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            rows = []
+            for node, block, docs in zip(batch["node"], batch["block"], batch["docs"], strict=True):
+                chosen = [docs[i] for i in np.flatnonzero(_alike(node, docs, least).any(axis=1))]
+                parts = np.cumsum([d["shingles"] for d in chosen], dtype=np.int64) // PART
+                for doc, part in zip(chosen, parts, strict=True):
+                    values = [doc[c] for c in columns]
+                    rows += [(node, block, min(part, other), max(part, other), part, *values) for other in np.unique(parts)]
+            yield pd.DataFrame(rows, columns=["node", "block", "low", "high", "part", *columns])
+
+    def confirm(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            links = []
+            for node, docs in zip(batch["node"], batch["docs"], strict=True):
+                part = np.array([d["part"] for d in docs])
+                pairs = _alike(node, docs, least) & ((part[:, None] != part) | (part == part[0]).all())
+                sets = [np.frombuffer(d["hashes"], np.uint64) for d in docs]
+                found = connecting_links(sets, pairs, np.array([d["component"] for d in docs], np.int64), percent)
+                links += [(docs[i]["id"], docs[j]["id"]) for i, j in found]
+            yield pd.DataFrame(links, columns=["a", "b"])
+
+    blocks = members.groupBy("node", "block").agg(F.collect_list(F.struct(*columns, "shingles")).alias("docs"))
+    schema = (
+        "node bigint, block bigint, low bigint, high bigint, part bigint, "
+        "id bigint, component bigint, sketch binary, nodes array<bigint>, earlier array<bigint>"
+    )
+    chosen = blocks.mapInPandas(choose, schema).join(full.select("id", "hashes"), "id")
+    groups = chosen.groupBy("node", "block", "low", "high").agg(F.collect_list(F.struct(*columns, "part", "hashes")).alias("docs"))
+    return groups.select("node", "docs").mapInPandas(confirm, "a bigint, b bigint")
+
+
+def connecting_links(sets: list[np.ndarray], pairs: np.ndarray, parts: np.ndarray, percent: int) -> list[tuple[int, int]]:
+    """Links among the given ``pairs`` of sets, each between two components that no earlier link connects.
+
+    Two sets are linked when 100 * intersection >= ``percent`` * union.
+    ``parts`` are the components at the start.
+    """
+    sizes, parts = np.array([len(s) for s in sets]), parts.copy()
+    values, numbers = np.unique(np.concatenate(sets), return_inverse=True)
+    numbers = np.split(numbers, np.cumsum(sizes)[:-1])
+    held = np.zeros(len(values), bool)
+    links = []
+    for i in range(len(sets)):
+        others = i + np.flatnonzero(pairs[i, i:] & (parts[i:] != parts[i]))
+        held[numbers[i]] = True
+        common = np.array([np.count_nonzero(held[numbers[j]]) for j in others], np.int64)
+        held[numbers[i]] = False
+        for j in others[100 * common >= percent * (sizes[i] + sizes[others] - common)]:
+            if parts[j] != parts[i]:
+                links.append((i, int(j)))
+                parts[parts == parts[j]] = parts[i]
+    return links
 
 
 def connecting_pairs(alike: np.ndarray, parts: np.ndarray, least: float) -> tuple[np.ndarray, np.ndarray]:

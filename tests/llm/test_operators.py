@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from ftegrid.llm import fingerprints, licenses, packing, queries, sharding, url_rules
+from ftegrid.llm import near_duplicates as near
 from ftegrid.llm.components import connected_components
 from ftegrid.llm.embedding_duplicates import near_duplicate_vectors
 from ftegrid.llm.mixing import mix_sources, shuffled_index, word_count
-from ftegrid.llm.near_duplicates import BLOCK, connecting_pairs, met_in_blocks, missed_share, near_duplicates
+from ftegrid.llm.near_duplicates import BLOCK, connecting_links, connecting_pairs, met_in_blocks, missed_share, near_duplicates
 from ftegrid.llm.numbering import leading_bits, running_total
 from ftegrid.llm.quality import fit_quality
 from ftegrid.llm.toxicity import fit_toxicity
@@ -83,7 +84,9 @@ def test_near_duplicates_match_brute_force(spark):
     assert all(r["kept"] == (i == expected[i]) for i, r in got.items())
 
 
-def test_near_copies_within_a_passage_shared_by_hundreds(spark):
+@pytest.mark.parametrize("part", [near.PART, 40_000])
+def test_near_copies_within_a_passage_shared_by_hundreds(spark, monkeypatch, part):
+    monkeypatch.setattr(near, "PART", part)
     rng = random.Random(9)
     passage = prose(rng, 144)
     texts = []
@@ -119,6 +122,16 @@ def test_connecting_pairs_span_all_components():
     assert [{*p} for p in zip(a.tolist(), b.tolist(), strict=True)] == [{0, 4}]
 
 
+def test_connecting_links_are_fewer_than_the_sets():
+    below = [np.array([*range(70), *range(100 * i, 100 * i + 15)], np.uint64) for i in range(1, 200)]  # all at similarity 0.7
+    above = [np.array([*range(90), 100_000 + i], np.uint64) for i in range(50)]
+    sets = below + above
+    every = np.ones((len(sets), len(sets)), bool)
+    links = connecting_links(sets, every, np.arange(len(sets)), 75)
+    assert len(links) == 199 - 150 and all(i >= 199 and j >= 199 for i, j in links)
+    assert len(connecting_links(sets, every, np.array([*range(199), *[199] * 25, *[224] * 25]), 75)) == 1
+
+
 def test_near_duplicate_vectors_match_brute_force(spark):
     draw = np.random.RandomState(4)
     centres = draw.normal(size=(30, 16))
