@@ -280,3 +280,21 @@ def test_alerts_against_the_median_of_earlier_snapshots(spark):
     got = {r.school_id: (r.rows, r.usual_rows, r.alert) for r in snapshot.snapshot_alerts(target, "2024-02-03").collect()}
     assert got == {1: (4, 11.0, "lost"), 2: (5, 2.5, "multiplied"), 3: (9, 2.0, "multiplied")}
     assert {r.usual_rows for r in snapshot.snapshot_alerts(target, "2024-02-01").collect()} == {None}
+
+
+def test_backfilled_dates_share_their_rows(target):
+    spark, table = target
+    t = golden_tables(spark)
+    nightly.backfill(spark, t, table, ["2024-02-02", "2024-02-01", "2024-02-02"])
+    both = counts(spark, table)
+    expected = {day: nightly.daily_fte_as_of(t, f"{day} 06:00:00").count() for day in ("2024-02-01", "2024-02-02")}
+    assert both == {day: n for day, n in expected.items() if n} and both
+    assert len(stored_folders(spark, table)) == 1
+    full = versions.current(spark, table)
+    snapshot.keep_latest(spark, table, 1)
+    versions.restore(spark, table, full)
+    assert counts(spark, table) == both
+    # The later date still needs the folder that was written for the earlier one.
+    snapshot.keep_latest(spark, table, 1)
+    assert versions.clean_up(spark, table) == []
+    assert counts(spark, table) == {"2024-02-02": both["2024-02-02"]}
