@@ -58,35 +58,40 @@ FROM weeks JOIN cal ON weeks.slot_week = cal.cal_week AND weeks.day_number = cal
 """
 
 WITH_BANDS = """
-SELECT d.*,
+SELECT s.*,
        (SELECT array_sort(collect_list(named_struct(
                  'MinDailyHour', min_hours, 'MaxDailyHour', max_hours, 'Correspondance ETP', fte)))
         FROM {fte_bands} WHERE min_hours IS NOT NULL AND max_hours IS NOT NULL) AS `bands`
-FROM {dated} d
+FROM {slots} s
 """
 
 BAND = """
-SELECT d.* EXCEPT (`bands`), band.`Correspondance ETP` AS fte
-FROM {dated} d
-LATERAL VIEW explode(filter(d.`bands`, b -> d.`hours` BETWEEN b.`MinDailyHour` AND b.`MaxDailyHour`)) t AS band
+SELECT s.* EXCEPT (`bands`), band.`Correspondance ETP` AS fte
+FROM {slots} s
+LATERAL VIEW explode(filter(s.`bands`, b -> s.`hours` BETWEEN b.`MinDailyHour` AND b.`MaxDailyHour`)) t AS band
 """
 
-SHAPE = """
-SELECT cal_date, day_number, source_db, person_id, school_id,
+FIT = """
+SELECT b.* EXCEPT (fte),
        CASE WHEN fte IS NOT NULL AND NOT coalesce(CAST(try_cast(fte AS DECIMAL(3,2)) AS DOUBLE) = CAST(fte AS DOUBLE), false)
             THEN raise_error(concat('fte does not fit decimal(3,2): ', CAST(fte AS STRING)))
-            ELSE try_cast(fte AS DECIMAL(3,2)) END AS fte,
-       to_date(extract_ts) AS extract_date
-FROM {banded}
+            ELSE try_cast(fte AS DECIMAL(3,2)) END AS fte
+FROM {banded} b
+"""
+
+SHAPE = """
+SELECT cal_date, day_number, source_db, person_id, school_id, fte, to_date(extract_ts) AS extract_date
+FROM {dated}
 """
 
 
 def daily_fte_sql(spark: SparkSession, t: Tables, run_ts: str | dt.datetime) -> DataFrame:
-    """Daily FTE rows produced by the SQL chain: slots, dated slots, banded slots, target columns."""
+    """Daily FTE rows produced by the SQL chain: slots, banded slots, dated slots, target columns.
+
+    Bands are looked up and values converted once per slot, not once per day.
+    """
     ts = run_ts.strftime("%Y-%m-%d %H:%M:%S") if isinstance(run_ts, dt.datetime) else str(run_ts)
-    tables = t.named()
-    slots = spark.sql(EXTRACT, args={"run_ts": ts}, **tables)
-    dated = spark.sql(EXPAND, slots=slots, day_calendar=t.day_calendar)
-    with_bands = spark.sql(WITH_BANDS, dated=dated, fte_bands=t.fte_bands)
-    banded = spark.sql(BAND, dated=with_bands)
-    return spark.sql(SHAPE, banded=banded)
+    slots = spark.sql(EXTRACT, args={"run_ts": ts}, **t.named())
+    with_bands = spark.sql(WITH_BANDS, slots=slots, fte_bands=t.fte_bands)
+    fitted = spark.sql(FIT, banded=spark.sql(BAND, slots=with_bands))
+    return spark.sql(SHAPE, dated=spark.sql(EXPAND, slots=fitted, day_calendar=t.day_calendar))

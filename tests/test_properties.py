@@ -11,6 +11,8 @@ from ftegrid.functions.schedule import DAY_LABELS
 from ftegrid.operators.bands import band_join, band_lookup
 from ftegrid.operators.expand import date_range_join, weekly_expand
 from ftegrid.operators.intervals import overlap_pairs
+from ftegrid.plans.sql_chain import daily_fte_sql
+from ftegrid.sources.tables import read_tables
 
 BASE = dt.date(2024, 1, 1)
 
@@ -195,3 +197,8 @@ def test_salted_top_k_equals_brute_force(spark):
         ranked = sorted((r for r in rows if r[0] == db), key=lambda r: (-r[2], r[1]))[:5]
         want += [(db, i + 1, r[1], r[2]) for i, r in enumerate(ranked)]
     assert got == sorted(want)
+
+
+def test_sql_chain_looks_up_bands_before_it_makes_days(spark, small_dir):
+    plan = daily_fte_sql(spark, read_tables(spark, small_dir), "2027-01-04 06:00:00")._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Generate explode(sequence") < plan.index("Generate explode(filter")
