@@ -31,6 +31,11 @@ def parallelism(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def partitions_for(rows: DataFrame, each: int = 100_000) -> int:
+    """A partition count that grows with ``rows``, so that what one task makes of its share stays bounded."""
+    return max(parallelism(rows), -(-rows.count() // each))
+
+
 def clipped_bounds(calendar: DataFrame, start: str, end: str) -> tuple[Column, Column]:
     """Interval bounds cut to the calendar's first and last date (scalar subqueries)."""
     cal_lo = calendar.select(F.min("cal_date")).scalar()

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from ftegrid.functions.schedule import as_target_fte
 from ftegrid.operators.bands import band_join
 from ftegrid.operators.coverage import label_day_counts, matched_days, month_bitmaps, months_with_bits, split_by_month
-from ftegrid.operators.expand import parallelism, weekly_expand
+from ftegrid.operators.expand import parallelism, partitions_for, weekly_expand
 from ftegrid.plans.daily_fte import DEFAULT_RUN_TS, slots_of
 from ftegrid.operators.sizing import COPIES
 from ftegrid.sources.tables import Tables
@@ -193,12 +193,20 @@ def monthly_fte_per_child(t: Tables, run_ts: str | dt.datetime = DEFAULT_RUN_TS)
 
 
 def weekly_hours_per_child(t: Tables, run_ts: str | dt.datetime = DEFAULT_RUN_TS) -> DataFrame:
-    """Scheduled hours, slots and days per person and Monday-started week, before banding."""
-    dated = weekly_expand(slots_of(t, run_ts), t.day_calendar)
+    """Scheduled hours, slots and days per person and Monday-started week, before banding.
+
+    Slots are merged and dealt by person before the expansion, so the weeks are
+    summed where they are made: no row per week is shuffled, and a task holds
+    the weeks of a bounded number of slots.
+    """
+    slots = _clipped_valid(slots_of(t, run_ts), t.day_calendar).groupBy("person_id", "day_number", "_lo", "_hi").agg(
+        F.sum(F.col("hours") * F.col(COPIES)).alias("hours"), F.sum(COPIES).alias(COPIES)
+    )
+    dealt = slots.repartition(partitions_for(t.schedule_detail), "person_id")
+    dated = weekly_expand(dealt, t.day_calendar, "_lo", "_hi", calendar_cols=("cal_date",))
     weeks = dated.withColumn("week_start", F.date_sub(F.col("cal_date"), F.weekday("cal_date")))
-    # The days of a week as a bitmap, so that days are merged before the shuffle.
     return weeks.groupBy("person_id", "week_start").agg(
-        F.sum(F.col("hours") * F.col(COPIES)).cast("double").alias("hours"),
+        F.sum("hours").cast("double").alias("hours"),
         F.sum(COPIES).cast("bigint").alias("slots"),
         F.bit_count(F.bit_or(F.expr("1 << weekday(cal_date)"))).cast("bigint").alias("days"),
     )

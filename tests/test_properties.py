@@ -11,6 +11,7 @@ from ftegrid.functions.schedule import DAY_LABELS
 from ftegrid.operators.bands import band_join, band_lookup
 from ftegrid.operators.expand import date_range_join, weekly_expand
 from ftegrid.operators.intervals import overlap_pairs
+from ftegrid.plans.reports import weekly_hours_per_child
 from ftegrid.plans.sql_chain import daily_fte_sql
 from ftegrid.sources.tables import read_tables
 
@@ -199,6 +200,12 @@ def test_salted_top_k_equals_brute_force(spark):
     assert got == sorted(want)
 
 
+def test_weeks_are_summed_without_being_shuffled(spark, small_dir):
+    plan = weekly_hours_per_child(read_tables(spark, small_dir))._jdf.queryExecution().executedPlan().toString()
+    top = plan[: plan.index("Generate explode")]
+    assert "HashAggregate(keys=[person_id" in top and "Exchange hashpartitioning" not in top
+
+
 def test_sql_chain_looks_up_bands_before_it_makes_days(spark, small_dir):
     plan = daily_fte_sql(spark, read_tables(spark, small_dir), "2027-01-04 06:00:00")._jdf.queryExecution().optimizedPlan().toString()
     assert plan.index("Generate explode(sequence") < plan.index("Generate explode(filter")
