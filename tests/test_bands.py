@@ -44,3 +44,12 @@ def test_large_band_tables_on_a_stream(spark, slots_and_bands, monkeypatch):
 def test_jobs_take_the_run_time(spark, small_dir):
     row = jobs.daily_fte(spark, small_dir, run_ts="2026-12-01 06:00:00").select("extract_date").distinct().collect()
     assert [str(r.extract_date) for r in row] == ["2026-12-01"]
+
+
+@pytest.mark.parametrize("limit", [1_000, 0])
+def test_band_values_are_those_of_the_join(spark, monkeypatch, limit):
+    monkeypatch.setattr(bands, "BAND_ARRAY_LIMIT", limit)
+    rows = spark.createDataFrame([(1, 4.0), (2, 2.0), (3, 99.0), (4, None)], "id int, hours double")
+    table = spark.createDataFrame([(0.0, 4.0, 0.5), (4.0, 9.0, 1.0)], "min_hours double, max_hours double, fte double")
+    found = {r["id"]: sorted(r["_values"] or []) for r in bands.band_values(rows, table).collect()}
+    assert found == {1: [0.5, 1.0], 2: [0.5], 3: [], 4: []}
