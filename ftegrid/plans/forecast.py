@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from ftegrid.functions.schedule import iso_weekday
 from ftegrid.operators.sizing import broadcast_if_small
 from ftegrid.plans.reports import fte_by_school_day
+from ftegrid.session import stored
 from ftegrid.sources.tables import Tables
 
 
@@ -30,7 +31,8 @@ def fte_forecast(
 ) -> DataFrame:
     """Forecast FTE per (tenant, school, date) for ``horizon_days`` calendar days from ``start``."""
     first = F.lit(str(start)[:10]).cast("date")
-    daily = fte_by_school_day(t, run_ts).withColumn("weekday", iso_weekday("cal_date"))
+    # Read three times below, so worked out once and stored.
+    daily = stored(fte_by_school_day(t, run_ts), "school-days").withColumn("weekday", iso_weekday("cal_date"))
     # A week counts half as much as one ``half_life_weeks`` later; weeks without rows count as zero.
     fade = 0.5 ** (1 / half_life_weeks)
     weeks_ago = F.ceil(F.datediff(first, "cal_date") / 7)
