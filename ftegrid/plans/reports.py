@@ -65,9 +65,9 @@ def school_day_totals(t: Tables, run_ts: str | dt.datetime = DEFAULT_RUN_TS) ->
        consecutive events; each segment with rows is expanded onto the
        calendar dates of its weekday label.
 
-    Skew: both sums start before their shuffle, and neither running count sees
-    more than one row per calendar day and key, however many slots a person or
-    school has.  Sums are exact (whole hundredths in integers).
+    Skew: the slots are dealt by person, the sums per school start before their
+    shuffle, and neither running count sees more than one row per calendar day
+    and key, however many slots a person or school has.  Sums are exact (whole hundredths in integers).
     """
     banded = band_join(slots_of(t, run_ts), t.fte_bands)
     key = ["source_db", "school_id", "day_number"]
@@ -77,8 +77,10 @@ def school_day_totals(t: Tables, run_ts: str | dt.datetime = DEFAULT_RUN_TS) ->
         F.struct(F.col("_lo").alias("at"), F.col("_cents").alias("d_cents"), F.col("_rows").alias("d_rows")),
         F.struct(F.date_add("_hi", 1).alias("at"), (-F.col("_cents")).alias("d_cents"), (-F.col("_rows")).alias("d_rows")),
     )
+    # Dealt by person into partitions of a bounded number of slots, so that a task's memory doesn't grow with the tables.
+    dealt = valid.repartition(partitions_for(t.schedule_detail), *person)
     moves = (
-        valid.select(*person, F.explode(bounds).alias("e")).groupBy(*person, "e.at")
+        dealt.select(*person, F.explode(bounds).alias("e")).groupBy(*person, "e.at")
         .agg(F.sum("e.d_cents").alias("d_cents"), F.sum("e.d_rows").alias("d_rows"))
     )
     held = F.sum("d_rows").over(Window.partitionBy(*person).orderBy("at").rowsBetween(Window.unboundedPreceding, 0))
