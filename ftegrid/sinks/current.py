@@ -21,6 +21,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ftegrid.operators.joins import split_by_keys
 from ftegrid.operators.versions import SCHEDULE_COLUMNS, schedule_current
 
 CURRENT_DDL = (
@@ -59,7 +60,9 @@ def apply_batch(spark: SparkSession, table: str, root: str, batch: DataFrame, la
     if label <= applied_through(spark, table):
         return False
     spark.catalog.refreshTable(table)
-    merged = schedule_current(spark.table(table).select(*SCHEDULE_COLUMNS).unionByName(batch.select(*SCHEDULE_COLUMNS)))
+    # Rows of keys that the batch lacks stay as they are, so only the others are shuffled.
+    kept, met = split_by_keys(spark.table(table).select(*SCHEDULE_COLUMNS), batch, ["schedule_key_id", "source_db"])
+    merged = kept.unionByName(schedule_current(met.unionByName(batch.select(*SCHEDULE_COLUMNS))))
     folder = f"{root.rstrip('/')}/batch={label}-{uuid.uuid4().hex[:8]}"
     merged.write.mode("errorifexists").parquet(folder)
     spark.sql(f"ALTER TABLE {table} SET LOCATION '{folder}'")
